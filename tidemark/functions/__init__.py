@@ -9,6 +9,7 @@ from tidemark.functions.keys import (
     surrogate_key,
 )
 from tidemark.functions.text import (
+    UNKNOWN_OPERATOR,
     composite_label,
     default_unknown,
     fold_spaces,
@@ -20,6 +21,7 @@ from tidemark.functions.text import (
 __all__ = [
     "SERVICE_EPOCH",
     "SERVICE_SPAN_DAYS",
+    "UNKNOWN_OPERATOR",
     "composite_label",
     "default_unknown",
     "fold_spaces",

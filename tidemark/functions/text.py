@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNKNOWN = "Unknown"
+# Operator shown for sites whose operator is not known.
+UNKNOWN_OPERATOR = "Unknown"
 
 
 def _col(c: Column | str) -> Column:
@@ -14,7 +15,7 @@ def _col(c: Column | str) -> Column:
 
 def default_unknown(c: Column | str) -> Column:
     """NULL becomes 'Unknown'; other values are kept as written."""
-    return F.coalesce(_col(c), F.lit(UNKNOWN))
+    return F.coalesce(_col(c), F.lit(UNKNOWN_OPERATOR))
 
 
 def composite_label(*parts: Column | str, sep: str = "-") -> Column:
@@ -29,7 +30,7 @@ def composite_label(*parts: Column | str, sep: str = "-") -> Column:
 
 def is_digits(c: Column | str, n: int) -> Column:
     """True when the text is exactly ``n`` ASCII digits (NULL stays NULL)."""
-    return _col(c).rlike(f"^[0-9]{{{n}}}$")
+    return _col(c).rlike(rf"\A[0-9]{{{n}}}\z")
 
 
 def fold_spaces(c: Column | str) -> Column:

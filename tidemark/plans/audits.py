@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.operators import cdc, sequence
 from tidemark.operators.joins import broadcast_if_bounded
+from tidemark.plans.sql_views import with_views
 from tidemark.sources import tables
 
 ORDER = cdc.VERSION_ORDER
@@ -252,3 +253,145 @@ def live_sites_by_month_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def replay_feed_by_sync_batches_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return replay_feed_by_sync_batches(tables.read_site_changes(spark, source_dir))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+SITES_AT_2024_SQL = with_views("feed", """
+SELECT id, state, state_abb, state_id, county, county_id, ref, operator, name, sqft, lon, lat, type,
+       _ab_cdc_updated_at, change_seq
+FROM (
+  SELECT * FROM feed WHERE _ab_cdc_updated_at <= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY id, county_id ORDER BY _ab_cdc_updated_at DESC, change_seq DESC) = 1
+) WHERE op <> 'd'
+""")
+
+MONTHLY_CHANGE_COUNTS_SQL = with_views("feed", """
+SELECT CAST(date_trunc('month', _ab_cdc_updated_at AT TIME ZONE 'UTC') AS DATE) AS month, op, count(*) AS changes
+FROM feed GROUP BY 1, 2
+""")
+
+LATE_CHANGES_SQL = """
+WITH firsts AS (
+  SELECT change_seq, id, county_id, op, _ab_cdc_updated_at, _airbyte_extracted_at AS first_extracted_at
+  FROM site_changes WHERE stream = 'public.sites'
+  QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY _airbyte_extracted_at) = 1
+), per_sync AS (
+  SELECT first_extracted_at, max(_ab_cdc_updated_at) AS m FROM firsts GROUP BY 1
+), marks AS (
+  SELECT first_extracted_at,
+         max(m) OVER (ORDER BY first_extracted_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water_at
+  FROM per_sync
+)
+SELECT f.change_seq, f.id, f.county_id, f.op, f._ab_cdc_updated_at, f.first_extracted_at, k.high_water_at
+FROM firsts f JOIN marks k USING (first_extracted_at)
+WHERE f._ab_cdc_updated_at < k.high_water_at
+"""
+
+REPEATED_DELIVERIES_SQL = """
+SELECT change_seq, count(*) AS deliveries, count(DISTINCT _airbyte_extracted_at) AS distinct_syncs,
+       min(_airbyte_extracted_at) AS first_extracted_at, max(_airbyte_extracted_at) AS last_extracted_at
+FROM site_changes GROUP BY change_seq HAVING count(*) > 1
+"""
+
+ORPHAN_KEYS_SQL = with_views("feed", """
+SELECT id, county_id, op AS first_op, _ab_cdc_updated_at AS first_at
+FROM (
+  SELECT * FROM feed
+  QUALIFY row_number() OVER (PARTITION BY id, county_id ORDER BY _ab_cdc_updated_at, change_seq) = 1
+) WHERE op IN ('u', 'd')
+""")
+
+REINSERTIONS_SQL = with_views("feed", """
+SELECT d.id, d.county_id, d._ab_cdc_updated_at AS deleted_at, min(i._ab_cdc_updated_at) AS reinserted_at
+FROM feed d
+JOIN feed i ON i.id = d.id AND i.county_id = d.county_id AND i.op IN ('c', 'r')
+ AND (i._ab_cdc_updated_at > d._ab_cdc_updated_at
+      OR (i._ab_cdc_updated_at = d._ab_cdc_updated_at AND i.change_seq > d.change_seq))
+WHERE d.op = 'd'
+GROUP BY d.id, d.county_id, d._ab_cdc_updated_at, d.change_seq
+""")
+
+TOP_CHANGED_SITES_SQL = with_views("feed", """
+SELECT CAST(row_number() OVER (ORDER BY changes DESC, id) AS INTEGER) AS rank, id, changes
+FROM (SELECT id, count(*) AS changes FROM feed GROUP BY id)
+QUALIFY row_number() OVER (ORDER BY changes DESC, id) <= 20
+""")
+
+GONE_SITES_SQL = with_views("replica", extra=("feed",), body="""
+SELECT id, min(_ab_cdc_updated_at) FILTER (WHERE op <> 'd') AS first_live_at,
+       max(_ab_cdc_updated_at) FILTER (WHERE op = 'd') AS deleted_at
+FROM feed f
+GROUP BY id
+HAVING count(*) FILTER (WHERE op <> 'd') > 0
+   AND NOT EXISTS (SELECT 1 FROM replica r WHERE r.id = f.id)
+""")
+
+ATTRIBUTE_CHANGES_SQL = with_views("feed", """
+WITH compared AS (
+  SELECT * FROM (
+    SELECT op, lag(op) OVER w AS p_op, row_number() OVER w AS rn,
+           state, lag(state) OVER w AS p_state, state_abb, lag(state_abb) OVER w AS p_state_abb,
+           state_id, lag(state_id) OVER w AS p_state_id, county, lag(county) OVER w AS p_county,
+           ref, lag(ref) OVER w AS p_ref, operator, lag(operator) OVER w AS p_operator,
+           name, lag(name) OVER w AS p_name, sqft, lag(sqft) OVER w AS p_sqft,
+           lon, lag(lon) OVER w AS p_lon, lat, lag(lat) OVER w AS p_lat, type, lag(type) OVER w AS p_type
+    FROM feed
+    WINDOW w AS (PARTITION BY id, county_id ORDER BY _ab_cdc_updated_at, change_seq)
+  ) WHERE op = 'u' AND rn > 1 AND p_op <> 'd'
+)
+SELECT 'state' AS attribute, count(*) FILTER (WHERE state IS DISTINCT FROM p_state) AS changed_updates FROM compared
+UNION ALL SELECT 'state_abb', count(*) FILTER (WHERE state_abb IS DISTINCT FROM p_state_abb) FROM compared
+UNION ALL SELECT 'state_id', count(*) FILTER (WHERE state_id IS DISTINCT FROM p_state_id) FROM compared
+UNION ALL SELECT 'county', count(*) FILTER (WHERE county IS DISTINCT FROM p_county) FROM compared
+UNION ALL SELECT 'ref', count(*) FILTER (WHERE ref IS DISTINCT FROM p_ref) FROM compared
+UNION ALL SELECT 'operator', count(*) FILTER (WHERE operator IS DISTINCT FROM p_operator) FROM compared
+UNION ALL SELECT 'name', count(*) FILTER (WHERE name IS DISTINCT FROM p_name) FROM compared
+UNION ALL SELECT 'sqft', count(*) FILTER (WHERE sqft IS DISTINCT FROM p_sqft) FROM compared
+UNION ALL SELECT 'lon', count(*) FILTER (WHERE lon IS DISTINCT FROM p_lon) FROM compared
+UNION ALL SELECT 'lat', count(*) FILTER (WHERE lat IS DISTINCT FROM p_lat) FROM compared
+UNION ALL SELECT 'type', count(*) FILTER (WHERE type IS DISTINCT FROM p_type) FROM compared
+""")
+
+MONTH_END_LIVE_SITES_SQL = with_views("feed", """
+WITH months AS (
+  SELECT CAST(m AS DATE) AS month, timezone('UTC', m + INTERVAL 1 MONTH) AS t
+  FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) r(m)
+), states AS (
+  SELECT m.month, f.id, f.op
+  FROM months m JOIN feed f ON f._ab_cdc_updated_at < m.t
+  QUALIFY row_number() OVER (PARTITION BY m.month, f.id, f.county_id
+                             ORDER BY f._ab_cdc_updated_at DESC, f.change_seq DESC) = 1
+)
+SELECT m.month, count(s.id) AS live_keys, count(DISTINCT s.id) AS live_sites
+FROM months m LEFT JOIN states s ON s.month = m.month AND s.op <> 'd'
+GROUP BY m.month
+""")
+
+LIVE_KEYS_PER_SYNC_SQL = """
+WITH firsts AS (
+  SELECT change_seq, id, county_id, op, _ab_cdc_updated_at, _airbyte_extracted_at AS f,
+         epoch_us(_ab_cdc_updated_at)::HUGEINT * 10000000000 + change_seq AS v
+  FROM site_changes WHERE stream = 'public.sites'
+  QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY _airbyte_extracted_at) = 1
+), per_key_sync AS (
+  SELECT id, county_id, f, max(v) AS v FROM firsts GROUP BY id, county_id, f
+), running AS (
+  SELECT id, county_id, f, max(v) OVER (PARTITION BY id, county_id ORDER BY f ROWS UNBOUNDED PRECEDING) AS sv
+  FROM per_key_sync
+), liveness AS (
+  SELECT r.id, r.county_id, r.f, CAST(x.op <> 'd' AS INTEGER) AS live
+  FROM running r JOIN firsts x ON x.v = r.sv
+), deltas AS (
+  SELECT f, sum(live - coalesce(prev, 0)) AS delta FROM (
+    SELECT f, live, lag(live) OVER (PARTITION BY id, county_id ORDER BY f) AS prev FROM liveness
+  ) GROUP BY f
+), syncs AS (
+  SELECT DISTINCT _airbyte_extracted_at AS sync_at FROM site_changes WHERE stream = 'public.sites'
+), news AS (
+  SELECT f, count(*) AS n FROM firsts GROUP BY f
+)
+SELECT s.sync_at, coalesce(n.n, 0) AS new_changes,
+       CAST(sum(coalesce(d.delta, 0)) OVER (ORDER BY s.sync_at ROWS UNBOUNDED PRECEDING) AS BIGINT) AS live_keys
+FROM syncs s LEFT JOIN deltas d ON d.f = s.sync_at LEFT JOIN news n ON n.f = s.sync_at
+"""

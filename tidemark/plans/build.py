@@ -19,6 +19,7 @@ from tidemark.functions import SERVICE_EPOCH
 from tidemark.operators import cdc
 from tidemark.operators.quality import Check, check_report
 from tidemark.plans import marts, staging
+from tidemark.plans.sql_views import with_views
 from tidemark.sources import tables
 
 CHECK_START = dt.date(2008, 1, 1)
@@ -177,3 +178,23 @@ def publish_marts_with_checks_job(spark: SparkSession, source_dir: str, root: st
     feed = tables.read_site_feed(spark, source_dir)
     landed = tables.read_profile_landed(spark, source_dir)
     return publish_marts_with_checks(spark, feed, landed, root)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+MODEL_ROW_COUNTS_SQL = with_views("sites_with_metrics", extra=("operator_firsts", "fact", "metrics"), body="""
+SELECT 'stage_current_sites' AS model, (SELECT count(*) FROM replica) AS row_count
+UNION ALL SELECT 'stage_site_history', (SELECT count(*) FROM staged)
+UNION ALL SELECT 'stage_state_metrics', (SELECT count(*) FROM metrics)
+UNION ALL SELECT 'operator_history', (SELECT count(*) FROM operator_firsts)
+UNION ALL SELECT 'sites_wide', (SELECT count(*) FROM sites_wide)
+UNION ALL SELECT 'state_metrics_wide', (SELECT count(*) FROM wide_metrics)
+UNION ALL SELECT 'sites_with_metrics', (SELECT count(*) FROM sites_with_metrics)
+UNION ALL SELECT 'dim_date',
+  (SELECT CAST(date_diff('day', DATE '2008-01-01', max(CAST(_ab_cdc_updated_at AT TIME ZONE 'UTC' AS DATE))) + 1 AS BIGINT)
+   FROM staged)
+UNION ALL SELECT 'dim_state', (SELECT count(*) FROM dim_state)
+UNION ALL SELECT 'fact_new_sites', (SELECT count(*) FROM fact)
+UNION ALL SELECT 'fact_new_sites_yearly',
+  (SELECT count(*) FROM (SELECT DISTINCT year(service_start_date), state_key FROM fact))
+""")

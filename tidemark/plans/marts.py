@@ -16,6 +16,7 @@ from tidemark.functions import SERVICE_EPOCH, composite_label, surrogate_key
 from tidemark.operators import sequence
 from tidemark.operators.joins import broadcast_if_bounded, not_in
 from tidemark.plans import staging
+from tidemark.plans.sql_views import view_sql, with_views
 
 SECOND_COLUMNS = ["county", "county_id", "state", "state_abb", "state_id"]
 ACCEPTED_SITE_TYPES = ["campus", "building", "point"]
@@ -297,3 +298,23 @@ def site_operator_switches_job(spark: SparkSession, source_dir: str) -> DataFram
 
 def dim_operator_scd_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_operator_scd(_history(spark, source_dir))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+OPERATOR_FIRST_APPEARANCES_SQL = view_sql("operator_firsts")
+SITES_WIDE_SQL = view_sql("sites_wide")
+WIDE_METRICS_SQL = view_sql("wide_metrics")
+SITES_WITH_METRICS_SQL = view_sql("sites_with_metrics")
+DIM_STATE_SQL = view_sql("dim_state")
+FACT_NEW_SITES_SQL = with_views("fact", """
+SELECT id, state_key, state_id, ref, operator_key, name, sqft, lon, lat, type, service_start_date, _ab_cdc_updated_at
+FROM fact
+""")
+NEW_SITES_PER_YEAR_SQL = with_views("fact", """
+SELECT CAST(year(service_start_date) AS INTEGER) AS year, state_key,
+       count(id) AS num_new_datacenters, CAST(sum(sqft) AS DECIMAL(28,2)) AS total_new_sqft
+FROM fact GROUP BY 1, 2
+""")
+OPERATOR_SWITCHES_SQL = view_sql("switches")
+OPERATOR_TENURES_SQL = view_sql("scd")

@@ -13,6 +13,7 @@ from tidemark import schemas
 from tidemark.functions import default_unknown, parse_decimal, parse_int, service_start_date, surrogate_key
 from tidemark.operators import cdc
 from tidemark.operators.incremental import incremental_append, incremental_merge, keep_newest
+from tidemark.plans.sql_views import view_sql, with_views
 from tidemark.sources import tables
 
 NATIONAL_TOTAL = "US"
@@ -120,3 +121,13 @@ def full_refresh_metrics(landed: DataFrame) -> DataFrame:
     """Staged metrics rebuilt from the newest landed record of every (period, stateid)."""
     newest = keep_newest(landed, ["period", "stateid"], ["_airbyte_extracted_at", "_airbyte_raw_id"])
     return map_profile_records(newest).select(*schemas.METRIC_COLUMNS)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+CURRENT_SITES_SQL = with_views(
+    "replica",
+    "SELECT id, state, state_abb, state_id, county, county_id, ref, operator, name, sqft, lon, lat, type FROM replica",
+)
+STAGED_HISTORY_SQL = view_sql("staged")
+STAGED_METRICS_SQL = view_sql("metrics")

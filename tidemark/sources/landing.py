@@ -63,5 +63,5 @@ def next_start_period(landed: DataFrame, first: int = FIRST_PERIOD) -> DataFrame
 
     The latest landed year is requested again, since it may still be revised.
     """
-    valid = landed.filter(F.col("period").rlike("^[0-9]{4}$"))
+    valid = landed.filter(F.col("period").rlike(r"\A[0-9]{4}\z"))
     return valid.agg(F.coalesce(F.max(F.col("period").cast("int")), F.lit(first)).alias("next_start"))

@@ -19,8 +19,9 @@ from tidemark.functions import is_digits
 # Default time stamped on snapshot records: the initial read of the feed.
 SNAPSHOT_TIME = dt.datetime(2023, 1, 1, 0, 0, 0)
 
-_AREA = r"^[0-9]+(\.[0-9]{1,2})?$"
-_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Whole-text patterns (\A and \z, so a trailing line break never passes).
+_AREA = r"\A[0-9]+(\.[0-9]{1,2})?\z"
+_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 class PrimaryKeyViolation(ValueError):
@@ -86,9 +87,11 @@ def bulk_load(export: DataFrame, keys: Sequence[str] = schemas.SITE_KEY) -> tupl
     text = export.select(*schemas.SITE_COLUMNS)
     marked = text.withColumn("_rules", snapshot_rules(text))
     valid = marked.filter(F.size("_rules") == 0).drop("_rules").distinct()
-    per_key = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    counted = valid.join(per_key, [valid[k].eqNullSafe(per_key[k]) for k in keys], "inner").select(
-        *[valid[c] for c in valid.columns], per_key["_n"]
+    per_key = valid.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], "_n"
+    )
+    counted = valid.join(per_key, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys], "inner").drop(
+        *[f"_k_{k}" for k in keys]
     )
     accepted = typed_sites(counted.filter(F.col("_n") == 1).drop("_n"))
     duplicate = counted.filter(F.col("_n") > 1).drop("_n").withColumn("reason", F.lit("duplicate_key"))
