@@ -1,10 +1,17 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation: every node starts with its own label and repeatedly takes
-the smallest label among itself and its neighbours, until no label changes. Each
-round is a join of the edge list with the current labels plus an aggregate, so
-the work is spread over the cluster; only the count of changed labels reaches the
-driver. The label table is checkpointed every few rounds to cut the lineage.
+Min-label propagation with pointer jumping: every node starts with its own label;
+each round it takes the smallest label among itself and its neighbours, then the
+label of that label. Labels only move to smaller nodes of the same component, so
+the fixed point labels every node with its component's smallest node. The number
+of rounds follows the graph's diameter (halved by the jump), which is small for
+the operator and location graphs this library builds.
+
+Each round is two joins and an aggregate spread over the cluster; only the count
+of changed labels reaches the driver, from the job that materialises the round's
+labels. A round reads the previous labels three times, so the label table is
+checkpointed to the shared checkpoint folder every other round to keep the plan
+small; that also lets a run survive lost executors.
 """
 
 from __future__ import annotations
@@ -12,14 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
+CHECKPOINT_EVERY = 2
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``src`` and ``dst``
-    (direction ignored; edges to unknown nodes are dropped). Returns ``node, label``.
+    (direction ignored; edges to unknown nodes and self loops are dropped).
+    Returns ``node, label``.
     """
     known = nodes.select("node").distinct()
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -31,16 +39,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         .checkpoint(eager=True)
     )
     labels = known.select("node", F.col("node").alias("label")).checkpoint(eager=True)
+    label_type = labels.schema["label"].dataType
     for rnd in range(1, max_rounds + 1):
         offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+            F.col("dst").alias("node"), "label", F.lit(None).cast(label_type).alias("_old")
         )
-        updated = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        updated = updated.checkpoint(eager=True) if rnd % CHECKPOINT_EVERY == 0 else updated.cache()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "node").filter(
-            F.col("label") != F.col("_old")
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        spread = own.unionByName(offered).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")
         )
-        if changed.isEmpty():
-            return updated
+        jumped = spread.join(
+            spread.select(F.col("node").alias("label"), F.col("label").alias("_hop")), "label", "left"
+        ).select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old")
+        staged = jumped.persist()
+        changed = staged.filter(F.col("label") != F.col("_old")).count()
+        if rnd % CHECKPOINT_EVERY == 0 or changed == 0:
+            updated = staged.select("node", "label").checkpoint(eager=True)
+            staged.unpersist()
+        else:
+            updated = staged.select("node", "label")
         labels = updated
+        if changed == 0:
+            return labels
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import cdc, sequence
-from tidemark.operators.joins import broadcast_if_bounded
+from tidemark.operators.joins import dimension
 from tidemark.plans.sql_views import with_views
 from tidemark.sources import tables
 
@@ -55,7 +55,7 @@ def late_change_report(changes: DataFrame) -> DataFrame:
     per_sync = firsts.groupBy("first_extracted_at").agg(F.max("_ab_cdc_updated_at").alias("_sync_max"))
     earlier = Window.orderBy("first_extracted_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_sync.select("first_extracted_at", F.max("_sync_max").over(earlier).alias("high_water_at"))
-    joined = firsts.join(broadcast_if_bounded(marks), "first_extracted_at")
+    joined = firsts.join(dimension(marks), "first_extracted_at")
     return joined.filter(F.col("_ab_cdc_updated_at") < F.col("high_water_at")).select(
         "change_seq", "id", "county_id", "op", "_ab_cdc_updated_at", "first_extracted_at", "high_water_at"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions import SERVICE_EPOCH, composite_label, surrogate_key
 from tidemark.operators import sequence
-from tidemark.operators.joins import broadcast_if_bounded, not_in
+from tidemark.operators.joins import dimension, not_in
 from tidemark.plans import staging
 from tidemark.plans.sql_views import view_sql, with_views
 
@@ -67,7 +67,7 @@ def sites_with_metrics(wide_sites: DataFrame, wide_metrics: DataFrame, keep_seco
         F.col("average_retail_price_rank").alias("eia_sep_average_retail_price_rank"),
         F.col("average_retail_price_units").alias("eia_sep_average_retail_price_units"),
     )
-    joined = wide_sites.join(broadcast_if_bounded(latest), F.col("state_abb") == F.col("_m_state_abb"), "inner")
+    joined = wide_sites.join(dimension(latest), F.col("state_abb") == F.col("_m_state_abb"), "inner")
     second = (
         [F.col(f"second_{c}") for c in SECOND_COLUMNS]
         if keep_secondary
@@ -121,7 +121,7 @@ def fact_new_sites(staged_history: DataFrame, states: DataFrame, extra: tuple[st
         F.col("state_abb").alias("_d_state_abb"), "state_key", F.col("state_id").alias("_d_state_id")
     )
     rows = live(staged_history).join(
-        broadcast_if_bounded(dim), F.col("state_abb") == F.col("_d_state_abb"), "left"
+        dimension(dim), F.col("state_abb") == F.col("_d_state_abb"), "left"
     )
     cols = [c for c in schemas.FACT_NEW_SITES_COLUMNS if c != "id"] + list(extra)
     value = F.struct(*[F.col("_d_state_id").alias(c) if c == "state_id" else F.col(c) for c in cols])

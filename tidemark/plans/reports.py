@@ -17,7 +17,7 @@ from tidemark import schemas
 from tidemark.functions import UNKNOWN_OPERATOR, fold_spaces
 from tidemark.operators import sequence
 from tidemark.operators.graph import connected_components
-from tidemark.operators.joins import broadcast_if_bounded
+from tidemark.operators.joins import dimension
 from tidemark.plans import marts, staging
 from tidemark.plans.sql_views import with_views
 from tidemark.session import shared_root
@@ -123,7 +123,7 @@ def state_capacity_vs_price(wide_sites: DataFrame, staged_metrics: DataFrame) ->
         F.col("_m.average_retail_price").alias("average_retail_price"),
         F.col("_m.direct_use").alias("direct_use"),
     )
-    return per_state.join(broadcast_if_bounded(latest), "state_abb", "left").select(
+    return per_state.join(dimension(latest), "state_abb", "left").select(
         "state_abb", "sites", "total_sqft", "metrics_year", "average_retail_price", "direct_use"
     )
 
@@ -147,7 +147,7 @@ def new_sites_with_start_year_metrics(fact_with_state: DataFrame, staged_metrics
     )
     sites = fact_with_state.select("id", "state_abb", F.year("service_start_date").alias("start_year"))
     cond = (F.col("state_abb") == F.col("_m_state_abb")) & (F.col("start_year") == F.col("_m_year"))
-    return sites.join(broadcast_if_bounded(metrics), cond, "left").select(
+    return sites.join(dimension(metrics), cond, "left").select(
         "id", "state_abb", F.col("start_year").cast("int").alias("start_year"), "average_retail_price", "direct_use"
     )
 
@@ -379,19 +379,24 @@ def _cell_id(x, y):
     return (x + 100000) * 1000000 + (y + 100000)
 
 
-def site_location_clusters(wide_sites: DataFrame, cell_degrees: float = 1.0, min_sites: int = 5) -> DataFrame:
-    """Regional hubs: connected groups of dense grid cells of site locations.
+def site_location_clusters(
+    wide_sites: DataFrame, cell_degrees: float = 0.5, density_factor: float = 2.0, min_sites: int = 5
+) -> DataFrame:
+    """Regional hubs: connected groups of unusually dense grid cells of site locations.
 
-    Sites are snapped to a grid of ``cell_degrees``; a cell with at least
-    ``min_sites`` sites is dense; dense cells that touch (8-neighbourhood) form one
-    hub. Returns one row per hub with its cells, sites, centre and bounding box.
+    Sites are snapped to a grid of ``cell_degrees``. A cell is dense when it holds at
+    least ``min_sites`` sites and at least ``density_factor`` times the mean count of
+    occupied cells; dense cells that touch (8-neighbourhood) form one hub. Returns one
+    row per hub with its cells, sites, centre and bounding box.
     """
     pts = wide_sites.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         "id", "lon", "lat",
         F.floor(F.col("lon") / cell_degrees).cast("long").alias("cx"),
         F.floor(F.col("lat") / cell_degrees).cast("long").alias("cy"),
     )
-    cells = pts.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_sites)
+    occupied = pts.groupBy("cx", "cy").agg(F.count(F.lit(1)).alias("n"))
+    mean_count = occupied.select(F.avg("n")).scalar()
+    cells = occupied.filter((F.col("n") >= min_sites) & (F.col("n") >= F.lit(density_factor) * mean_count))
     nodes = cells.select(_cell_id(F.col("cx"), F.col("cy")).alias("node"), "cx", "cy")
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
                         for dx in (-1, 0, 1) for dy in (-1, 0, 1) if (dx, dy) != (0, 0)])

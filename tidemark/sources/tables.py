@@ -38,13 +38,13 @@ def read_profile_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def decode_change_feed(changes: DataFrame, stream: str = SITE_STREAM) -> DataFrame:
     """Changes of one published table, one row per change_seq.
 
-    Exact repeats and later replays of a change carry the same ``change_seq``;
-    the first delivery is kept. The choice is a partial aggregate (map-side
+    Exact repeats and later replays of a change carry the same ``change_seq`` and
+    the same content; the first delivery is kept. The choice is a partial aggregate (map-side
     combine), so a replayed change never moves more than one row per task.
     """
     rows = changes.filter(F.col("stream") == stream)
     cols = [c for c in schemas.FEED_COLUMNS if c != "change_seq"]
-    first = F.min_by(F.struct(*cols), F.struct("_airbyte_extracted_at", *cols))
+    first = F.min_by(F.struct(*cols), F.col("_airbyte_extracted_at"))
     return (
         rows.groupBy("change_seq")
         .agg(first.alias("_r"))
