@@ -1,7 +1,7 @@
 """The annual state energy API: paged responses to landed records.
 
-``unpack_pages`` turns stored raw responses into landed records. ``ProfileApiSource``
-is a Python data source that pages through the API itself, one input partition
+``unpack_pages`` turns stored raw responses into landed records. ``profile_api_source``
+builds a Python data source that pages through the API itself, one input partition
 per page, retrying rate-limited pages; the HTTP call is injected so that tests and
 offline runs can replay stored pages. The API key is sent as a request parameter
 and never written to logs, errors or outputs.
@@ -118,26 +118,26 @@ try:
                 named = {landing_name_py(k): v for k, v in rec.items()}
                 yield tuple(None if named.get(f) is None else str(named.get(f)) for f in RECORD_FIELDS)
 
-    class ProfileApiSource(DataSource):
-        """``spark.read.format("state_profiles_api")``: every page of the API as records.
+    def profile_api_source(fetch: Fetcher) -> type:
+        """A data source class, ``spark.read.format("state_profiles_api")``, bound to ``fetch``.
 
-        The fetcher is a class attribute set by the caller (an HTTP client in
-        production, stored pages in tests); it must be picklable.
+        ``fetch`` performs one request (an HTTP client in production, stored pages in
+        tests). The class is built here so that it is shipped to the Python workers
+        together with the fetcher. Options: ``start``, ``length``, ``api_key``.
         """
 
-        fetcher: Fetcher | None = None
+        class ProfileApiSource(DataSource):
+            @classmethod
+            def name(cls) -> str:
+                return "state_profiles_api"
 
-        @classmethod
-        def name(cls) -> str:
-            return "state_profiles_api"
+            def schema(self) -> str:
+                return ", ".join(f"{f} string" for f in RECORD_FIELDS)
 
-        def schema(self) -> str:
-            return ", ".join(f"{f} string" for f in RECORD_FIELDS)
+            def reader(self, schema):
+                return ProfileApiReader(self.options, fetch)
 
-        def reader(self, schema):
-            if self.fetcher is None:
-                raise RuntimeError("no fetcher configured for the state profiles API source")
-            return ProfileApiReader(self.options, type(self).fetcher)
+        return ProfileApiSource
 
 except ImportError:  # data source API unavailable: unpack_pages still works
-    ProfileApiSource = None
+    profile_api_source = None
