@@ -92,7 +92,8 @@ def test_yearly_counts_sum_to_fact_rows(feed, spark, data_root):
     assert marts.fact_new_sites_yearly(fact).agg(F.sum("num_new_datacenters")).first()[0] == ids
     cumulative = reports.cumulative_sites_by_state_year(fact)
     last = cumulative.groupBy("state_key").agg(F.max_by("cumulative_sites", "year").alias("c"))
-    assert last.agg(F.sum("c")).first()[0] == fact.count()
+    dated = fact.filter("service_start_date IS NOT NULL").count()  # a row without id has no start year
+    assert last.agg(F.sum("c")).first()[0] == dated
 
 
 def test_tenures_never_overlap(feed):
