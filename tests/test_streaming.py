@@ -90,6 +90,6 @@ def test_sessions_match_batch(spark, parts, scratch):
     raw, folder, pieces = parts
     land(pieces, folder, 4)
     feed = tables.decode_change_feed(raw)
-    got = jobs.stream_site_edit_sessions(spark, stream_of(spark, folder), feed, scratch)
+    got = jobs.stream_site_edit_sessions(spark, stream_of(spark, folder), scratch)
     assert rows(got) == rows(jobs.edit_sessions(feed).select("id", "session_start", "session_end", "changes"))
     assert got.agg(F.sum("changes")).first()[0] == feed.count()

@@ -157,7 +157,7 @@ def live_sites_by_month(feed: DataFrame, months: tuple[dt.date, dt.date] = HISTO
     )
     per_site = covered.groupBy("m", "id").agg(F.count(F.lit(1)).alias("keys"))
     per_month = per_site.groupBy("m").agg(
-        F.sum("keys").alias("live_keys"), F.count(F.lit(1)).alias("live_sites")
+        F.sum("keys").alias("live_keys"), F.count("id").alias("live_sites")
     )
     spark = feed.sparkSession
     calendar = spark.range(first_m, last_m + 1).select(F.col("id").cast("int").alias("m"))
@@ -179,12 +179,11 @@ def replay_feed_by_sync_batches(changes: DataFrame) -> DataFrame:
     """
     rows = changes.filter(F.col("stream") == tables.SITE_STREAM)
     syncs = rows.select(F.col("_airbyte_extracted_at").alias("sync_at")).distinct()
+    first = F.struct("id", "county_id", "_ab_cdc_updated_at", (F.col("op") == "d").alias("is_delete"))
     firsts = rows.groupBy("change_seq").agg(
         F.min("_airbyte_extracted_at").alias("sync_at"),
-        F.first("id").alias("id"), F.first("county_id").alias("county_id"),
-        F.first("_ab_cdc_updated_at").alias("_ab_cdc_updated_at"),
-        F.first(F.col("op") == "d").alias("is_delete"),
-    )
+        F.min_by(first, "_airbyte_extracted_at").alias("_f"),
+    ).select("change_seq", "sync_at", "_f.*")
     new_changes = firsts.groupBy("sync_at").agg(F.count(F.lit(1)).alias("new_changes"))
     key = schemas.SITE_KEY
     version = F.struct("_ab_cdc_updated_at", "change_seq", (~F.col("is_delete")).alias("live"))
@@ -305,7 +304,7 @@ FROM (
 REINSERTIONS_SQL = with_views("feed", """
 SELECT d.id, d.county_id, d._ab_cdc_updated_at AS deleted_at, min(i._ab_cdc_updated_at) AS reinserted_at
 FROM feed d
-JOIN feed i ON i.id = d.id AND i.county_id = d.county_id AND i.op IN ('c', 'r')
+JOIN feed i ON i.id IS NOT DISTINCT FROM d.id AND i.county_id IS NOT DISTINCT FROM d.county_id AND i.op IN ('c', 'r')
  AND (i._ab_cdc_updated_at > d._ab_cdc_updated_at
       OR (i._ab_cdc_updated_at = d._ab_cdc_updated_at AND i.change_seq > d.change_seq))
 WHERE d.op = 'd'
@@ -363,7 +362,7 @@ WITH months AS (
   QUALIFY row_number() OVER (PARTITION BY m.month, f.id, f.county_id
                              ORDER BY f._ab_cdc_updated_at DESC, f.change_seq DESC) = 1
 )
-SELECT m.month, count(s.id) AS live_keys, count(DISTINCT s.id) AS live_sites
+SELECT m.month, count(s.op) AS live_keys, count(DISTINCT s.id) AS live_sites
 FROM months m LEFT JOIN states s ON s.month = m.month AND s.op <> 'd'
 GROUP BY m.month
 """)

@@ -27,9 +27,7 @@ from tidemark.sources import tables
 
 LATENESS = "21 days"
 REPLAY_HORIZON = "30 days"
-# Edits more than 30 minutes apart start a new session; Spark's session gap is
-# exclusive, so one extra microsecond keeps changes exactly 30 minutes apart together.
-SESSION_GAP = "30 minutes 1 microsecond"
+# Edits more than 30 minutes apart start a new session (exactly 30 minutes stays in one).
 SESSION_GAP_DELTA = dt.timedelta(minutes=30, microseconds=1)
 LATE_ALERT_SECONDS = 86400
 
@@ -260,8 +258,7 @@ def stream_late_change_alerts_job(spark: SparkSession, source_dir: str) -> DataF
 def edit_sessions(feed: DataFrame, gap: dt.timedelta = SESSION_GAP_DELTA) -> DataFrame:
     """Sessions of each site's changes: a gap of ``gap`` or more starts a new session.
 
-    Batch form, used to complete the sessions a stream still holds open. The scans
-    are skew-safe: a constantly edited site is split by hour.
+    The scans are skew-safe: a constantly edited site is split by hour.
     """
     rows = feed.select("id", "_ab_cdc_updated_at", "change_seq")
     order = ["_ab_cdc_updated_at", "change_seq"]
@@ -279,39 +276,56 @@ def edit_sessions(feed: DataFrame, gap: dt.timedelta = SESSION_GAP_DELTA) -> Dat
     )
 
 
+def update_sessions(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Log the batch's new changes (first deliveries only) and re-sessionize the sites they touch.
+
+    The change log is the stored first delivery of every change: within the batch the
+    earliest delivery wins, and a change already logged by an earlier batch is dropped.
+    Sessions of every site touched by the batch are rebuilt from its logged changes,
+    so late changes (which may join or split sessions) are placed exactly.
+    """
+    log_dir, out_dir = f"{root}/changes", f"{root}/sessions"
+    firsts = tables.decode_change_feed(batch)
+    logged = _read_batches(spark, log_dir)
+    if logged is not None:
+        firsts = cdc.new_changes(logged.filter(F.col("batch") != batch_id).drop("batch"), firsts)
+    firsts.write.mode("overwrite").parquet(_batch_path(log_dir, batch_id))
+    log = _read_batches(spark, log_dir)
+    log = log.filter(F.col("batch") <= batch_id).drop("batch")
+    touched = firsts.select(F.col("id").alias("_t_id")).distinct()
+    affected = log.join(touched, F.col("id").eqNullSafe(F.col("_t_id")), "left_semi")
+    edit_sessions(affected).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+
+
 def stream_site_edit_sessions(
-    spark: SparkSession, stream: DataFrame, feed: DataFrame, root: str, processing_time: str | None = None
+    spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
 ) -> DataFrame:
-    """Per-site editing sessions from a session-window stream with a 21-day watermark.
+    """Per-site editing sessions, kept exact as late changes arrive.
 
-    The stream emits a session once the watermark has passed it (append mode). Sessions
-    still open when the stream stops are completed from the batch form over ``feed``.
+    In-stream, exact copies of a delivery are dropped within a watermark on delivery
+    time; each micro-batch then logs its new changes and rebuilds the sessions of the
+    sites it touched. The result keeps, per site, the sessions of the latest batch
+    that rebuilt it.
     """
-    sink = f"{root}/sessions"
-    sessions = (
+    copies_dropped = (
         stream.filter(F.col("stream") == tables.SITE_STREAM)
-        .withWatermark("_ab_cdc_updated_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["change_seq"])
-        .groupBy(F.session_window("_ab_cdc_updated_at", SESSION_GAP).alias("s"), "id")
-        .agg(
-            F.min("_ab_cdc_updated_at").alias("session_start"),
-            F.max("_ab_cdc_updated_at").alias("session_end"),
-            F.count(F.lit(1)).alias("changes"),
-        )
-        .select("id", "session_start", "session_end", "changes")
+        .withWatermark("_airbyte_extracted_at", LATENESS)
+        .dropDuplicatesWithinWatermark(["change_seq", "_airbyte_extracted_at"])
     )
-    writer = sessions.writeStream.format("parquet").option("path", sink).outputMode("append")
+    writer = copies_dropped.writeStream.foreachBatch(lambda b, i: update_sessions(spark, root, b, i))
     _run(writer, f"{root}/_checkpoints/sessions", processing_time)
-    emitted = spark.read.schema(sessions.schema).parquet(sink)
-    still_open = edit_sessions(feed).join(emitted.select("id", "session_start"), ["id", "session_start"], "left_anti")
-    return emitted.unionByName(still_open.select("id", "session_start", "session_end", "changes"))
+    rebuilt = _read_batches(spark, f"{root}/sessions")
+    if rebuilt is None:
+        return spark.createDataFrame([], "id string, session_start timestamp, session_end timestamp, changes bigint")
+    newest = rebuilt.groupBy("id").agg(F.max("batch").alias("_newest"))
+    kept = rebuilt.join(
+        newest, rebuilt["id"].eqNullSafe(newest["id"]) & (rebuilt["batch"] == newest["_newest"]), "left_semi"
+    )
+    return kept.select("id", "session_start", "session_end", "changes")
 
 
 def stream_site_edit_sessions_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stream_site_edit_sessions(
-        spark, change_stream(spark, source_dir), tables.read_site_feed(spark, source_dir),
-        new_run_folder(spark, "stream-sessions"),
-    )
+    return stream_site_edit_sessions(spark, change_stream(spark, source_dir), new_run_folder(spark, "stream-sessions"))
 
 
 # --- mart refresh ------------------------------------------------------------------------------------
