@@ -296,6 +296,13 @@ def site_operator_switches_job(spark: SparkSession, source_dir: str) -> DataFram
     return site_operator_switches(_history(spark, source_dir))
 
 
+def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar from 2008-01-01 through the day of the latest site change."""
+    history = _history(spark, source_dir)
+    last = history.agg(F.max(F.to_date("_ab_cdc_updated_at")).alias("d")).first()["d"]
+    return dim_date(spark, SERVICE_EPOCH, (last or SERVICE_EPOCH) + dt.timedelta(days=1))
+
+
 def dim_operator_scd_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return dim_operator_scd(_history(spark, source_dir))
 
