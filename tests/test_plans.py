@@ -30,6 +30,7 @@ def test_sites_wide_needs_no_join(spark, data_root):
 
 
 def test_stream_filter_is_pushed_to_the_scan(spark, data_root):
+    spark.catalog.clearCache()  # other tests cache the same input, which would replace the scan
     df = staging.stage_current_sites_job(spark, os.path.join(data_root, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(stream), EqualTo(stream,public.sites)]" in text

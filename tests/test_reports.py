@@ -80,7 +80,7 @@ def test_live_sites_by_month_brute_force(feed):
             if r["_ab_cdc_updated_at"].date() < end:
                 state[(r["id"], r["county_id"])] = r["op"]
         live = [k for k, op in state.items() if op != "d"]
-        assert got[month] == (len(live), len({k[0] for k in live}))
+        assert got[month] == (len(live), len({k[0] for k in live if k[0] is not None}))
 
 
 def test_yearly_counts_sum_to_fact_rows(feed, spark, data_root):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -36,20 +36,16 @@ def read_profile_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def decode_change_feed(changes: DataFrame, stream: str = SITE_STREAM) -> DataFrame:
-    """Changes of one published table, one row per change_seq.
+    """Changes of one published table, one row per change_seq: its first delivery.
 
-    Exact repeats and later replays of a change carry the same ``change_seq`` and
-    the same content; the first delivery is kept. The choice is a partial aggregate (map-side
-    combine), so a replayed change never moves more than one row per task.
+    Exact repeats and later replays of a change carry the same ``change_seq``; the
+    earliest delivery wins (replays may differ in content). A change has only a few
+    deliveries, so this is a window over (change_seq) groups of a few rows: one
+    shuffle and one sort, with no group large enough to need map-side combining.
     """
-    rows = changes.filter(F.col("stream") == stream)
-    cols = [c for c in schemas.FEED_COLUMNS if c != "change_seq"]
-    first = F.min_by(F.struct(*cols), F.col("_airbyte_extracted_at"))
-    return (
-        rows.groupBy("change_seq")
-        .agg(first.alias("_r"))
-        .select(*[F.col(f"_r.{c}").alias(c) if c != "change_seq" else F.col(c) for c in schemas.FEED_COLUMNS])
-    )
+    rows = changes.filter(F.col("stream") == stream).select(*schemas.FEED_COLUMNS, "_airbyte_extracted_at")
+    first = Window.partitionBy("change_seq").orderBy("_airbyte_extracted_at")
+    return rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).select(*schemas.FEED_COLUMNS)
 
 
 def read_site_feed(spark: SparkSession, source_dir: str) -> DataFrame:
