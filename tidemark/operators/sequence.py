@@ -101,16 +101,22 @@ def last_value_so_far(
 def next_value_after(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
 ) -> DataFrame:
-    """Add ``out``: the first non-NULL ``value`` strictly after each row of the key."""
+    """Add ``out``: the first non-NULL ``value`` strictly after each row of the key.
+
+    Evaluated as the last non-NULL value before the row in descending order: a frame
+    growing from the partition start, which Spark updates incrementally (a frame
+    reaching to the partition end would be re-evaluated for every row).
+    """
     keys, order = list(keys), list(order)
     g = df.withColumn(SPLIT, split).withColumn("_v", value)
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
-    g = g.withColumn("_local", F.first("_v", ignorenulls=True).over(w))
-    ws = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(1, Window.unboundedFollowing)
+    desc = [F.col(c).desc() for c in order]
+    w = Window.partitionBy(*keys, SPLIT).orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
+    g = g.withColumn("_local", F.last("_v", ignorenulls=True).over(w))
+    ws = Window.partitionBy(*keys).orderBy(F.col(SPLIT).desc()).rowsBetween(Window.unboundedPreceding, -1)
     summary = (
         g.groupBy(*keys, SPLIT)
         .agg(F.min_by("_v", F.when(F.col("_v").isNotNull(), _order_struct(order))).alias("_head"))
-        .withColumn("_carry", F.first("_head", ignorenulls=True).over(ws))
+        .withColumn("_carry", F.last("_head", ignorenulls=True).over(ws))
     )
     g = _carry_join(g, summary, keys, "_carry")
     return g.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
