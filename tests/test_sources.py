@@ -123,3 +123,8 @@ def test_dedup_overwrite_and_cursor(spark):
     assert {r["_airbyte_raw_id"] for r in landing.latest_extract(landed).collect()} == {"b", "c", "d"}
     assert landing.next_start_period(landed).first()["next_start"] == 2022
     assert landing.next_start_period(landed.filter(F.lit(False))).first()["next_start"] == 2008
+
+
+def test_landing_names_are_upper_cased_with_hyphens_kept(spark):
+    df = spark.createDataFrame([("2023", "1")], "`period` string, `direct-use` string")
+    assert landing.normalize_landing_names(df).columns == ["PERIOD", "DIRECT-USE"]

@@ -55,6 +55,11 @@ LOCATIONS = {
 MODEL_ORDER = list(LOCATIONS)
 
 
+def schema_name(custom: str | None, default: str) -> str:
+    """A model's schema: its own schema name, trimmed, when it sets one; else the default."""
+    return custom.strip() if custom and custom.strip() else default
+
+
 def _fs_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -71,7 +76,8 @@ class Warehouse:
 
     def path(self, name: str, layer: str | None = None, schema: str | None = None) -> str:
         if layer is None:
-            layer, schema = LOCATIONS[name]
+            layer, default = LOCATIONS[name]
+            schema = schema_name(schema, default)
         return f"{self.root}/{layer}/{schema}/{name}"
 
     def exists(self, name: str, **where) -> bool:

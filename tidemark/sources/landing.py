@@ -48,6 +48,11 @@ def land_streams(
     return report
 
 
+def normalize_landing_names(df: DataFrame) -> DataFrame:
+    """Field names as the warehouse loader lands them: upper-cased, hyphens kept."""
+    return df.toDF(*[c.upper() for c in df.columns])
+
+
 def dedup_extracts(landed: DataFrame, keys=("period", "stateid")) -> DataFrame:
     """Newest landed record per natural key: latest extraction, then greatest record id."""
     return keep_newest(landed, list(keys), ["_airbyte_extracted_at", "_airbyte_raw_id"])
