@@ -1,6 +1,6 @@
-"""Reference SQL (DuckDB dialect) of the models, as named views over the landed tables.
+"""Plain SQL (DuckDB dialect) of the models, as named views over the landed tables.
 
-The reference queries of the jobs are written against the landed tables
+Each job has an equivalent SQL statement written against the landed tables
 ``site_changes``, ``site_snapshot``, ``profile_landed`` and ``profile_pages``. The
 models they build on are defined here once, as common table expressions, and
 ``with_views`` prefixes a query with the views it needs. Tests run these queries in
