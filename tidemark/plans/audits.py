@@ -16,6 +16,7 @@ from tidemark import schemas
 from tidemark.operators import cdc, sequence
 from tidemark.operators.joins import dimension
 from tidemark.plans.sql_views import with_views
+from tidemark.session import materialize
 from tidemark.sources import tables
 
 ORDER = cdc.VERSION_ORDER
@@ -189,7 +190,7 @@ def replay_feed_by_sync_batches(changes: DataFrame) -> DataFrame:
     version = F.struct("_ab_cdc_updated_at", "change_seq", (~F.col("is_delete")).alias("live"))
     per_key_sync = firsts.groupBy(*key, "sync_at").agg(F.max(version).alias("_best"))
     split = sequence.hour_split("sync_at")
-    state = sequence.running_max(per_key_sync, key, ["sync_at"], F.col("_best"), split, "_state")
+    state = materialize(sequence.running_max(per_key_sync, key, ["sync_at"], F.col("_best"), split, "_state"))
     state = sequence.previous_row(state, key, ["sync_at"], ["_state"], split, "_prev")
     live_now = F.col("_state.live").cast("int")
     live_before = F.coalesce(F.col("_prev._state.live").cast("int"), F.lit(0))

@@ -17,7 +17,7 @@ from tidemark.operators import sequence
 from tidemark.operators.joins import dimension, not_in
 from tidemark.plans import staging
 from tidemark.plans.sql_views import view_sql, with_views
-from tidemark.session import shared_root
+from tidemark.session import materialize
 
 SECOND_COLUMNS = ["county", "county_id", "state", "state_abb", "state_id"]
 ACCEPTED_SITE_TYPES = ["campus", "building", "point"]
@@ -241,12 +241,11 @@ def dim_operator_scd(staged_history: DataFrame) -> DataFrame:
     same operator text; it ends when the operator changes or the site's last live
     county is deleted. Intervals are [valid_from, valid_to), valid_to NULL while current.
     """
-    shared_root(staged_history.sparkSession)
-    # Each scan reads its input twice (rows and per-split summary); checkpointing the
-    # timeline to the shared folder keeps the two scans below from recomputing it.
-    timeline = site_operator_timeline(staged_history).withColumn(
+    # Each scan reads its input twice (rows and per-split summary); materializing the
+    # timeline keeps the two scans below from recomputing it.
+    timeline = materialize(site_operator_timeline(staged_history).withColumn(
         "value", F.when(F.col("present"), F.col("operator"))
-    ).checkpoint(eager=True)
+    ))
     split = sequence.hour_split("t")
     points = sequence.changed_rows(timeline, ["id"], ["t"], "value", split)
     bounded = sequence.next_row(points, ["id"], ["t"], ["t"], split, "_next")

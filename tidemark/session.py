@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: UTC times, adaptive execution with skew handling.
 RECOMMENDED_CONF = {
@@ -56,3 +56,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one job run."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used between chained scans that each read their input twice, so an expensive
+    input is computed once; the written copy also survives lost executors.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

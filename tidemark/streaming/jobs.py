@@ -22,7 +22,7 @@ from tidemark import schemas
 from tidemark.operators import cdc, sequence
 from tidemark.plans import build
 from tidemark.plans.sql_views import with_views
-from tidemark.session import new_run_folder
+from tidemark.session import materialize, new_run_folder
 from tidemark.sources import tables
 
 LATENESS = "21 days"
@@ -263,7 +263,7 @@ def edit_sessions(feed: DataFrame, gap: dt.timedelta = SESSION_GAP_DELTA) -> Dat
     rows = feed.select("id", "_ab_cdc_updated_at", "change_seq")
     order = ["_ab_cdc_updated_at", "change_seq"]
     split = sequence.hour_split("_ab_cdc_updated_at")
-    marked = sequence.previous_row(rows, ["id"], order, ["_ab_cdc_updated_at"], split, "_prev")
+    marked = materialize(sequence.previous_row(rows, ["id"], order, ["_ab_cdc_updated_at"], split, "_prev"))
     gap_micros = int(gap.total_seconds() * 1_000_000)
     starts = F.col("_prev").isNull() | (
         F.unix_micros("_ab_cdc_updated_at") - F.unix_micros("_prev._ab_cdc_updated_at") >= gap_micros
