@@ -83,8 +83,14 @@ class Warehouse:
     def exists(self, name: str, **where) -> bool:
         return _fs_exists(self.spark, self.path(name, **where) + "/_SUCCESS")
 
-    def write(self, df: DataFrame, name: str, sort_by: list[str] | None = None, **where) -> DataFrame:
-        out = df.orderBy(*sort_by) if sort_by else df
+    def write(
+        self, df: DataFrame, name: str, sort_by: list[str] | None = None, within_files: bool = False, **where
+    ) -> DataFrame:
+        """Write a table; ``sort_by`` orders it globally, or within each file when ``within_files``."""
+        if sort_by:
+            out = df.sortWithinPartitions(*sort_by) if within_files else df.orderBy(*sort_by)
+        else:
+            out = df
         out.write.mode("overwrite").parquet(self.path(name, **where))
         return self.read(name, **where)
 
@@ -102,11 +108,12 @@ def build_models(spark: SparkSession, feed: DataFrame, landed: DataFrame, wh: Wa
     """Build and write every model in dependency order; return them read back."""
     built: dict[str, DataFrame] = {}
 
-    def step(name: str, make: Callable[[], DataFrame], sort_by: list[str] | None = None) -> None:
-        built[name] = wh.read(name) if wh.exists(name) else wh.write(make(), name, sort_by)
+    def step(name: str, make: Callable[[], DataFrame], sort_by: list[str] | None = None, within: bool = False) -> None:
+        built[name] = wh.read(name) if wh.exists(name) else wh.write(make(), name, sort_by, within)
 
     step("stage_current_sites", lambda: staging.stage_current_sites(cdc.current_state(feed)))
-    step("stage_site_history", lambda: staging.stage_site_history(cdc.history(feed)), ["_ab_cdc_updated_at"])
+    # Sorted within each file, so Parquet row-group statistics answer high-water filters.
+    step("stage_site_history", lambda: staging.stage_site_history(cdc.history(feed)), ["_ab_cdc_updated_at"], True)
     step("stage_state_metrics", lambda: staging.stage_state_metrics(landed))
     step("operator_history", lambda: marts.operator_history(built["stage_site_history"]))
     step("sites_wide", lambda: marts.sites_wide(built["stage_current_sites"]))
