@@ -128,3 +128,14 @@ def test_dedup_overwrite_and_cursor(spark):
 def test_landing_names_are_upper_cased_with_hyphens_kept(spark):
     df = spark.createDataFrame([("2023", "1")], "`period` string, `direct-use` string")
     assert landing.normalize_landing_names(df).columns == ["PERIOD", "DIRECT-USE"]
+
+
+def test_enforce_primary_key_refuses_the_load(spark):
+    import pytest
+
+    clean = export(spark, [row("00000000001", "001"), row("00000000001", "002")])
+    assert snapshot.enforce_primary_key(clean) is clean
+    with pytest.raises(snapshot.PrimaryKeyViolation):
+        snapshot.enforce_primary_key(export(spark, [row("00000000001", "001"), row("00000000001", "001")]))
+    with pytest.raises(snapshot.PrimaryKeyViolation):
+        snapshot.enforce_primary_key(export(spark, [row("00000000002", None)]))
