@@ -53,7 +53,7 @@ def test_replica_survives_restart(spark, parts, scratch):
     jobs.stream_sites_current(spark, stream_of(spark, folder), scratch)
     land(pieces, folder, 4)
     final = jobs.stream_sites_current(spark, stream_of(spark, folder), scratch)  # restart from checkpoint
-    assert len(jobs.committed_batches(spark, f"{scratch}/state")) >= 4
+    assert len(jobs.committed_batches(spark, f"{scratch}/updates")) >= 4
     assert rows(final) == rows(cdc.current_state(tables.decode_change_feed(raw)))
 
 

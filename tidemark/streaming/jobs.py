@@ -91,7 +91,12 @@ STATE_COLUMNS = schemas.REPLICA_COLUMNS + ["op"]
 
 
 def apply_to_replica(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into the stored latest-version table (tombstones kept)."""
+    """Fold one micro-batch into a full stored copy of the latest-version table.
+
+    For sinks that need a complete snapshot after every batch; it rewrites the whole
+    table per batch, so :func:`stream_sites_current` keeps its state in the state store
+    instead and writes only touched keys.
+    """
     changes = tables.decode_change_feed(batch).select(*STATE_COLUMNS)
     earlier = [i for i in committed_batches(spark, state_dir) if i < batch_id]
     if earlier:
@@ -105,14 +110,27 @@ def apply_to_replica(spark: SparkSession, state_dir: str, batch: DataFrame, batc
 def stream_sites_current(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
 ) -> DataFrame:
-    """Keep the replica current from the feed; returns the live replica after the run."""
-    state_dir = f"{root}/state"
-    writer = stream.writeStream.foreachBatch(lambda b, i: apply_to_replica(spark, state_dir, b, i))
+    """Keep the replica current from the feed; returns the live replica after the run.
+
+    The stream keeps the first delivery of every change in the state store (see
+    :func:`first_delivery_updates`); each micro-batch writes only the changes it touched,
+    to a folder per batch id, so a replayed batch rewrites its own output. The replica
+    is the latest change per key over those outputs, deletes removed: a replay, even
+    one whose content differs, never overrides the first delivery, and an older change
+    arriving after a delete cannot revive the key.
+    """
+    updates_dir = f"{root}/updates"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_path(updates_dir, batch_id))
+
+    sites = stream.filter(F.col("stream") == tables.SITE_STREAM)
+    writer = first_delivery_updates(sites).writeStream.outputMode("update").foreachBatch(write)
     _run(writer, f"{root}/_checkpoints/replica", processing_time)
-    ids = committed_batches(spark, state_dir)
-    if not ids:
+    updates = _read_batches(spark, updates_dir)
+    if updates is None:
         return spark.createDataFrame([], schemas.SITE_CHANGES).select(*schemas.REPLICA_COLUMNS)
-    return cdc.live_rows(spark.read.parquet(_batch_path(state_dir, ids[-1])))
+    return cdc.current_state(tables.decode_change_feed(updates.drop("batch")))
 
 
 def stream_sites_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,6 +208,23 @@ DEDUP_COLUMNS = schemas.SITE_COLUMNS + [
 ]
 
 
+def first_delivery_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregate: the earliest delivery of each change, updated per micro-batch.
+
+    Keyed by (change_seq, commit time) with a watermark on commit time, so the state of
+    a change is dropped once the watermark passes it by the replay horizon. A replay
+    whose commit time differs forms its own group; readers keep the earliest delivery
+    per change_seq over the emitted rows.
+    """
+    value_cols = [c for c in DEDUP_COLUMNS if c not in ("change_seq", "_ab_cdc_updated_at")]
+    return (
+        stream.withWatermark("_ab_cdc_updated_at", REPLAY_HORIZON)
+        .groupBy("change_seq", "_ab_cdc_updated_at")
+        .agg(F.min_by(F.struct(*value_cols), "_airbyte_extracted_at").alias("_r"))
+        .select("change_seq", "_ab_cdc_updated_at", *[F.col(f"_r.{c}").alias(c) for c in value_cols])
+    )
+
+
 def stream_dedup_changes(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
 ) -> DataFrame:
@@ -200,13 +235,7 @@ def stream_dedup_changes(
     watermark on commit time passes it by the replay horizon.
     """
     out_dir = f"{root}/dedup"
-    value_cols = [c for c in DEDUP_COLUMNS if c not in ("change_seq", "_ab_cdc_updated_at")]
-    first = (
-        stream.withWatermark("_ab_cdc_updated_at", REPLAY_HORIZON)
-        .groupBy("change_seq", "_ab_cdc_updated_at")
-        .agg(F.min_by(F.struct(*value_cols), "_airbyte_extracted_at").alias("_r"))
-        .select("change_seq", "_ab_cdc_updated_at", *[F.col(f"_r.{c}").alias(c) for c in value_cols])
-    )
+    first = first_delivery_updates(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
