@@ -109,8 +109,7 @@ SELECT s.id, s.county, s.county_id, s.state, s.state_abb, s.state_id,
        m.average_retail_price_rank AS eia_sep_average_retail_price_rank,
        m.average_retail_price_units AS eia_sep_average_retail_price_units
 FROM sites_wide s
-LEFT JOIN wide_metrics m ON s.state_abb = m.state_abb
-WHERE m.year = (SELECT max(year) FROM wide_metrics)
+JOIN wide_metrics m ON s.state_abb = m.state_abb AND m.year = (SELECT max(year) FROM wide_metrics)
 """)
 
 _view("site_states", ("staged",), """
