@@ -1,17 +1,15 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every node starts with its own label;
-each round it takes the smallest label among itself and its neighbours, then the
-label of that label. Labels only move to smaller nodes of the same component, so
-the fixed point labels every node with its component's smallest node. The number
-of rounds follows the graph's diameter (halved by the jump), which is small for
-the operator and location graphs this library builds.
-
-Each round is two joins and an aggregate spread over the cluster; only the count
-of changed labels reaches the driver, from the job that materialises the round's
-labels. A round reads the previous labels three times, so the label table is
-checkpointed to the shared checkpoint folder every other round to keep the plan
-small; that also lets a run survive lost executors.
+Every node starts with its own label. In each round a node takes the smallest label
+among its neighbours' labels and its label's own label, and the node that lends a
+label is offered the neighbours' labels too, so whole groups move at once and the
+number of rounds grows with the logarithm of a component's size. Labels only move to
+smaller nodes of the same component, so the fixed point labels every node with its
+component's smallest node.
+
+A round is a few joins and one aggregate spread over the cluster. Its labels are
+checkpointed to the shared folder, which keeps the plan small and lets a run survive
+lost executors; only the answer to "did a label change" reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,46 +17,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 2
+from tidemark.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node of its component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``src`` and ``dst``
     (direction ignored; edges to unknown nodes and self loops are dropped).
     Returns ``node, label``.
     """
-    known = nodes.select("node").distinct()
+    known = materialize(nodes.select("node").distinct())
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = (
-        both.join(known.withColumnRenamed("node", "src"), "src", "left_semi")
-        .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")
-        .filter(F.col("src") != F.col("dst"))
+    links = materialize(
+        both.filter(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint(eager=True)
+        .join(known.withColumnRenamed("node", "src"), "src", "left_semi")
+        .join(known.withColumnRenamed("node", "dst"), "dst", "left_semi")
     )
-    labels = known.select("node", F.col("node").alias("label")).checkpoint(eager=True)
-    label_type = labels.schema["label"].dataType
-    for rnd in range(1, max_rounds + 1):
-        offered = links.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast(label_type).alias("_old")
+    linked = links.select(F.col("src").alias("node")).distinct()
+    labels = materialize(linked.select("node", F.col("node").alias("label"), F.lit(True).alias("moved")))
+    while not labels.filter("moved").isEmpty():
+        current = labels.select("node", "label")
+        across = links.join(current.toDF("src", "offer"), "src").join(current.toDF("dst", "held"), "dst")
+        hops = current.join(current.toDF("label", "hop"), "label").select("node", F.col("hop").alias("label"))
+        offers = (
+            across.select(F.explode(F.array("dst", "held")).alias("node"), F.col("offer").alias("label"))
+            .unionByName(hops)
+            .select("node", "label", F.lit(None).cast(current.schema["label"].dataType).alias("old"))
+            .unionByName(current.withColumn("old", F.col("label")))
         )
-        own = labels.select("node", "label", F.col("label").alias("_old"))
-        spread = own.unionByName(offered).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")
+        labels = materialize(
+            offers.groupBy("node")
+            .agg(F.min("label").alias("label"), F.max("old").alias("old"))
+            .select("node", "label", (F.col("label") != F.col("old")).alias("moved"))
         )
-        jumped = spread.join(
-            spread.select(F.col("node").alias("label"), F.col("label").alias("_hop")), "label", "left"
-        ).select("node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old")
-        staged = jumped.persist()
-        changed = staged.filter(F.col("label") != F.col("_old")).count()
-        if rnd % CHECKPOINT_EVERY == 0 or changed == 0:
-            updated = staged.select("node", "label").checkpoint(eager=True)
-            staged.unpersist()
-        else:
-            updated = staged.select("node", "label")
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    return known.join(labels.select("node", "label"), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )

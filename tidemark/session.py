@@ -2,12 +2,13 @@
 
 Jobs that must write intermediate tables (incremental loads, streaming sinks,
 published marts) put them under the cluster's shared checkpoint folder, read
-from the session. Only when the session names none do we fall back to a folder
-under the SQL warehouse directory, which Spark always defines.
+from the session. Only a local session that names none falls back to a folder under
+the SQL warehouse directory.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Uses the SparkContext checkpoint folder (set from ``spark.checkpoint.dir``).
-    If the session has none, a folder under ``spark.sql.warehouse.dir`` is chosen
-    and registered as the checkpoint folder, so ``DataFrame.checkpoint`` works too.
+    If the session has none and runs in one process, a folder under
+    ``spark.sql.warehouse.dir`` is registered as the checkpoint folder. On a cluster that
+    default could be a folder on one machine, so an unset folder is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -47,6 +49,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_tidemark_checkpoints"
     sc.setCheckpointDir(configured)
