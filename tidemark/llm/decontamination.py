@@ -20,20 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read_corpus
+from tidemark.llm.shingles import plain_words
 from tidemark.session import materialize
 
 PART_BYTES = 1 << 20
 
-# Words: ASCII letters and digits and all characters beyond ASCII; A-Z are lower-cased.
-IN_WORD = [c >= 0x80 or chr(c).isalnum() for c in range(256)]
-SEPARATED = bytes(c if IN_WORD[c] else 32 for c in range(256))
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 
 
-def words_of(text: bytes) -> list[bytes]:
-    return text.lower().translate(SEPARATED).split()
-
-
 class PassageAutomaton:
     """All word sequences of some items, and where windows of them occur in a text."""
 
@@ -43,7 +37,7 @@ class PassageAutomaton:
         self.link, self.length = [-1], [0]
         self.whole: dict[int, set[tuple[int, str]]] = defaultdict(set)
         self.holders: dict[int, set[str]] = defaultdict(set)
-        texts = [(item, words) for item, text in items if (words := words_of(text))]
+        texts = [(item, words) for item, text in items if (words := plain_words(text))]
         for item, words in texts:
             last = 0
             for word in words:
@@ -154,7 +148,7 @@ def _search(batches: Iterator[pa.RecordBatch], automaton: PassageAutomaton) -> I
         counts, hits, items = [], [], []
         earlier = zip(batch.column("hits").to_pylist(), batch.column("item_ids").to_pylist(), strict=True)
         for text, (old_hits, old_items) in zip(texts, earlier, strict=True):
-            words = words_of(text.as_py() or b"")
+            words = plain_words(text.as_py() or b"")
             spans, found = automaton.find(words)
             if old_hits:
                 spans = _joined([*spans, *((h["first"], h["after"]) for h in old_hits)])

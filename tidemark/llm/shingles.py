@@ -28,6 +28,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+# Every byte that is no ASCII letter or digit and not part of a character beyond ASCII becomes a blank.
+PLAIN = bytes(c if c >= 0x80 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def plain_words(text: bytes) -> list[bytes]:
+    """Runs of ASCII letters and digits and characters beyond ASCII, with A-Z lower-cased."""
+    return text.lower().translate(PLAIN).split()
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, extended on demand."""
 
