@@ -1,9 +1,9 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
-Examples are a bounded sample of labelled documents. Terms are the words whose use differs
-significantly between toxic and other examples. A word counts once per example and once per
+Examples are a bounded sample of labelled documents. Terms are the words that occur mostly, and significantly more than by chance, in toxic examples. A term counts once per example and once per
 distinct word before it, so neither one long example nor a passage copied into many is
-evidence of its own.
+evidence of its own. All other words together are one more term, weighted by the root of their
+number, so that a long text with a single term is far from a short one full of them.
 
 The examples form a block-max inverted index: for each block of examples and each term, the
 greatest weight in the block. The sum of a query's weights times these maxima bounds every
@@ -33,6 +33,7 @@ SAMPLE_DOCS = 4000
 BLOCK_EXAMPLES = 64
 NEIGHBOURS = 25
 PRIOR_WEIGHT = 0.5
+REST_WEIGHT = 0.15
 # Log-likelihood ratio above which a term's association is no chance among some 100,000 words.
 SIGNIFICANCE = 25.0
 
@@ -62,9 +63,11 @@ class ExampleIndex:
         words = sorted(uses)
         counts = np.array([[hits[w], uses[w]] for w in words], dtype=float).reshape(-1, 2)
         share = counts[:, 0].sum() / max(counts[:, 1].sum(), 1)
-        strong = likelihood_ratio(counts[:, 0], counts[:, 1], share) >= SIGNIFICANCE if 0 < share < 1 else counts[:, 0] < 0
-        self.terms = {w: n for n, w in enumerate(w for w, keep in zip(words, strong, strict=True) if keep)}
-        bags = [Counter(w for w in words if w in self.terms) for words in texts]
+        telling = 2 * counts[:, 0] > counts[:, 1]
+        if 0 < share < 1:
+            telling &= likelihood_ratio(counts[:, 0], counts[:, 1], share) >= SIGNIFICANCE
+        self.terms = {w: n for n, w in enumerate(w for w, keep in zip(words, telling, strict=True) if keep)}
+        bags = [self.bag(words) for words in texts]
         documents = Counter(w for bag in bags for w in bag)
         self.idf = np.array([math.log(1 + len(bags) / documents[w]) for w in self.terms])
         kept = [n for n, bag in enumerate(bags) if bag]
@@ -73,10 +76,10 @@ class ExampleIndex:
         self.ids = np.array([examples[n][0] for n in kept], dtype=np.int64)
         self.toxic = toxic[kept] if kept else np.zeros(0, int)
         self.postings: list[tuple[np.ndarray, np.ndarray]] = []
-        self.most = np.zeros((len(self.terms), -(-len(kept) // BLOCK_EXAMPLES)))
-        held: list[list[tuple[int, float]]] = [[] for _ in self.terms]
+        self.most = np.zeros((len(self.terms) + 1, -(-len(kept) // BLOCK_EXAMPLES)))
+        held: list[list[tuple[int, float]]] = [[] for _ in range(len(self.terms) + 1)]
         for place, n in enumerate(kept):
-            for term, weight in zip(*self.weighted(bags[n]), strict=True):
+            for term, weight in zip(*self.weighted(bags[n], len(texts[n])), strict=True):
                 held[term].append((place, weight))
         for term, rows in enumerate(held):
             places = np.array([p for p, _ in rows], dtype=np.int64)
@@ -84,19 +87,25 @@ class ExampleIndex:
             np.maximum.at(self.most[term], places // BLOCK_EXAMPLES, weights)
             self.postings.append((places, weights))
 
-    def weighted(self, bag: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers of a bag of words and their TF-IDF weights, of length 1 together."""
-        terms = np.array([self.terms[w] for w in bag], dtype=np.int64)
-        weights = (1 + np.log(np.array(list(bag.values()), dtype=float))) * self.idf[terms]
+    def bag(self, words: list[bytes]) -> Counter:
+        return Counter(w for w in words if w in self.terms)
+
+    def weighted(self, bag: Counter, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and TF-IDF weights of a text, of length 1 together; the last is for all other words."""
+        terms = np.array([self.terms[w] for w in bag] + [len(self.terms)], dtype=np.int64)
+        counts = np.array(list(bag.values()), dtype=float)
+        rest = REST_WEIGHT * math.sqrt(n_words - counts.sum())
+        weights = np.r_[(1 + np.log(counts)) * self.idf[terms[:-1]], rest]
         return terms, weights / np.linalg.norm(weights)
 
     def nearest(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples that share a term, best first."""
-        bag = Counter(w for w in plain_words(text) if w in self.terms)
+        """Places and cosines of the nearest examples, best first; none for a text without terms."""
+        words = plain_words(text)
+        bag = self.bag(words)
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         if not bag:
             return best, cosines
-        terms, weights = self.weighted(bag)
+        terms, weights = self.weighted(bag, len(words))
         bounds = weights @ self.most[terms]
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
