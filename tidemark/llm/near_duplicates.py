@@ -4,16 +4,15 @@
    functions. Bands of ``BAND_ROWS`` full minima are hashed to band keys; of every minimum
    only the lowest ``BITS`` bits are retained, packed into 64-bit words.
 2. Documents with equal shingle sets collapse into one representative.
-3. Representatives that share a band key are candidates. Their similarity is estimated by
-   counting equal b-bit values in the packed words, corrected for chance collisions;
-   pairs far below the threshold go no further.
-4. The remaining candidates are confirmed on their full shingle sets.
+3. Representatives that share band keys, directly or through others, form a cluster of
+   candidates. Inside it, similarities are estimated by counting equal b-bit values in the
+   packed words, corrected for chance collisions; pairs far below the threshold go no further.
+4. The remaining pairs are confirmed on their full shingle sets, and the confirmed links are
+   joined into components.
 
-Groups of copies are never expanded into all pairs. First each document is compared with
-one document of its bands (the smallest id that looks similar enough), and the confirmed
-links are joined into components. Then pairs are drawn only between different components
-that still share a band: first the best pair for each two components, at last all that are
-left. So every candidate pair is either confirmed, refuted, or inside one component already.
+No pair leaves the task that compares it: a cluster returns only the links that connect its
+documents, and documents already connected are not compared again. Large clusters are cut
+into blocks, and every two blocks are compared in a task of their own.
 
 A pair at a similarity of exactly 0.75 shares no band with a probability of about 2e-5.
 """
@@ -24,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read_corpus
@@ -39,8 +38,9 @@ BITS = 2
 WORDS = -(-HASHES * BITS // 64)
 # An estimate from 200 two-bit values has a standard error of 0.037 at 0.75.
 ESTIMATE_MARGIN = 0.2
-# Members of one band compared in one task; larger bands are split into pairs of blocks.
-BLOCK_ROWS = 2000
+# Documents and bytes of text in a block; a task compares at most two blocks.
+BLOCK_ROWS = 4000
+BLOCK_BYTES = 16 << 20
 
 _rng = np.random.default_rng(77)
 FLIPS = _rng.integers(0, 2**32, (HASHES, 1), dtype=np.uint32)
@@ -94,68 +94,60 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
         )
 
 
-def estimated_similarity(a: str, b: str) -> Column:
-    """Similarity of two packed signatures: equal b-bit values, corrected for chance."""
-    lowest = F.lit(sum(1 << i for i in range(0, 62, BITS)) | (1 << 62))
-    unequal = F.lit(0)
-    for i in range(WORDS):
-        x = F.col(a)[i].bitwiseXOR(F.col(b)[i])
-        for shift in range(1, BITS):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        unequal += F.bit_count(x.bitwiseAND(lowest))
-    chance = 0.5**BITS
-    return (1 - unequal / HASHES - chance) / (1 - chance)
+def estimated_similarity(bits: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Similarity of a packed signature to others: equal b-bit values, corrected for chance."""
+    differing = bits ^ others
+    for shift in range(1, BITS):
+        differing |= differing >> np.uint64(shift)
+    lowest = np.uint64(sum(1 << i for i in range(0, 64, BITS)))
+    equal = 1 - np.bitwise_count(differing & lowest).sum(axis=1) / HASHES
+    return (equal - 0.5**BITS) / (1 - 0.5**BITS)
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sides = (shingle_sets(batch.column(i).cast(pa.binary()).to_pylist(), width) for i in (2, 3))
-        keep = []
-        for x, y in zip(*sides, strict=True):
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            keep.append(both > 0 and 100 * both >= percent * (len(x) + len(y) - both))
-        yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The candidate pairs (a, b) whose full shingle sets are similar enough."""
-    with_texts = (
-        pairs.select("a", "b")
-        .join(texts.toDF("b", "text_b"), "b")
-        .join(texts.toDF("a", "text_a"), "a")
-        .select("a", "b", "text_a", "text_b")
-    )
-    return materialize(with_texts.mapInArrow(lambda it: _confirm(it, width, percent), "a long, b long"))
+def connecting_links(
+    sets: list[np.ndarray], bits: np.ndarray, block: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Links that connect all sets which any chain of links connects.
 
+    With sets of two blocks, only sets of different blocks are compared.
+    """
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    held = np.zeros(len(known), dtype=bool)
+    group, later = np.arange(len(sets)), np.arange(len(sets))
+    two_blocks = block.min() != block.max()
+    links = []
+    for i in range(len(sets) - 1):
+        rest = later[i + 1 :]
+        rest = rest[group[rest] != group[i]]
+        if two_blocks:
+            rest = rest[block[rest] != block[i]]
+        rest = rest[estimated_similarity(bits[i], bits[rest]) >= percent / 100 - ESTIMATE_MARGIN]
+        if not len(rest):
+            continue
+        own = shingle[starts[i] : starts[i] + sizes[i]]
+        held[own] = True
+        if len(rest) < 20:
+            both = np.array([held[shingle[starts[j] : starts[j] + sizes[j]]].sum() for j in rest])
+        else:
+            both = np.add.reduceat(held[shingle], starts, dtype=np.int64)[rest]
+        held[own] = False
+        linked = rest[100 * both >= percent * (sizes[i] + sizes[rest] - both)]
+        _, first = np.unique(group[linked], return_index=True)
+        links += [(i, int(j)) for j in linked[first]]
+        group[np.isin(group, group[linked])] = group[i]
+    return links
 
-def _cross_pairs(members: DataFrame, signatures: DataFrame, labels: DataFrame, cut: float) -> DataFrame:
-    """Pairs of documents that share a band, look similar and lie in different components.
 
-    A band with many members is split into blocks; each pair of blocks is a key of its own.
-    """
-    held = members.join(labels, "doc_id")
-    mixed_bands = held.groupBy("key").agg(
-        F.min("label").alias("_lo"), F.max("label").alias("_hi"), F.count(F.lit(1)).alias("_n")
-    ).filter("_lo < _hi")
-    dealt = (
-        held.join(mixed_bands, "key")
-        .withColumn("_blocks", F.ceil(F.col("_n") / BLOCK_ROWS).cast("int"))
-        .withColumn("_own", F.pmod(F.xxhash64("doc_id"), F.col("_blocks")).cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
-        .select(
-            "key", F.least("_own", "_other").alias("i"), F.greatest("_own", "_other").alias("j"),
-            "_own", "doc_id", "label",
-        )
-        .join(signatures.select("doc_id", "low_bits"), "doc_id")
-    )
-    x, y = dealt.alias("x"), dealt.alias("y")
-    same_key = (F.col("x.key") == F.col("y.key")) & (F.col("x.i") == F.col("y.i")) & (F.col("x.j") == F.col("y.j"))
-    blocks = (F.col("x.i") == F.col("x.j")) | (F.col("x._own") != F.col("y._own"))
-    estimate = estimated_similarity("x.low_bits", "y.low_bits")
-    return x.join(y, same_key & blocks & (F.col("x.label") < F.col("y.label")) & (estimate >= cut)).select(
-        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
-        F.col("x.label").alias("label_a"), F.col("y.label").alias("label_b"), estimate.alias("estimate"),
-    ).distinct()
+def _link(cluster: pa.Table, width: int, percent: int) -> pa.Table:
+    """The connecting links of one cluster, or of two blocks of a large one."""
+    ids, block = cluster.column("doc_id").to_pylist(), cluster.column("own").to_numpy()
+    bits = np.array(cluster.column("low_bits").to_pylist(), dtype=np.int64).view(np.uint64)
+    sets = list(shingle_sets(cluster.column("text").cast(pa.binary()).to_pylist(), width))
+    links = connecting_links(sets, bits, block, percent)
+    return pa.table({"src": pa.array([ids[i] for i, _ in links], pa.int64()),
+                     "dst": pa.array([ids[j] for _, j in links], pa.int64())})
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -181,36 +173,30 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
 
     spread = distinct_sets.select(F.explode("band_keys").alias("key"), "doc_id")
     shared = spread.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last"))
-    members = materialize(spread.join(shared.filter("hub < _last").drop("_last"), "key"))
-    involved = members.select("doc_id").distinct()
-    signatures = materialize(distinct_sets.select("doc_id", "low_bits").join(involved, "doc_id", "left_semi"))
-    texts = materialize(known.join(involved, "doc_id", "left_semi"))
-
-    cut = percent / 100 - ESTIMATE_MARGIN
-    estimate = estimated_similarity("bits_a", "bits_b")
-    stars = (
-        members.filter("hub < doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-        .join(signatures.toDF("a", "bits_a"), "a").join(signatures.toDF("b", "bits_b"), "b")
-        .select("a", "b", estimate.alias("estimate")).filter(F.col("estimate") >= cut)
-        .groupBy("b").agg(F.min("a").alias("a"))
+    members = materialize(
+        spread.join(shared.filter("hub < _last").drop("_last"), "key").filter("hub < doc_id").select("hub", "doc_id").distinct()
     )
-    links = _confirmed(stars, texts, width, percent)
-    tried = links
-    for last in (False, True):
-        labels = connected_components(involved.toDF("node"), links.toDF("src", "dst")).toDF("doc_id", "label")
-        open_pairs = _cross_pairs(members.select("key", "doc_id"), signatures, labels, cut)
-        if last:
-            open_pairs = open_pairs.join(tried, ["a", "b"], "left_anti")
-        else:
-            best = F.max_by(F.struct("a", "b"), F.struct("estimate", "a", "b"))
-            open_pairs = open_pairs.groupBy("label_a", "label_b").agg(best.alias("_p")).select("_p.a", "_p.b")
-        open_pairs = materialize(open_pairs.select("a", "b"))
-        if open_pairs.isEmpty():
-            break
-        tried = open_pairs
-        links = links.unionByName(_confirmed(open_pairs, texts, width, percent))
-
-    edges = links.toDF("src", "dst").unionByName(copies.toDF("src", "dst"))
+    clusters = connected_components(
+        members.select(F.explode(F.array("hub", "doc_id")).alias("node")), members.toDF("src", "dst")
+    ).toDF("doc_id", "cluster")
+    held = (
+        distinct_sets.select("doc_id", "low_bits").join(clusters, "doc_id")
+        .join(known.withColumn("bytes", F.octet_length("text")), "doc_id")
+    )
+    held = materialize(held)
+    blocks = held.groupBy("cluster").agg(
+        F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)).cast("int").alias("blocks")
+    )
+    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0))))
+    dealt = (
+        held.join(blocks, "cluster")
+        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.greatest("blocks", F.lit(1))).cast("int"))
+        .withColumn("other", other)
+        .select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                "own", "doc_id", "low_bits", "text")
+    )
+    links = dealt.groupBy("cluster", "i", "j").applyInArrow(lambda t: _link(t, width, percent), "src long, dst long")
+    edges = materialize(links.unionByName(copies.toDF("src", "dst")))
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"))
     labels = connected_components(nodes, edges).toDF("doc_id", "label")
     return signed.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
