@@ -7,10 +7,12 @@ the estimates of all depths by how well each subtree has coded the training text
 whose longer contexts never occurred is mixed over those that did. The sum over a text is its
 log-probability, and so its code length per byte.
 
-The counts of the training texts are sufficient for the weights, so the tree is built by
-aggregates, one level at a time. Neither the tree nor the vocabulary is ever held in one
-place: documents are dealt into blocks of about ``BLOCK_BYTES`` of text, a block asks only
-for the byte sequences and words it uses, and the answers are joined to it.
+The counts of the training texts determine all weights. Neither the tree nor the vocabulary is
+ever held in one place: documents are dealt into blocks of about ``BLOCK_BYTES`` of text, and a
+block asks only for the byte sequences and words that it uses. Contexts that end in the same two
+bytes are worked out together, from the longest to the shortest for the weights and back for
+the mix. What lies above them is small: for each path through a byte's decisions, at most one
+estimate per pair of bytes.
 """
 
 from __future__ import annotations
@@ -30,8 +32,9 @@ from tidemark.session import materialize
 
 DEPTH = 5
 BLOCK_BYTES = 32 << 20
-# Distinct words of one block that go to one counting group, on average.
-GROUP_WORDS = 1 << 14
+# Bytes of text per group of words, and per group of context endings, that are worked out together.
+WORD_GROUP_BYTES = 1 << 20
+TREE_GROUP_BYTES = 4 << 20
 
 START, END = b"\n" * DEPTH, b"\n"
 PACKED = "block long, part long, keys binary, counts binary"
@@ -104,10 +107,6 @@ class Tally:
         if weight:
             self.counts += np.bincount(at, minlength=len(self.counts))
 
-    def sorted(self) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(self.table.keys)
-        return self.table.keys[order], self.counts[order]
-
 
 def packed(values: np.ndarray) -> bytes:
     return zstandard.compress(values.tobytes(), 1)
@@ -117,8 +116,13 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype=kind)
 
 
-def _use(docs: pa.Table, parts: int) -> pa.Table:
-    """What one block uses, with its counts in training texts: byte sequences (part -1) and words (by part)."""
+def tree_part(ending: np.ndarray, parts: int) -> np.ndarray:
+    """The group, from -1 down, in which contexts with this two-byte ending are worked out."""
+    return -1 - ((ending.astype(np.uint64) * SPREAD >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+
+
+def _use(docs: pa.Table, word_parts: int, tree_parts: int) -> pa.Table:
+    """What one block uses, with its counts in training texts: byte sequences (part < 0) and words."""
     block, texts, training = (docs.column(c).to_pylist() for c in ("block", "text", "training"))
     grams, words = Tally(), Tally()
     for weight in (1, 0):
@@ -126,12 +130,15 @@ def _use(docs: pa.Table, parts: int) -> pa.Table:
             clean = [normalised(t) for t in run]
             grams.add(sequences(clean)[0], weight)
             words.add(word_hashes(b"".join(clean))[0], weight)
-    rows = [(block[0], -1, *map(packed, grams.sorted()))]
-    keys, counts = words.sorted()
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    for own in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(part)) + 1):
-        if len(own):
-            rows.append((block[0], int(part[own[0]]), packed(keys[own]), packed(counts[own])))
+    rows = []
+    for tally in (grams, words):
+        keys = tally.table.keys
+        part = tree_part(keys >> np.uint64(8) & np.uint64(0xFFFF), tree_parts) if tally is grams else (
+            (keys >> np.uint64(32)) % np.uint64(word_parts)).astype(np.int64)
+        order = np.lexsort((keys, part))
+        for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            if len(own):
+                rows.append((block[0], int(part[own[0]]), packed(keys[own]), packed(tally.counts[own])))
     return pa.table(dict(zip(("block", "part", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
 
@@ -150,113 +157,114 @@ def _total(part: pa.Table) -> pa.Table:
     })
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block, keys, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "keys", "counts")), strict=True):
-            keys, counts = unpacked(keys, np.uint64).view(np.int64), unpacked(counts, np.int64)
-            for at in range(0, len(keys), 50_000):
-                own = keys[at : at + 50_000]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(own), block)), pa.array(own), pa.array(counts[at : at + 50_000])],
-                    ["block", "gram", "n"],
-                )
-
-
-def ln_gamma(x: Column) -> Column:
+def ln_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for x >= 0.5, by Stirling's series from x + 7 on."""
     z = x + 7
-    series = 1 / (12 * z) - 1 / (360 * z * z * z) + 1 / (1260 * z * z * z * z * z)
-    steps = F.ln(x)
+    steps = np.log(x)
     for j in range(1, 7):
-        steps += F.ln(x + j)
-    return (z - 0.5) * F.ln(z) - z + 0.5 * math.log(2 * math.pi) + series - steps
+        steps += np.log(x + j)
+    return (z - 0.5) * np.log(z) - z + 0.5 * math.log(2 * math.pi) + 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5) - steps
 
 
-def ln_estimate(zeros: str, ones: str) -> Column:
-    """Log-probability that the Krichevsky-Trofimov estimator gives to counts of zeros and ones."""
-    a, b = F.col(zeros).cast("double"), F.col(ones).cast("double")
-    return ln_gamma(a + 0.5) + ln_gamma(b + 0.5) - ln_gamma(a + b + 1) - math.log(math.pi)
+class Level:
+    """The contexts of one length: counts of zeros and ones at each, and log-probabilities of what they coded.
 
+    ``own`` is that of the context's own estimate; ``all`` weights it equally with its longer
+    contexts together (``split``; None at the greatest length). Without counts both are 0.
+    """
 
-def decisions(grams: DataFrame) -> DataFrame:
-    """The eight binary decisions of every sequence: ``context``, ``path`` (the bits so far) and ``bit``."""
-    return grams.withColumn("k", F.explode(F.array(*map(F.lit, range(8))))).select(
-        "*", F.shiftright("gram", 8).alias("context"),
-        F.expr("(1L << k) | ((gram & 255L) >> (8 - k))").alias("path"),
-        F.expr("((gram & 255L) >> (7 - k)) & 1L").alias("bit"),
-    )
+    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None) -> None:
+        self.keys, self.zeros, self.ones = keys, zeros, ones
+        self.own = ln_gamma(zeros + 0.5) + ln_gamma(ones + 0.5) - ln_gamma(zeros + ones + 1) - math.log(math.pi)
+        self.own[zeros + ones == 0] = 0
+        self.all = self.own if split is None else np.logaddexp(self.own, split) - math.log(2)
 
+    def shorter(self, depth: int) -> tuple[Level, np.ndarray]:
+        """The level with contexts cut to their last ``depth`` bytes, and the place of each context there."""
+        cut = np.uint64((1 << 8 * (depth + 1)) - 1)
+        keys, at = np.unique(self.keys & cut, return_inverse=True)
+        sums = (np.bincount(at, x, len(keys)) for x in (self.zeros, self.ones, self.all))
+        return Level(keys, *sums), at
 
-def weighted_tree(grams: DataFrame) -> DataFrame:
-    """The mixed probability of a one at every context and path, from counts (gram, n) of training texts.
+    def mix(self, mixed: np.ndarray, left: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Go one level down, with what the shorter contexts mixed, the weight they left, and their last answer.
 
-    Returns ``depth, context, path, one``: the mix over all suffixes of the context up to itself.
-    """
-    ones = F.col("n") * F.col("bit")
-    level = decisions(grams).groupBy("context", "path").agg(
-        F.sum(F.col("n") - ones).alias("a"), F.sum(ones).alias("b")
-    ).withColumn("own", ln_estimate("a", "b")).withColumn("all", F.col("own"))
-    levels = [materialize(level)]
-    for depth in range(DEPTH - 1, -1, -1):
-        shorter = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        level = levels[-1].groupBy(shorter.alias("context"), "path").agg(
-            F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum("all").alias("split")
-        ).withColumn("own", ln_estimate("a", "b"))
-        top = F.greatest("own", "split")
-        mix = top + F.ln(0.5 * F.exp(F.col("own") - top) + 0.5 * F.exp(F.col("split") - top))
-        levels.append(materialize(level.withColumn("all", mix).drop("split")))
-    one = (F.col("b") + 0.5) / (F.col("a") + F.col("b") + 1)
-    out, above = None, None
-    for depth, level in enumerate(reversed(levels)):
-        weight = F.exp(F.col("own") - F.col("all")) * 0.5
-        nodes = level.select("context", "path", one.alias("theta"), weight.alias("weight"))
-        if above is None:
-            nodes = nodes.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
-        else:
-            parent = F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))
-            nodes = nodes.withColumn("parent", parent).join(above, ["parent", "path"])
-        nodes = materialize(nodes.select("context", "path", "theta", "weight", "mixed", "left"))
-        above = nodes.select(
-            F.col("context").alias("parent"), "path",
-            (F.col("mixed") + F.col("left") * F.col("weight") * F.col("theta")).alias("mixed"),
-            (F.col("left") * (1 - F.col("weight"))).alias("left"),
-        )
-        answer = nodes.select(
-            F.lit(depth).alias("depth"), "context", "path",
-            (F.col("mixed") + F.col("left") * F.col("theta")).alias("one"),
-        )
-        out = answer if out is None else out.unionByName(answer)
-    return out
-
-
-def sequence_scores(grams: DataFrame) -> DataFrame:
-    """The natural log-probability of each sequence's last byte after the others.
-
-    ``grams`` has ``gram`` and ``n``, its count in training texts, which may be 0.
-    """
-    tree = weighted_tree(grams.filter("n > 0"))
-    chance = F.ln(F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one")))
-    seen = (
-        decisions(grams.filter("n > 0"))
-        .join(tree.filter(F.col("depth") == DEPTH).drop("depth"), ["context", "path"])
-        .select("gram", chance.alias("ln_p"))
-    )
-    depths = F.explode(F.array(*map(F.lit, range(DEPTH + 1))))
-    unseen = (
-        decisions(grams.filter("n = 0")).withColumn("depth", depths)
-        .withColumn("context", F.expr("context & ((1L << (8 * depth)) - 1)"))
-        .join(tree, ["depth", "context", "path"], "left")
-        .groupBy("gram", "k", "bit").agg(F.max_by("one", F.when(F.col("one").isNotNull(), F.col("depth"))).alias("one"))
-        .withColumn("one", F.coalesce("one", F.lit(0.5)))
-        .select("gram", chance.alias("ln_p"))
-    )
-    return seen.unionByName(unseen).groupBy("gram").agg(F.sum("ln_p").alias("ln_p"))
+        The answer is the probability of a one if the mix ends here; contexts without counts
+        take over the shorter one's.
+        """
+        theta = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        weight = 0.5 * np.exp(self.own - self.all)
+        stop = np.where(self.zeros + self.ones > 0, mixed + left * theta, stop)
+        return mixed + left * weight * theta, left * (1 - weight), stop
 
 
-def _pack_scores(rows: pa.Table) -> pa.Table:
-    """One row with all sequence scores that a block asked for."""
-    keys, ln_p = rows.column("gram").to_numpy(), rows.column("ln_p").to_numpy()
-    return pa.table({"block": rows.column("block")[:1], "part": [-1], "keys": [packed(keys)], "counts": [packed(ln_p)]})
+def longest_contexts(grams: np.ndarray, counts: np.ndarray) -> tuple[Level, np.ndarray, np.ndarray]:
+    """The level of full contexts; for each sequence's eight decisions its place there, and the bit.
+
+    A context's key ends in the path: a one followed by the byte's bits so far.
+    """
+    k = np.arange(8, dtype=np.uint64)[:, None]
+    byte = grams & np.uint64(255)
+    path = (np.uint64(1) << k) | (byte >> (np.uint64(8) - k))
+    bit = ((byte >> (np.uint64(7) - k)) & np.uint64(1)).astype(np.int64)
+    keys, at = np.unique((grams >> np.uint64(8) << np.uint64(8)) | path, return_inverse=True)
+    at = at.reshape(8, -1)
+    ones, both = (np.bincount(at.ravel(), (w * counts).ravel(), len(keys)) for w in (bit, np.ones_like(bit)))
+    return Level(keys, both - ones, ones, None), at, bit
+
+
+def _subtree(part: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, list[Level], list[np.ndarray]]:
+    """All levels of one group of endings, from the longest contexts to the two-byte endings."""
+    asked = [unpacked(k, np.uint64) for k in part.column("keys").to_pylist()]
+    counts = np.concatenate([unpacked(c, np.int64) for c in part.column("counts").to_pylist()])
+    grams, at = np.unique(np.concatenate(asked), return_inverse=True)
+    level, places, bit = longest_contexts(grams, np.bincount(at, counts, len(grams)))
+    levels, parents = [level], []
+    for depth in range(DEPTH - 1, 1, -1):
+        level, up = levels[-1].shorter(depth)
+        levels.append(level)
+        parents.append(up)
+    return np.split(at, np.cumsum([len(k) for k in asked])[:-1]), places, bit, levels, parents
+
+
+ENDINGS = "path long, key long, zeros double, ones double, everything double"
+TOPS = "part long, key long, mixed double, left double, stop double"
+
+
+def _endings(part: pa.Table) -> pa.Table:
+    """The two-byte endings of one group, with what their subtrees coded."""
+    level = _subtree(part)[3][-1]
+    return pa.table({"path": (level.keys & np.uint64(255)).astype(np.int64), "key": level.keys.astype(np.int64),
+                     "zeros": level.zeros, "ones": level.ones, "everything": level.all})
+
+
+def _top(path: pa.Table, tree_parts: int) -> pa.Table:
+    """For each two-byte ending on one path: what the contexts of one byte and of none mix."""
+    keys = path.column("key").to_numpy().astype(np.uint64)
+    endings = Level(keys, path.column("zeros").to_numpy(), path.column("ones").to_numpy(), None)
+    endings.all = path.column("everything").to_numpy()
+    one, to_one = endings.shorter(1)
+    none, to_none = one.shorter(0)
+    state = none.mix(np.zeros(len(none.keys)), np.ones(len(none.keys)), np.full(len(none.keys), 0.5))
+    state = one.mix(*(x[to_none] for x in state))
+    return pa.table({"part": tree_part(keys >> np.uint64(8), tree_parts), "key": keys.astype(np.int64),
+                     **{name: x[to_one] for name, x in zip(("mixed", "left", "stop"), state, strict=True)}})
+
+
+def _answer(part: pa.Table, tops: pa.Table) -> pa.Table:
+    """Replace the counts of sequences by the log-probability of their last byte after the others."""
+    asked, places, bit, levels, parents = _subtree(part)
+    order = np.argsort(tops.column("key").to_numpy())
+    state = [tops.column(c).to_numpy()[order] for c in ("mixed", "left", "stop")]
+    for n in range(len(levels) - 1, -1, -1):
+        if n < len(parents):
+            state = [x[parents[n]] for x in state]
+        state = levels[n].mix(*state)
+    ln_p = np.log(np.where(bit == 1, state[2][places], 1 - state[2][places])).sum(axis=0)
+    return pa.table({
+        "block": part.column("block"), "part": part.column("part"), "keys": part.column("keys"),
+        "counts": [packed(ln_p[at].astype(np.float32)) for at in asked],
+    })
 
 
 SCORED = (
@@ -265,20 +273,20 @@ SCORED = (
 
 
 def _score(docs: pa.Table, answers: pa.Table, tokens: int, distinct: int, ends: int) -> pa.Table:
-    """Score one block's texts with the answers it got: sequence scores (part -1) and word counts."""
+    """Score one block's texts with the answers it got: sequence scores (part < 0) and word counts."""
 
     def table(scores: bool, kind: type) -> tuple[KeyTable, np.ndarray]:
         own = [r for r in answers.select(["part", "keys", "counts"]).to_pylist() if (r["part"] < 0) == scores]
         keys = [unpacked(r["keys"], np.uint64) for r in own] or [np.zeros(0, np.uint64)]
         return KeyTable(np.concatenate(keys)), np.concatenate([unpacked(r["counts"], kind) for r in own] or [np.zeros(0)])
 
-    (grams, ln_p), (words, count) = table(True, np.float64), table(False, np.int64)
+    (grams, ln_p), (words, count) = table(True, np.float32), table(False, np.int64)
     floor = math.log10(tokens + 0.1 * (distinct + 1))
     columns: list[list[np.ndarray]] = [[], [], [], [], []]
     for run in text_slices(docs.column("text").to_pylist()):
         clean = [normalised(t) for t in run]
         keys, sizes = sequences(clean)
-        score = np.add.reduceat(ln_p[grams.find(keys)], np.cumsum(sizes) - sizes) / math.log(10)
+        score = np.add.reduceat(ln_p[grams.find(keys)].astype(float), np.cumsum(sizes) - sizes) / math.log(10)
         hashes, at = word_hashes(b"".join(clean))
         owner = np.searchsorted(np.cumsum([len(t) for t in clean]), at, side="right")
         uses = np.r_[count[words.find(hashes)] if len(hashes) else [], np.full(len(run), ends)]
@@ -315,17 +323,18 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
     size, ends = rows.agg(F.sum(F.length("text") + 1), F.sum(F.col("training").cast("long"))).first()
     size, ends = size or 0, ends or 0
-    parts = 1 + size // (64 * GROUP_WORDS)
+    word_parts, tree_parts = 1 + size // WORD_GROUP_BYTES, 1 + size // TREE_GROUP_BYTES
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)))
-    used = materialize(dealt.groupBy("block").applyInArrow(lambda t: _use(t, parts), PACKED))
+    used = materialize(dealt.groupBy("block").applyInArrow(lambda t: _use(t, word_parts, tree_parts), PACKED))
 
     words = materialize(used.filter("part >= 0").groupBy("part").applyInArrow(_total, TOTALS))
     tokens, distinct = (x or 0 for x in words.agg(F.sum("tokens"), F.sum("words")).first())
     tokens, distinct = tokens + ends, distinct + (ends > 0)
 
-    asked = used.filter("part < 0").mapInArrow(_unpack, "block long, gram long, n long")
-    scores = sequence_scores(materialize(asked.groupBy("gram").agg(F.sum("n").alias("n"))))
-    told = asked.select("block", "gram").join(scores, "gram").groupBy("block").applyInArrow(_pack_scores, PACKED)
+    asked = used.filter("part < 0")
+    endings = asked.groupBy("part").applyInArrow(_endings, ENDINGS)
+    tops = endings.groupBy("path").applyInArrow(lambda t: _top(t, tree_parts), TOPS)
+    told = asked.groupBy("part").cogroup(tops.groupBy("part")).applyInArrow(_answer, PACKED)
     answers = words.select("block", "part", "keys", "counts").unionByName(told)
     scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda own, known: _score(own, known, tokens, distinct, ends), SCORED
