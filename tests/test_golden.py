@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
-from conftest import change, changes_frame, landed_frame, naive, site_id, ts
+from made_records import change, changes_frame, landed_frame, naive, site_id, ts
 
 from tidemark.functions import surrogate_key
 from tidemark.operators import cdc

@@ -113,7 +113,7 @@ def test_paging_source_reads_every_page_and_retries(spark):
 
 
 def test_dedup_overwrite_and_cursor(spark):
-    from conftest import landed_frame, ts
+    from made_records import landed_frame, ts
     landed = landed_frame(spark, [
         ("a", 1, ts(1), "2021", "GA", "Georgia", "1"), ("b", 2, ts(2), "2021", "GA", "Georgia", "2"),
         ("c", 2, ts(2), "2022", "GA", "Georgia", "3"), ("d", 2, ts(2), "20x2", "GA", "Georgia", "4"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
+from made_records import change, changes_frame, site_id, ts
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -65,13 +67,24 @@ def test_history_survives_restart(spark, parts, scratch):
     assert rows(again) == rows(cdc.history(tables.decode_change_feed(raw)))
 
 
-def test_replayed_batch_gives_the_same_replica(spark, parts, scratch):
-    raw, folder, pieces = parts
-    batch = pieces[0]
-    jobs.apply_to_replica(spark, f"{scratch}/state", batch, 0)
-    first = rows(spark.read.parquet(f"{scratch}/state/batch=0"))
-    jobs.apply_to_replica(spark, f"{scratch}/state", batch, 0)
-    assert rows(spark.read.parquet(f"{scratch}/state/batch=0")) == first
+def test_late_changes_count_and_replays_do_not(spark, scratch):
+    """A change 40 days late reaches both tables; a replay with other content changes nothing."""
+    late = dt.timedelta(days=40)
+    batches = [
+        [change(2, "c", 2, "001", ts(1), operator="B")],
+        [change(4, "u", 2, "001", ts(30) + late, operator="C")],
+        [change(1, "c", 1, "001", ts(2), operator="A", extracted=ts(30) + late)],
+        [change(4, "u", 2, "001", ts(30) + late, operator="changed", extracted=ts(30) + 2 * late)],
+    ]
+    for n, batch in enumerate(batches):
+        changes_frame(spark, batch).coalesce(1).write.parquet(f"{scratch}/feed/part={n}")
+        stream = spark.readStream.schema(schemas.SITE_CHANGES).parquet(f"{scratch}/feed/part=*")
+        current = jobs.stream_sites_current(spark, stream, f"{scratch}/current")
+        firsts = jobs.stream_dedup_changes(spark, stream, f"{scratch}/firsts")
+        alerts = jobs.stream_late_change_alerts(spark, stream, f"{scratch}/alerts")
+    assert sorted((r["id"], r["operator"]) for r in current.collect()) == [(site_id(1), "A"), (site_id(2), "C")]
+    assert sorted((r["change_seq"], r["operator"]) for r in firsts.collect()) == [(1, "A"), (2, "B"), (4, "C")]
+    assert sorted(r["change_seq"] for r in alerts.collect()) == [1, 4]
 
 
 def test_hourly_counts_and_alerts(spark, parts, scratch):

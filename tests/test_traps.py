@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import change, changes_frame, landed_frame, site_id, ts
+from made_records import change, changes_frame, landed_frame, site_id, ts
 
 from tidemark import schemas
 from tidemark.operators import cdc

@@ -1,40 +1,16 @@
-"""Join helpers: size-checked broadcast and null-aware membership."""
+"""Null-aware membership."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side is broadcast only below this many rows; above it the join stays a
-# shuffle join planned by adaptive execution.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a stored input for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows. Use it for a side read from
-    storage; for a side computed in the same plan use :func:`dimension`, which leaves
-    the choice to adaptive execution and so does not compute the side twice.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def dimension(df: DataFrame) -> DataFrame:
-    """A dimension side computed in the same plan, joined without a hint.
-
-    Adaptive execution measures the side after its shuffle and switches the join to a
-    broadcast hash join when it is below ``spark.sql.adaptive.autoBroadcastJoinThreshold``;
-    a larger side keeps the sort-merge join. The size check is the runtime statistic.
-    """
-    return df
-
 
 def not_in(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """Rows of ``df`` whose ``column`` is NOT IN ``members`` (one column), with SQL NULL rules.
 
     One NULL among the members empties the result; a NULL in ``df`` is kept only
-    when ``members`` is empty. Spark plans this as a null-aware anti join.
+    when ``members`` is empty. Spark plans this as a null-aware
+    anti join that broadcasts the members, so they are made distinct first.
     """
-    return df.filter(~F.col(column).isin(members))
+    return df.filter(~F.col(column).isin(members.distinct()))

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import cdc, sequence
-from tidemark.operators.joins import dimension
 from tidemark.plans.sql_views import with_views
 from tidemark.session import materialize
 from tidemark.sources import tables
 
 ORDER = cdc.VERSION_ORDER
 INSERTS = ["c", "r"]
-AS_OF_DEFAULT = dt.datetime(2024, 1, 1, 0, 0, 0)
+AS_OF_DEFAULT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 HISTORY_MONTHS = (dt.date(2023, 1, 1), dt.date(2024, 12, 1))
 
 
@@ -56,7 +55,7 @@ def late_change_report(changes: DataFrame) -> DataFrame:
     per_sync = firsts.groupBy("first_extracted_at").agg(F.max("_ab_cdc_updated_at").alias("_sync_max"))
     earlier = Window.orderBy("first_extracted_at").rowsBetween(Window.unboundedPreceding, -1)
     marks = per_sync.select("first_extracted_at", F.max("_sync_max").over(earlier).alias("high_water_at"))
-    joined = firsts.join(dimension(marks), "first_extracted_at")
+    joined = firsts.join(marks, "first_extracted_at")
     return joined.filter(F.col("_ab_cdc_updated_at") < F.col("high_water_at")).select(
         "change_seq", "id", "county_id", "op", "_ab_cdc_updated_at", "first_extracted_at", "high_water_at"
     )
@@ -112,8 +111,9 @@ def deleted_sites(feed: DataFrame, replica: DataFrame) -> DataFrame:
         F.min(F.when(F.col("op") != "d", F.col("_ab_cdc_updated_at"))).alias("first_live_at"),
         F.max(F.when(F.col("op") == "d", F.col("_ab_cdc_updated_at"))).alias("deleted_at"),
     )
-    live_ids = replica.select("id").distinct()
-    return per_site.filter(F.col("first_live_at").isNotNull()).join(live_ids, "id", "left_anti")
+    live_ids = replica.select(F.col("id").alias("_live_id")).distinct()
+    seen = per_site.filter(F.col("first_live_at").isNotNull())
+    return seen.join(live_ids, F.col("id").eqNullSafe(F.col("_live_id")), "left_anti")
 
 
 def site_attribute_change_counts(feed: DataFrame) -> DataFrame:
@@ -324,7 +324,7 @@ SELECT id, min(_ab_cdc_updated_at) FILTER (WHERE op <> 'd') AS first_live_at,
 FROM feed f
 GROUP BY id
 HAVING count(*) FILTER (WHERE op <> 'd') > 0
-   AND NOT EXISTS (SELECT 1 FROM replica r WHERE r.id = f.id)
+   AND NOT EXISTS (SELECT 1 FROM replica r WHERE r.id IS NOT DISTINCT FROM f.id)
 """)
 
 ATTRIBUTE_CHANGES_SQL = with_views("feed", """

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions import SERVICE_EPOCH, composite_label, surrogate_key
 from tidemark.operators import sequence
-from tidemark.operators.joins import dimension, not_in
+from tidemark.operators.joins import not_in
 from tidemark.plans import staging
 from tidemark.plans.sql_views import view_sql, with_views
 from tidemark.session import materialize
@@ -68,7 +68,7 @@ def sites_with_metrics(wide_sites: DataFrame, wide_metrics: DataFrame, keep_seco
         F.col("average_retail_price_rank").alias("eia_sep_average_retail_price_rank"),
         F.col("average_retail_price_units").alias("eia_sep_average_retail_price_units"),
     )
-    joined = wide_sites.join(dimension(latest), F.col("state_abb") == F.col("_m_state_abb"), "inner")
+    joined = wide_sites.join(latest, F.col("state_abb") == F.col("_m_state_abb"), "inner")
     second = (
         [F.col(f"second_{c}") for c in SECOND_COLUMNS]
         if keep_secondary
@@ -114,25 +114,23 @@ def fact_new_sites(staged_history: DataFrame, states: DataFrame, extra: tuple[st
     """The earliest live version of every site ever seen, with its state key.
 
     ``extra`` names further history columns to carry from the chosen row.
-    The state lookup is a left join on state_abb before the choice (a code spelt two
-    ways matches two dimension rows). The choice per id is a ``min_by`` aggregate, so
-    a site with very many changes is combined map-side rather than sorted in one task.
+    The choice per id is a ``min_by`` aggregate, so a site with very many changes is
+    combined map-side rather than sorted in one task. The state is looked up for the chosen
+    rows only; a code with several dimension rows takes the one with the lowest key.
     """
-    dim = states.select(
-        F.col("state_abb").alias("_d_state_abb"), "state_key", F.col("state_id").alias("_d_state_id")
-    )
-    rows = live(staged_history).join(
-        dimension(dim), F.col("state_abb") == F.col("_d_state_abb"), "left"
+    dim = states.groupBy(F.col("state_abb").alias("_d_state_abb")).agg(
+        F.min_by(F.struct("state_key", "state_id"), F.struct(F.col("state_key").isNull(), "state_key")).alias("_d")
     )
     cols = [c for c in schemas.FACT_NEW_SITES_COLUMNS if c != "id"] + list(extra)
-    value = F.struct(*[F.col("_d_state_id").alias(c) if c == "state_id" else F.col(c) for c in cols])
+    looked_up = {"state_key": F.col("_d.state_key"), "state_id": F.col("_d.state_id")}
+    carried = dict.fromkeys(["state_abb", *(c for c in cols if c not in looked_up)])
     order = F.struct(
         "service_start_date", "_ab_cdc_updated_at",
         F.col("county_id").isNull(), "county_id", "change_seq",
-        F.col("state_key").isNull(), "state_key",
     )
-    first = rows.groupBy("id").agg(F.min_by(value, order).alias("_r"))
-    return first.select("id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+    first = live(staged_history).groupBy("id").agg(F.min_by(F.struct(*carried), order).alias("_r"))
+    found = first.join(dim, F.col("_r.state_abb") == F.col("_d_state_abb"), "left")
+    return found.select("id", *[looked_up.get(c, F.col(f"_r.{c}")).alias(c) for c in cols])
 
 
 def fact_new_sites_yearly(fact: DataFrame) -> DataFrame:
@@ -208,7 +206,7 @@ def site_operator_timeline(staged_history: DataFrame) -> DataFrame:
 
     At a time t every county key of the site is in its latest state up to t; the site is
     present when any key is live, and its operator is that of the live key with the
-    lowest county_id. Each key's state at the site's change times comes from a
+    lowest county_id, a NULL one last. Each key's state at the site's change times comes from a
     forward fill over its own versions (skew-safe, see ``operators.sequence``).
     """
     versions = (
@@ -222,12 +220,13 @@ def site_operator_timeline(staged_history: DataFrame) -> DataFrame:
     )
     times = versions.select("id", "t").distinct()
     counties = versions.select("id", "county_id").distinct()
-    probes = times.join(counties, "id").select("id", "county_id", "t", F.lit(None).cast(versions.schema["state"].dataType).alias("state"), F.lit(1).alias("kind"))
+    own = counties.select(F.col("id").alias("_id"), "county_id")
+    probes = times.join(own, F.col("id").eqNullSafe(F.col("_id"))).select("id", "county_id", "t", F.lit(None).cast(versions.schema["state"].dataType).alias("state"), F.lit(1).alias("kind"))
     events = versions.select("id", "county_id", "t", "state", F.lit(0).alias("kind")).unionByName(probes)
     filled = sequence.last_value_so_far(
         events, ["id", "county_id"], ["t", "kind"], F.col("state"), sequence.hour_split("t"), "_at"
     ).filter(F.col("kind") == 1)
-    live_key = F.when(F.coalesce(F.col("_at.live"), F.lit(False)), F.col("county_id"))
+    live_key = F.when(F.coalesce(F.col("_at.live"), F.lit(False)), F.struct(F.col("county_id").isNull(), "county_id"))
     return filled.groupBy("id", "t").agg(
         F.min_by(F.col("_at.operator"), live_key).alias("operator"),
         F.max(F.coalesce(F.col("_at.live"), F.lit(False))).alias("present"),

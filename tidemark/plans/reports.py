@@ -9,6 +9,7 @@ distinct values, never over raw change rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,14 +18,13 @@ from tidemark import schemas
 from tidemark.functions import UNKNOWN_OPERATOR, fold_spaces
 from tidemark.operators import sequence
 from tidemark.operators.graph import connected_components
-from tidemark.operators.joins import dimension
 from tidemark.plans import marts, staging
 from tidemark.plans.sql_views import with_views
 from tidemark.session import shared_root
 from tidemark.sources import tables
 
 FIRST_METRIC_YEAR = 2008
-TENURE_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
+TENURE_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 SECONDS_PER_DAY = 86400.0
 
 
@@ -123,7 +123,7 @@ def state_capacity_vs_price(wide_sites: DataFrame, staged_metrics: DataFrame) ->
         F.col("_m.average_retail_price").alias("average_retail_price"),
         F.col("_m.direct_use").alias("direct_use"),
     )
-    return per_state.join(dimension(latest), "state_abb", "left").select(
+    return per_state.join(latest, "state_abb", "left").select(
         "state_abb", "sites", "total_sqft", "metrics_year", "average_retail_price", "direct_use"
     )
 
@@ -147,7 +147,7 @@ def new_sites_with_start_year_metrics(fact_with_state: DataFrame, staged_metrics
     )
     sites = fact_with_state.select("id", "state_abb", F.year("service_start_date").alias("start_year"))
     cond = (F.col("state_abb") == F.col("_m_state_abb")) & (F.col("start_year") == F.col("_m_year"))
-    return sites.join(dimension(metrics), cond, "left").select(
+    return sites.join(metrics, cond, "left").select(
         "id", "state_abb", F.col("start_year").cast("int").alias("start_year"), "average_retail_price", "direct_use"
     )
 
@@ -354,13 +354,16 @@ def approx_area_quantiles_by_state(wide_sites: DataFrame, accuracy: int = 10000)
     )
 
 
-def approx_top_changed_sites(feed: DataFrame, share: float = 0.01, k: int = 200, tracked: int = 20000) -> DataFrame:
+def approx_top_changed_sites(feed: DataFrame, share: float = 0.01, tracked: int = 20000) -> DataFrame:
     """Sites holding more than ``share`` of all changes, from one bounded-memory sketch pass.
 
     ``approx_top_k`` keeps a frequent-items sketch of ``tracked`` counters per task and
     merges them; its count error is a small fraction of N/tracked. Ids are reported
-    when their estimate exceeds the midpoint between 0.9 * share and share.
+    when their estimate exceeds the midpoint between 0.9 * share and share; fewer than
+    2 / share ids can, and so many are taken from the sketch.
     """
+    k = math.ceil(2 / share)
+    tracked = max(tracked, 10 * k)
     sketch = feed.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(id, {k}, {tracked})").alias("top"),

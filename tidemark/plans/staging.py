@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tidemark import schemas
 from tidemark.functions import default_unknown, parse_decimal, parse_int, service_start_date, surrogate_key
 from tidemark.operators import cdc
-from tidemark.operators.joins import dimension
 from tidemark.operators.incremental import incremental_append, incremental_merge, keep_newest
 from tidemark.plans.sql_views import view_sql, with_views
 from tidemark.sources import tables
@@ -98,7 +97,7 @@ def stage_state_metrics(landed: DataFrame) -> DataFrame:
     per_sync = mapped.groupBy("sync_id").agg(F.max("year").alias("_sync_max"))
     before = Window.orderBy("sync_id").rowsBetween(Window.unboundedPreceding, -1)
     thresholds = per_sync.select("sync_id", F.max("_sync_max").over(before).alias("_threshold"))
-    accepted = mapped.join(dimension(thresholds), "sync_id").filter(
+    accepted = mapped.join(thresholds, "sync_id").filter(
         F.col("_threshold").isNull() | (F.col("year") >= F.col("_threshold"))
     )
     return keep_newest(accepted.select(*schemas.METRIC_COLUMNS, "sync_id"), schemas.METRIC_KEY, ["sync_id"]).select(

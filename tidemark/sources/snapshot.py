@@ -17,7 +17,7 @@ from tidemark import schemas
 from tidemark.functions import is_digits
 
 # Default time stamped on snapshot records: the initial read of the feed.
-SNAPSHOT_TIME = dt.datetime(2023, 1, 1, 0, 0, 0)
+SNAPSHOT_TIME = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
 
 # Whole-text patterns (\A and \z, so a trailing line break never passes).
 _AREA = r"\A[0-9]+(\.[0-9]{1,2})?\z"

@@ -51,9 +51,3 @@ def decode_change_feed(changes: DataFrame, stream: str = SITE_STREAM) -> DataFra
 def read_site_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """The decoded, distinct change feed of the site table."""
     return decode_change_feed(read_site_changes(spark, source_dir))
-
-
-def first_deliveries(changes: DataFrame, stream: str | None = SITE_STREAM) -> DataFrame:
-    """Per change_seq: its first delivery time and the full first-delivered record."""
-    rows = changes if stream is None else changes.filter(F.col("stream") == stream)
-    return rows.groupBy("change_seq").agg(F.min("_airbyte_extracted_at").alias("first_extracted_at"))

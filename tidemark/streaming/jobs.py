@@ -26,7 +26,6 @@ from tidemark.session import materialize, new_run_folder
 from tidemark.sources import tables
 
 LATENESS = "21 days"
-REPLAY_HORIZON = "30 days"
 # Edits more than 30 minutes apart start a new session (exactly 30 minutes stays in one).
 SESSION_GAP_DELTA = dt.timedelta(minutes=30, microseconds=1)
 LATE_ALERT_SECONDS = 86400
@@ -87,46 +86,24 @@ def _read_batches(spark: SparkSession, folder: str, schema_ddl: str | None = Non
 
 # --- current-state replica ------------------------------------------------------------
 
-STATE_COLUMNS = schemas.REPLICA_COLUMNS + ["op"]
-
-
-def apply_to_replica(spark: SparkSession, state_dir: str, batch: DataFrame, batch_id: int) -> None:
-    """Fold one micro-batch into a full stored copy of the latest-version table.
-
-    For sinks that need a complete snapshot after every batch; it rewrites the whole
-    table per batch, so :func:`stream_sites_current` keeps its state in the state store
-    instead and writes only touched keys.
-    """
-    changes = tables.decode_change_feed(batch).select(*STATE_COLUMNS)
-    earlier = [i for i in committed_batches(spark, state_dir) if i < batch_id]
-    if earlier:
-        previous = spark.read.parquet(_batch_path(state_dir, earlier[-1]))
-        state = cdc.merge_changes(previous, changes)
-    else:
-        state = cdc.latest_per_key(changes).select(*STATE_COLUMNS)
-    state.write.mode("overwrite").parquet(_batch_path(state_dir, batch_id))
-
-
 def stream_sites_current(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
 ) -> DataFrame:
     """Keep the replica current from the feed; returns the live replica after the run.
 
-    The stream keeps the first delivery of every change in the state store (see
-    :func:`first_delivery_updates`); each micro-batch writes only the changes it touched,
-    to a folder per batch id, so a replayed batch rewrites its own output. The replica
-    is the latest change per key over those outputs, deletes removed: a replay, even
-    one whose content differs, never overrides the first delivery, and an older change
-    arriving after a delete cannot revive the key.
+    Each micro-batch writes its changes (see :func:`earliest_deliveries`) to a folder per
+    batch id, so a replayed batch rewrites its own output. The replica is the latest change
+    per key over the earliest deliveries, deletes removed: however late a change arrives it
+    counts, a replay never overrides the first delivery, and an older change arriving after a
+    delete cannot revive the key.
     """
     updates_dir = f"{root}/updates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(updates_dir, batch_id))
+        earliest_deliveries(batch).write.mode("overwrite").parquet(_batch_path(updates_dir, batch_id))
 
     sites = stream.filter(F.col("stream") == tables.SITE_STREAM)
-    writer = first_delivery_updates(sites).writeStream.outputMode("update").foreachBatch(write)
-    _run(writer, f"{root}/_checkpoints/replica", processing_time)
+    _run(sites.writeStream.foreachBatch(write), f"{root}/_checkpoints/replica", processing_time)
     updates = _read_batches(spark, updates_dir)
     if updates is None:
         return spark.createDataFrame([], schemas.SITE_CHANGES).select(*schemas.REPLICA_COLUMNS)
@@ -208,21 +185,11 @@ DEDUP_COLUMNS = schemas.SITE_COLUMNS + [
 ]
 
 
-def first_delivery_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: the earliest delivery of each change, updated per micro-batch.
-
-    Keyed by (change_seq, commit time) with a watermark on commit time, so the state of
-    a change is dropped once the watermark passes it by the replay horizon. A replay
-    whose commit time differs forms its own group; readers keep the earliest delivery
-    per change_seq over the emitted rows.
-    """
-    value_cols = [c for c in DEDUP_COLUMNS if c not in ("change_seq", "_ab_cdc_updated_at")]
-    return (
-        stream.withWatermark("_ab_cdc_updated_at", REPLAY_HORIZON)
-        .groupBy("change_seq", "_ab_cdc_updated_at")
-        .agg(F.min_by(F.struct(*value_cols), "_airbyte_extracted_at").alias("_r"))
-        .select("change_seq", "_ab_cdc_updated_at", *[F.col(f"_r.{c}").alias(c) for c in value_cols])
-    )
+def earliest_deliveries(changes: DataFrame) -> DataFrame:
+    """One row per change_seq: its earliest delivery among ``changes``."""
+    cols = [c for c in DEDUP_COLUMNS if c != "change_seq"]
+    first = changes.groupBy("change_seq").agg(F.min_by(F.struct(*cols), "_airbyte_extracted_at").alias("_r"))
+    return first.select(*[F.col(c) if c == "change_seq" else F.col(f"_r.{c}").alias(c) for c in DEDUP_COLUMNS])
 
 
 def stream_dedup_changes(
@@ -230,24 +197,19 @@ def stream_dedup_changes(
 ) -> DataFrame:
     """One row per change_seq: its earliest delivery, all streams.
 
-    A streaming aggregate keyed by (change_seq, commit time) keeps the earliest delivery;
-    replays carry the change's commit time, so the state of a change is dropped once the
-    watermark on commit time passes it by the replay horizon.
+    Each micro-batch is reduced to its earliest deliveries and stored; reading reduces the
+    stored ones once more. No watermark is involved, so a change or a replay may be any time late.
     """
     out_dir = f"{root}/dedup"
-    first = first_delivery_updates(stream)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+        earliest_deliveries(batch).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    _run(first.writeStream.outputMode("update").foreachBatch(write), f"{root}/_checkpoints/dedup", processing_time)
-    emitted = _read_batches(spark, out_dir)
-    if emitted is None:
+    _run(stream.writeStream.foreachBatch(write), f"{root}/_checkpoints/dedup", processing_time)
+    stored = _read_batches(spark, out_dir)
+    if stored is None:
         return spark.createDataFrame([], schemas.SITE_CHANGES).select(*DEDUP_COLUMNS)
-    cols = [c for c in DEDUP_COLUMNS if c != "change_seq"]
-    return emitted.groupBy("change_seq").agg(
-        F.min_by(F.struct(*cols), "_airbyte_extracted_at").alias("_r")
-    ).select(*[F.col(f"_r.{c}").alias(c) if c != "change_seq" else F.col(c) for c in DEDUP_COLUMNS])
+    return earliest_deliveries(stored)
 
 
 def stream_dedup_changes_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -263,19 +225,23 @@ def delay_seconds() -> Column:
 def stream_late_change_alerts(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
 ) -> DataFrame:
-    """Deliveries more than a day after their commit time, appended to a Parquet sink."""
-    sink = f"{root}/alerts"
+    """Deliveries more than a day after their commit time, each once, in whatever order they arrive."""
+    alerts_dir = f"{root}/alerts"
     late_micros = F.unix_micros("_airbyte_extracted_at") - F.unix_micros("_ab_cdc_updated_at")
-    alerts = (
-        stream.filter((F.col("stream") == tables.SITE_STREAM) & (late_micros > LATE_ALERT_SECONDS * 1_000_000))
-        .withWatermark("_airbyte_extracted_at", "1 hour")
-        .dropDuplicatesWithinWatermark(["change_seq", "_airbyte_extracted_at"])
-        .select("change_seq", "id", "county_id", "_ab_cdc_updated_at", "_airbyte_extracted_at",
-                delay_seconds().alias("delay_seconds"))
+    late = stream.filter((F.col("stream") == tables.SITE_STREAM) & (late_micros > LATE_ALERT_SECONDS * 1_000_000))
+    alerts = late.select(
+        "change_seq", "id", "county_id", "_ab_cdc_updated_at", "_airbyte_extracted_at", delay_seconds().alias("delay_seconds")
     )
-    writer = alerts.writeStream.format("parquet").option("path", sink).outputMode("append")
-    _run(writer, f"{root}/_checkpoints/alerts", processing_time)
-    return spark.read.schema(alerts.schema).parquet(sink)
+    delivery = ["change_seq", "_airbyte_extracted_at"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.dropDuplicates(delivery).write.mode("overwrite").parquet(_batch_path(alerts_dir, batch_id))
+
+    _run(alerts.writeStream.foreachBatch(write), f"{root}/_checkpoints/alerts", processing_time)
+    stored = _read_batches(spark, alerts_dir)
+    if stored is None:
+        return spark.createDataFrame([], alerts.schema)
+    return stored.drop("batch").dropDuplicates(delivery)
 
 
 def stream_late_change_alerts_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -331,17 +297,11 @@ def stream_site_edit_sessions(
 ) -> DataFrame:
     """Per-site editing sessions, kept exact as late changes arrive.
 
-    In-stream, exact copies of a delivery are dropped within a watermark on delivery
-    time; each micro-batch then logs its new changes and rebuilds the sessions of the
-    sites it touched. The result keeps, per site, the sessions of the latest batch
-    that rebuilt it.
+    Each micro-batch logs its new changes and rebuilds the sessions of the sites it touched.
+    The result keeps, per site, the sessions of the latest batch that rebuilt it.
     """
-    copies_dropped = (
-        stream.filter(F.col("stream") == tables.SITE_STREAM)
-        .withWatermark("_airbyte_extracted_at", LATENESS)
-        .dropDuplicatesWithinWatermark(["change_seq", "_airbyte_extracted_at"])
-    )
-    writer = copies_dropped.writeStream.foreachBatch(lambda b, i: update_sessions(spark, root, b, i))
+    sites = stream.filter(F.col("stream") == tables.SITE_STREAM)
+    writer = sites.writeStream.foreachBatch(lambda b, i: update_sessions(spark, root, b, i))
     _run(writer, f"{root}/_checkpoints/sessions", processing_time)
     rebuilt = _read_batches(spark, f"{root}/sessions")
     if rebuilt is None:
