@@ -201,19 +201,18 @@ def site_operator_switches(staged_history: DataFrame) -> DataFrame:
     return changed.select("id", "operator_key", "operator", F.col("_ab_cdc_updated_at").alias("operator_modified_at"))
 
 
-def site_operator_timeline(staged_history: DataFrame) -> DataFrame:
-    """Per site and each distinct change time of the site: present flag and operator.
+def county_states(history: DataFrame, columns: list[str]) -> DataFrame:
+    """Every county key of a site at each distinct change time of the site.
 
-    At a time t every county key of the site is in its latest state up to t; the site is
-    present when any key is live, and its operator is that of the live key with the
-    lowest county_id, a NULL one last. Each key's state at the site's change times comes from a
-    forward fill over its own versions (skew-safe, see ``operators.sequence``).
+    Returns ``id, county_id, t, _at``; ``_at`` has ``live`` and ``columns`` of the key's latest
+    change up to t, and is NULL before its first. It comes from a forward fill over the key's
+    own versions (skew-safe, see ``operators.sequence``).
     """
     versions = (
-        staged_history.groupBy("id", "county_id", "_ab_cdc_updated_at")
+        history.groupBy("id", "county_id", "_ab_cdc_updated_at")
         .agg(
             F.max_by(
-                F.struct(F.col("_ab_cdc_deleted_at").isNull().alias("live"), F.col("operator")), F.col("change_seq")
+                F.struct(F.col("_ab_cdc_deleted_at").isNull().alias("live"), *columns), F.col("change_seq")
             ).alias("state")
         )
         .withColumnRenamed("_ab_cdc_updated_at", "t")
@@ -223,12 +222,22 @@ def site_operator_timeline(staged_history: DataFrame) -> DataFrame:
     own = counties.select(F.col("id").alias("_id"), "county_id")
     probes = times.join(own, F.col("id").eqNullSafe(F.col("_id"))).select("id", "county_id", "t", F.lit(None).cast(versions.schema["state"].dataType).alias("state"), F.lit(1).alias("kind"))
     events = versions.select("id", "county_id", "t", "state", F.lit(0).alias("kind")).unionByName(probes)
-    filled = sequence.last_value_so_far(
+    return sequence.last_value_so_far(
         events, ["id", "county_id"], ["t", "kind"], F.col("state"), sequence.hour_split("t"), "_at"
-    ).filter(F.col("kind") == 1)
+    ).filter(F.col("kind") == 1).select("id", "county_id", "t", "_at")
+
+
+def site_operator_timeline(staged_history: DataFrame) -> DataFrame:
+    """Per site and each distinct change time of the site: present flag, operator and floor area.
+
+    The site is present when any county key is live; its operator and ``sqft`` are those of
+    the live key with the lowest county_id, a NULL one last.
+    """
+    filled = county_states(staged_history, ["operator", "sqft"])
     live_key = F.when(F.coalesce(F.col("_at.live"), F.lit(False)), F.struct(F.col("county_id").isNull(), "county_id"))
     return filled.groupBy("id", "t").agg(
         F.min_by(F.col("_at.operator"), live_key).alias("operator"),
+        F.min_by(F.col("_at.sqft"), live_key).alias("sqft"),
         F.max(F.coalesce(F.col("_at.live"), F.lit(False))).alias("present"),
     )
 

@@ -168,10 +168,10 @@ WITH versions AS (
   SELECT DISTINCT id, t FROM versions
 ), key_state AS (
   SELECT tm.id, tm.t, v.county_id, v.live, v.operator
-  FROM times tm JOIN versions v ON v.id = tm.id AND v.t <= tm.t
+  FROM times tm JOIN versions v ON v.id IS NOT DISTINCT FROM tm.id AND v.t <= tm.t
   QUALIFY row_number() OVER (PARTITION BY tm.id, tm.t, v.county_id ORDER BY v.t DESC, v.change_seq DESC) = 1
 ), site_at AS (
-  SELECT id, t, bool_or(live) AS present, arg_min(operator, county_id) FILTER (WHERE live) AS operator
+  SELECT id, t, bool_or(live) AS present, arg_min(operator, coalesce('0' || county_id, '1')) FILTER (WHERE live) AS operator
   FROM key_state GROUP BY id, t
 ), points AS (
   SELECT * FROM (
