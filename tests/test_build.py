@@ -24,8 +24,9 @@ def test_build_resumes_and_gates_publishing(spark, data_root, scratch):
     assert len(report) == 8
     failing = {r["model"] for r in report if not r["passed"]}
     published = build.Warehouse(spark, f"{scratch}/p/published")
-    for model in ["sites_wide", "state_metrics_wide", "sites_with_metrics", "fact_new_sites"]:
+    for model in ["sites_wide", "state_metrics_wide", "fact_new_sites"]:
         assert published.exists(model) == (model not in failing)
+    assert wh.exists("check_report", layer="marts", schema="checks")
 
 
 def test_schema_names():

@@ -15,7 +15,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("job", [
     staging.stage_site_history_job, staging.stage_state_metrics_job, marts.sites_wide_job,
-    marts.sites_with_metrics_job, marts.fact_new_sites_job, marts.dim_operator_scd_job,
+    marts.sites_with_metrics_job, marts.fact_new_sites_job,
+    lambda spark, folder: marts.dim_operator_scd(staging.stage_site_history_job(spark, folder)),
     marts.operator_history_job, reports.state_capacity_vs_price_job,
 ])
 def test_no_python_or_cartesian(spark, data_root, job):

@@ -47,3 +47,28 @@ def test_map_tiles(spark):
         (0, 0, 0): (3, Decimal(7)), (1, 0, 0): (2, Decimal(5)), (1, 1, 1): (1, Decimal(2)),
         (2, 1, 1): (2, Decimal(5)), (2, 3, 2): (1, Decimal(2)),
     }
+
+
+def test_site_versions(spark):
+    feed = tables.decode_change_feed(changes_frame(spark, [
+        change(1, "c", 1, None, ts(1), name="x"), change(2, "u", 1, None, ts(2), name="x"),
+        change(3, "u", 1, None, ts(3), name="y"), change(4, "u", 1, None, ts(3), name="x "),
+        change(5, "d", 1, None, ts(4)), change(6, "c", 1, None, ts(5), name="x "), change(7, "d", 2, "001", ts(1)),
+    ]))
+    got = sorted((r["valid_from"], r["valid_to"], r["name"], r["is_current"]) for r in timelines.dim_site_scd(feed).collect())
+    assert got == [
+        (naive(ts(1)), naive(ts(3)), "x", False), (naive(ts(3)), naive(ts(4)), "x ", False), (naive(ts(5)), None, "x ", True),
+    ]
+
+
+def test_cohort_survival(spark):
+    month = dt.timedelta(days=31)
+    feed = tables.decode_change_feed(changes_frame(spark, [
+        change(1, "c", 1, "001", ts(5)), change(2, "c", 1, "002", ts(6)), change(3, "d", 1, "001", ts(7)),
+        change(4, "c", 2, "001", ts(5)), change(5, "d", 2, "001", ts(3) + month), change(6, "c", 2, "001", ts(3) + 2 * month),
+        change(7, "c", 3, "001", ts(3) + month), change(8, "d", 3, "001", ts(4) + month), change(9, "d", 4, "001", ts(1)),
+    ]))
+    got = timelines.site_cohort_survival(feed, dt.date(2024, 3, 1)).collect()
+    assert sorted((r[0].month, r[1].month, *tuple(r)[2:]) for r in got) == [
+        (1, 1, 2, 2, 1.0), (1, 2, 2, 1, 0.5), (1, 3, 2, 2, 1.0), (2, 2, 1, 0, 0.0), (2, 3, 1, 0, 0.0),
+    ]

@@ -10,6 +10,7 @@ failure resumes at the first table not yet written.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,11 @@ from tidemark.operators import cdc
 from tidemark.operators.quality import Check, check_report
 from tidemark.plans import marts, staging
 from tidemark.plans.sql_views import with_views
+from tidemark.session import new_run_folder, path_exists
 from tidemark.sources import tables
 
+log = logging.getLogger(__name__)
+
 CHECK_START = dt.date(2008, 1, 1)
 CHECK_END = dt.date(2024, 12, 31)
 
@@ -54,19 +58,24 @@ LOCATIONS = {
 
 MODEL_ORDER = list(LOCATIONS)
 
+# The models that each model is built from.
+UPSTREAM = {
+    "operator_history": ["stage_site_history"],
+    "sites_wide": ["stage_current_sites"],
+    "state_metrics_wide": ["stage_state_metrics"],
+    "sites_with_metrics": ["sites_wide", "state_metrics_wide"],
+    "dim_date": ["stage_site_history"],
+    "dim_state": ["stage_site_history", "stage_state_metrics"],
+    "fact_new_sites": ["stage_site_history", "dim_state"],
+    "fact_new_sites_yearly": ["fact_new_sites"],
+}
+
 
 def schema_name(custom: str | None, default: str) -> str:
     """A model's schema: its own schema name, trimmed, when it sets one; else the default."""
     return custom.strip() if custom and custom.strip() else default
 
 
-def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 class Warehouse:
     """Parquet tables under one root folder, addressed by layer, schema and name."""
 
@@ -81,7 +90,7 @@ class Warehouse:
         return f"{self.root}/{layer}/{schema}/{name}"
 
     def exists(self, name: str, **where) -> bool:
-        return _fs_exists(self.spark, self.path(name, **where) + "/_SUCCESS")
+        return path_exists(self.spark, self.path(name, **where) + "/_SUCCESS")
 
     def write(
         self, df: DataFrame, name: str, sort_by: list[str] | None = None, within_files: bool = False, **where
@@ -145,30 +154,50 @@ def run_checks(built: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame
 
 
 def publish(spark: SparkSession, built: dict[str, DataFrame], report: DataFrame, published: Warehouse) -> list[str]:
-    """Copy each checked model whose checks all pass to the published warehouse.
+    """Copy every sound model to the published warehouse.
 
-    A model with a failing check is not copied, so its previous published version
-    stays in place. Returns the names of the published models.
+    A model with a failing check is held back, and so is every model built from one that is
+    held back; their previous published versions stay. Returns the names of the published models.
     """
-    rows = report.groupBy("model").agg(F.bool_and("passed").alias("ok")).collect()
-    status = {r["model"]: r["ok"] for r in rows}
-    done = []
+    failing = {r["model"] for r in report.filter("not passed").select("model").distinct().collect()}
+    done: list[str] = []
     for name in MODEL_ORDER:
-        if status.get(name, True):
+        if name not in failing and all(source in done for source in UPSTREAM.get(name, [])):
             published.write(built[name], name)
             done.append(name)
     return done
 
 
 def build_all_models(spark: SparkSession, feed: DataFrame, landed: DataFrame, root: str) -> DataFrame:
-    """Full refresh of every model under ``root``; returns model row counts."""
+    """Full refresh of every model under ``root`` with its check report; returns model row counts.
+
+    A call with the same ``root`` resumes a build that was cut off. It must see the same input:
+    tables of another input raise a ValueError instead of being taken for new ones.
+    """
     wh = Warehouse(spark, root)
-    return row_counts(spark, build_models(spark, feed, landed, wh))
+    tie_to_input(wh, feed, landed)
+    built = build_models(spark, feed, landed, wh)
+    report = wh.write(run_checks(built), "check_report", layer="marts", schema="checks")
+    for row in report.filter("not passed").collect():
+        log.warning("check %s on %s.%s: %d rows fail", *row[:4])
+    return row_counts(spark, built)
 
 
-def build_all_models_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    from tidemark.session import new_run_folder
+def tie_to_input(wh: Warehouse, feed: DataFrame, landed: DataFrame) -> None:
+    """Record which input the warehouse is built from, or compare with what it records."""
+    where = {"layer": "staging", "schema": "build"}
+
+    def state(df: DataFrame, *cols: str) -> DataFrame:
+        return df.select(F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*cols)).alias("content"))
+
+    now = state(feed, "change_seq", "_ab_cdc_updated_at").unionAll(state(landed, "_airbyte_raw_id", "sync_id"))
+    if not wh.exists("input_state", **where):
+        wh.write(now.coalesce(1), "input_state", **where)
+    elif set(now.collect()) != set(wh.read("input_state", **where).collect()):
+        raise ValueError(f"{wh.root} holds a build of other input; choose a new folder")
 
+
+def build_all_models_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     root = root or new_run_folder(spark, "build")
     feed = tables.read_site_feed(spark, source_dir)
     landed = tables.read_profile_landed(spark, source_dir)
@@ -185,8 +214,6 @@ def publish_marts_with_checks(spark: SparkSession, feed: DataFrame, landed: Data
 
 
 def publish_marts_with_checks_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    from tidemark.session import new_run_folder
-
     root = root or new_run_folder(spark, "publish")
     feed = tables.read_site_feed(spark, source_dir)
     landed = tables.read_profile_landed(spark, source_dir)

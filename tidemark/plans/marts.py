@@ -17,7 +17,7 @@ from tidemark.operators import sequence
 from tidemark.operators.joins import not_in
 from tidemark.plans import staging
 from tidemark.plans.sql_views import view_sql, with_views
-from tidemark.session import materialize
+from tidemark.session import materialize, stored
 
 SECOND_COLUMNS = ["county", "county_id", "state", "state_abb", "state_id"]
 ACCEPTED_SITE_TYPES = ["campus", "building", "point"]
@@ -180,15 +180,27 @@ def dim_date(spark: SparkSession, start: dt.date = SERVICE_EPOCH, end: dt.date |
 def operator_history(staged_history: DataFrame) -> DataFrame:
     """First appearance of each operator key among live changes, plus any rename under it.
 
-    The NULL operator defaults to 'Unknown', one key that holds a large share of all
-    rows, so the scan runs on hour splits of each key (see ``operators.sequence``).
+    One aggregate finds the first appearances, however many rows a key such as 'Unknown'
+    holds. Only keys that stand for several names (hash collisions) have their rows scanned.
     """
     rows = live(staged_history).select("operator_key", "operator", "_ab_cdc_updated_at", "change_seq")
+    order = ["_ab_cdc_updated_at", "change_seq"]
+    firsts = materialize(rows.groupBy("operator_key").agg(
+        F.min_by("operator", F.struct(*order)).alias("operator"),
+        F.min("_ab_cdc_updated_at").alias("operator_modified_at"),
+        (F.min("operator") != F.max("operator")).alias("renamed"),
+    ))
+    out = firsts.filter("not renamed").drop("renamed")
+    renamed = firsts.filter("renamed").select("operator_key")
+    if renamed.isEmpty():
+        return out
     changed = sequence.changed_rows(
-        rows, ["operator_key"], ["_ab_cdc_updated_at", "change_seq"], "operator",
+        rows.join(renamed, "operator_key", "left_semi"), ["operator_key"], order, "operator",
         sequence.hour_split("_ab_cdc_updated_at"),
     )
-    return changed.select("operator_key", "operator", F.col("_ab_cdc_updated_at").alias("operator_modified_at"))
+    return out.unionByName(
+        changed.select("operator_key", "operator", F.col("_ab_cdc_updated_at").alias("operator_modified_at"))
+    )
 
 
 def site_operator_switches(staged_history: DataFrame) -> DataFrame:
@@ -304,7 +316,8 @@ def fact_new_sites_yearly_job(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def site_operator_switches_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return site_operator_switches(_history(spark, source_dir))
+    """Write the operator switches and return the written table."""
+    return stored(site_operator_switches(_history(spark, source_dir)), "site_operator_switches")
 
 
 def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -315,7 +328,8 @@ def dim_date_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_operator_scd_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dim_operator_scd(_history(spark, source_dir))
+    """Write the operator dimension and return the written table."""
+    return stored(dim_operator_scd(_history(spark, source_dir)), "dim_operator_scd")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------

@@ -390,7 +390,8 @@ def site_location_clusters(
     Sites are snapped to a grid of ``cell_degrees``. A cell is dense when it holds at
     least ``min_sites`` sites and at least ``density_factor`` times the mean count of
     occupied cells; dense cells that touch (8-neighbourhood) form one hub. Returns one
-    row per hub with its cells, sites, centre and bounding box.
+    row per hub with its cells, sites, centre and bounding box, and one with a NULL
+    ``hub_id`` for all sites outside any hub.
     """
     pts = wide_sites.filter(F.col("lon").isNotNull() & F.col("lat").isNotNull()).select(
         "id", "lon", "lat",
@@ -407,7 +408,7 @@ def site_location_clusters(
         F.col("node").alias("src"), _cell_id(F.col("cx") + F.col("o.dx"), F.col("cy") + F.col("o.dy")).alias("dst")
     )
     labels = connected_components(nodes.select("node"), edges)
-    members = pts.select("id", "lon", "lat", _cell_id(F.col("cx"), F.col("cy")).alias("node")).join(labels, "node")
+    members = pts.select("id", "lon", "lat", _cell_id(F.col("cx"), F.col("cy")).alias("node")).join(labels, "node", "left")
     return members.groupBy(F.col("label").alias("hub_id")).agg(
         F.count_distinct("node").alias("cells"),
         F.count(F.lit(1)).alias("sites"),

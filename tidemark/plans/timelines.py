@@ -1,15 +1,17 @@
-"""Reports along time and across the map: county moves, operator portfolios, map tiles."""
+"""Site versions, and reports along time and across the map."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators import sequence
+from tidemark import schemas
+from tidemark.operators import cdc, sequence
 from tidemark.plans import marts, staging
-from tidemark.session import materialize
+from tidemark.plans.sql_views import with_views
+from tidemark.session import materialize, stored
 from tidemark.sources import tables
 
 PORTFOLIO_MONTHS = (dt.date(2023, 1, 1), dt.date(2024, 12, 1))
@@ -62,6 +64,60 @@ def operator_portfolio_timeline(
     ).select(month.alias("month"), "operator", "live_sites", "total_sqft")
 
 
+def dim_site_scd(feed: DataFrame) -> DataFrame:
+    """Type 2 history of every site row: one version per unbroken period with equal attributes.
+
+    Of several changes of a key at one time the last counts. A delete ends a version, and a
+    reinsert opens a new one. ``[valid_from, valid_to)`` is open-ended while current.
+    """
+    row = F.when(~cdc.is_delete(), F.struct(*schemas.SITE_ATTRIBUTES))
+    versions = materialize(
+        feed.groupBy(*schemas.SITE_KEY, F.col("_ab_cdc_updated_at").alias("t"))
+        .agg(F.max_by(F.struct(row.alias("row")), "change_seq").alias("_at"))
+        .select(*schemas.SITE_KEY, "t", "_at.row")
+    )
+    split = sequence.hour_split("t")
+    points = sequence.changed_rows(versions, schemas.SITE_KEY, ["t"], "row", split)
+    bounded = sequence.next_row(points, schemas.SITE_KEY, ["t"], ["t"], split, "_next").filter("row is not null")
+    values = [c if c in schemas.SITE_KEY else f"row.{c}" for c in schemas.SITE_COLUMNS]
+    return bounded.select(
+        *values, F.col("t").alias("valid_from"), F.col("_next.t").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+
+
+def site_cohort_survival(feed: DataFrame, last: dt.date = PORTFOLIO_MONTHS[1]) -> DataFrame:
+    """Share of the sites that first appeared in a month that is live at each month end up to ``last``.
+
+    Each site key is first reduced to its state at the end of every month in which it changed,
+    so a site's later steps handle a few rows, however often it is edited.
+    """
+    month = F.year("_ab_cdc_updated_at") * 12 + F.month("_ab_cdc_updated_at") - 1
+    end = F.lit(last.year * 12 + last.month - 1)
+    months = materialize(
+        feed.filter(F.col("id").isNotNull()).groupBy(*schemas.SITE_KEY, month.alias("m")).agg(
+            F.max_by(~cdc.is_delete(), F.struct(*cdc.VERSION_ORDER)).alias("live"),
+            F.bool_or(~cdc.is_delete()).alias("seen"),
+        )
+    )
+    cohorts = months.filter("seen").groupBy("id").agg(F.min("m").alias("cohort"))
+    following = F.lead("m").over(Window.partitionBy(*schemas.SITE_KEY).orderBy("m"))
+    spans = months.withColumn("upto", F.least(F.coalesce(following - 1, end), end)).filter("live and m <= upto")
+    alive = spans.select("id", F.explode(F.sequence("m", "upto")).alias("m")).distinct()
+    survivors = alive.join(cohorts, "id").groupBy("cohort", "m").agg(F.count(F.lit(1)).alias("live_sites"))
+    sizes = cohorts.filter(F.col("cohort") <= end).groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_sites"))
+    grid = sizes.withColumn("m", F.explode(F.sequence("cohort", end)))
+
+    def first_day(m: str) -> Column:
+        return F.make_date(F.floor(F.col(m) / 12).cast("int"), F.col(m) % 12 + 1, F.lit(1))
+
+    live_sites = F.coalesce("live_sites", F.lit(0).cast("long"))
+    return grid.join(survivors, ["cohort", "m"], "left").select(
+        first_day("cohort").alias("cohort_month"), first_day("m").alias("month"), "cohort_sites",
+        live_sites.alias("live_sites"), (live_sites / F.col("cohort_sites")).alias("live_share"),
+    )
+
+
 def site_map_tiles(wide_sites: DataFrame, zooms: range = range(11)) -> DataFrame:
     """Sites and floor area per Web Mercator tile at every zoom level.
 
@@ -91,3 +147,48 @@ def operator_portfolio_timeline_job(spark: SparkSession, source_dir: str) -> Dat
 
 def site_map_tiles_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_map_tiles(marts.sites_wide_job(spark, source_dir))
+
+
+def dim_site_scd_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the site dimension and return the written table."""
+    return stored(dim_site_scd(tables.read_site_feed(spark, source_dir)), "dim_site_scd")
+
+
+def site_cohort_survival_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return site_cohort_survival(tables.read_site_feed(spark, source_dir))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------
+
+SITE_VERSIONS_SQL = with_views("feed", """
+WITH lasts AS (
+  SELECT *, CASE WHEN op <> 'd' THEN row(state, state_abb, state_id, county, ref, operator, name, sqft, lon, lat, type) END AS v
+  FROM feed QUALIFY row_number() OVER (PARTITION BY id, county_id, _ab_cdc_updated_at ORDER BY change_seq DESC) = 1
+), points AS (
+  SELECT * FROM lasts
+  QUALIFY v IS DISTINCT FROM lag(v) OVER (PARTITION BY id, county_id ORDER BY _ab_cdc_updated_at)
+), bounded AS (
+  SELECT *, lead(_ab_cdc_updated_at) OVER (PARTITION BY id, county_id ORDER BY _ab_cdc_updated_at) AS valid_to FROM points
+)
+SELECT id, state, state_abb, state_id, county, county_id, ref, operator, name, sqft, lon, lat, type,
+       _ab_cdc_updated_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM bounded WHERE op <> 'd'
+""")
+
+COHORT_SURVIVAL_SQL = with_views("feed", """
+WITH ends AS (
+  SELECT CAST(m AS DATE) AS month, timezone('UTC', m + INTERVAL 1 MONTH) AS t
+  FROM range(TIMESTAMP '2000-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) AS r(m)
+), cohorts AS (
+  SELECT id, CAST(date_trunc('month', min(_ab_cdc_updated_at) AT TIME ZONE 'UTC') AS DATE) AS cohort_month
+  FROM feed WHERE id IS NOT NULL AND op <> 'd' GROUP BY id
+), alive AS (
+  SELECT month, id FROM (
+    SELECT month, id, county_id, arg_max(op, (_ab_cdc_updated_at, change_seq)) AS op
+    FROM ends JOIN feed ON _ab_cdc_updated_at < t WHERE id IS NOT NULL GROUP BY ALL
+  ) WHERE op <> 'd' GROUP BY ALL
+)
+SELECT cohort_month, month, count(*) AS cohort_sites, count(alive.id) AS live_sites,
+       count(alive.id) / count(*) AS live_share
+FROM cohorts JOIN ends ON month >= cohort_month LEFT JOIN alive USING (month, id) GROUP BY ALL
+""")

@@ -20,6 +20,8 @@ from pyspark.sql import types as T
 
 from tidemark import schemas
 
+# The metrics to request; without naming them the API answers with keys only.
+REQUESTED_METRICS = ["average-retail-price", "average-retail-price-rank", "direct-use", "direct-use-rank"]
 RECORD_FIELDS = [c for c in schemas.PROFILE_VALUE_COLUMNS]
 LANDED_PAGE_COLUMNS = ["request_id", "fetched_at", *RECORD_FIELDS]
 
@@ -55,14 +57,19 @@ def unpack_pages(pages: DataFrame) -> DataFrame:
     Rate-limited (non-200) pages yield nothing. Values stay text as sent; JSON null
     becomes NULL.
     """
+    return page_records(pages).drop("position")
+
+
+def page_records(pages: DataFrame) -> DataFrame:
+    """The records of :func:`unpack_pages` with their ``position`` in the page."""
     ok = pages.filter(F.col("http_status") == 200)
     parsed = ok.select("request_id", "fetched_at", F.from_json("body", _BODY).alias("b"))
-    records = parsed.select("request_id", "fetched_at", F.explode("b.response.data").alias("rec"))
+    records = parsed.select("request_id", "fetched_at", F.posexplode("b.response.data").alias("position", "rec"))
     named = records.select(
-        "request_id", "fetched_at", F.transform_keys("rec", lambda k, v: landing_name(k)).alias("rec")
+        "request_id", "fetched_at", "position", F.transform_keys("rec", lambda k, v: landing_name(k)).alias("rec")
     )
     return named.select(
-        "request_id", "fetched_at", *[F.col("rec").getItem(f).alias(f) for f in RECORD_FIELDS]
+        "request_id", "fetched_at", *[F.col("rec").getItem(f).alias(f) for f in RECORD_FIELDS], "position"
     )
 
 
@@ -101,6 +108,10 @@ try:
         def _params(self, offset: int) -> dict[str, str]:
             return {
                 "frequency": "annual",
+                **{f"data[{i}]": metric for i, metric in enumerate(REQUESTED_METRICS)},
+                # Pages must come from one fixed order, or records repeat and go missing between them.
+                "sort[0][column]": "period", "sort[0][direction]": "asc",
+                "sort[1][column]": "stateid", "sort[1][direction]": "asc",
                 "start": self.options.get("start", "2008"),
                 "offset": str(offset),
                 "length": self.options.get("length", "5000"),
