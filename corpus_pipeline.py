@@ -41,14 +41,20 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir:
 
 
 def order_by_mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Sort the documents so that any stretch of them follows the target source weights."""
+    """Sort the documents so that any stretch of them follows the target source weights.
+
+    Written, the sorted rows fill files whose names ascend in the same order.
+    """
     mixed = mix_sources(docs, size_tempered_shares(docs))
     return mixed.orderBy("mix_slot", "mix_row").select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Assign documents to eight shards of nearly equal bytes; equal texts share a shard."""
-    return shard_documents(docs)
+    """Assign documents to eight shards of nearly equal bytes; equal texts share a shard.
+
+    Slots follow the stored order, so that a shard read by slot has the mix of the documents.
+    """
+    return shard_documents(docs, stored_order=True)
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import corpus_pipeline
 from tidemark.llm.sharding import least_loaded_first, shard_documents
 from tidemark.llm.source_mixing import mix_sources, size_tempered_shares
 
@@ -46,3 +47,23 @@ def test_groups_stay_together_and_bytes_are_even(spark):
     assert len(got) == len(rows) and max(load.values()) - min(load.values()) < 100
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert shard_documents(docs.limit(0)).count() == 0
+
+
+def test_shards_read_by_slot_follow_the_mix(spark, scratch):
+    rows = [(i, "big" if i % 17 else "small", f"text {i}") for i in range(17 * 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = corpus_pipeline.order_by_mix(spark, docs, scratch)
+    mixed.write.parquet(f"{scratch}/mixed")
+    place = {r["doc_id"]: n for n, r in enumerate(mixed.collect())}
+    got = corpus_pipeline.deal_into_shards(spark, spark.read.parquet(f"{scratch}/mixed"), scratch)
+    assert got.columns == [*docs.columns, "size", "shard", "slot"]
+    shards = {}
+    for r in sorted(got.collect(), key=lambda r: r["slot"]):
+        shards.setdefault(r["shard"], []).append(r)
+    assert sum(map(len, shards.values())) == len(rows)
+    for own in shards.values():
+        assert [r["slot"] for r in own] == list(range(len(own)))
+        assert [place[r["doc_id"]] for r in own] == sorted(place[r["doc_id"]] for r in own)
+        # One document in 17 is of the small source; by the square roots of the counts it gets one in five.
+        early = [r["source"] for r in own[:200]]
+        assert 0.12 < early.count("small") / len(early) < 0.28

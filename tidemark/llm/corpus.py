@@ -16,17 +16,24 @@ def fold_of(column: str | Column, folds: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary") if isinstance(column, str) else column) % folds
 
 
-def numbered(df: DataFrame, key: Column, out: str, tie: Column, rows_per_bin: int = 50_000) -> DataFrame:
+def numbered(
+    df: DataFrame, key: Column, out: str, tie: Column, rows_per_bin: int = 50_000, bins: Column | None = None
+) -> DataFrame:
     """Add ``out``: a gapless row number from 0 within ``key``, in a hashed order.
 
     A window over a key would send all rows of a large key to one task. Here ``tie``, a
     non-negative hash of the row, deals each key's rows into bins of about
     ``rows_per_bin`` rows; rows are numbered inside (key, bin) and shifted by the counts of
     the earlier bins. ``key`` must not be NULL.
+
+    With ``bins``, which must not be NULL either, rows are numbered in the order of ``bins``
+    and then ``tie`` instead; each bin should hold a bounded number of rows.
     """
     held = df.withColumn("_key", key).withColumn("_tie", tie)
-    most = held.groupBy("_key").count().agg(F.max("count")).first()[0] or 0
-    dealt = held.withColumn("_bin", F.col("_tie") % max(1, -(-most // rows_per_bin)))
+    if bins is None:
+        most = held.groupBy("_key").count().agg(F.max("count")).first()[0] or 0
+        bins = F.col("_tie") % max(1, -(-most // rows_per_bin))
+    dealt = held.withColumn("_bin", bins)
     earlier = Window.partitionBy("_key").orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     shifts = dealt.groupBy("_key", "_bin").count().select(
         "_key", "_bin", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_shift")

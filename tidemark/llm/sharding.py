@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.corpus import numbered, read_corpus, row_tie
 
 UNITS = 8192
+# Rows of a stored file that are numbered together.
+RUN_ROWS = 50_000
 
 
 def least_loaded_first(sizes: list[int], shards: int) -> list[int]:
@@ -32,15 +34,20 @@ def least_loaded_first(sizes: list[int], shards: int) -> list[int]:
     return placed
 
 
-def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 8, stored_order: bool = False) -> DataFrame:
     """Assign every document to a shard so that shards hold nearly equal bytes.
 
     ``docs`` has ``doc_id`` and ``text``; all its columns are returned, followed by ``size``
     (UTF-8 bytes of the text plus 1), ``shard`` and ``slot`` (gapless from 0 in each shard).
     NULL texts have size 1 and form one group; repeated rows share a shard and take a slot
     each; an empty table gives an empty result. Input columns with these names are replaced.
+
+    Slots follow a hash of ``doc_id``. With ``stored_order`` they follow the order in which the
+    documents are stored: by file name, then by row. ``docs`` must then be read from Parquet.
     """
     spark = docs.sparkSession
+    if stored_order:
+        docs = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
     sized = (
         docs.drop("size", "shard", "slot")
         .withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1)
@@ -65,6 +72,9 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
         .withColumn("shard", F.coalesce("_own", "_shard"))
         .drop("_group", "_own", "_bundle", "_shard")
     )
+    if stored_order:
+        run = F.struct("_file", F.expr(f"_at div {RUN_ROWS}").alias("run"))
+        return numbered(assigned, F.col("shard"), "slot", F.col("_at"), bins=run).drop("_file", "_at")
     return numbered(assigned, F.col("shard"), "slot", row_tie("doc_id"))
 
 
