@@ -127,14 +127,32 @@ def test_block_maxima_lose_no_neighbour():
     rnd = random.Random(2)
     bad = [f"bad{i}" for i in range(12)]
     text = lambda toxic: " ".join([f"w{rnd.randrange(300)}" for _ in range(rnd.randrange(5, 60))] + rnd.choices(bad, k=4 * toxic)).encode()
-    index = toxicity.ExampleIndex([(i, text(i % 2), i % 2) for i in range(900)])
-    dense = np.zeros((len(index.ids), len(index.postings)))
-    for term, (places, weights) in enumerate(index.postings):
-        dense[places, term] = weights
-    for _ in range(40):
-        query = text(1)
-        words = toxicity.plain_words(query)
-        terms, weights = index.weighted(index.bag(words), len(words))
-        exact = dense[:, terms] @ weights
+    examples = [(i, text(i % 2), i % 2) for i in range(900)]
+    index = toxicity.ExampleIndex(examples)
+    assert sorted(index.ids) == list(range(900))
+
+    def vector(words):
+        dense = np.zeros(len(index.terms))
+        for w in set(words) & set(index.terms):
+            dense[index.terms[w]] = (1 + math.log(words.count(w))) * index.idf[index.terms[w]]
+        return dense / (np.linalg.norm(dense) or 1)
+
+    dense = np.array([vector(toxicity.plain_words(examples[i][1])) for i in index.ids])
+    for n in range(80):
+        query = text(n % 2)
+        exact = dense @ vector(toxicity.plain_words(query))
         places, cosines = index.nearest(query)
         assert np.allclose(cosines, np.sort(exact)[::-1][: toxicity.NEIGHBOURS]) and np.allclose(exact[places], cosines)
+
+
+def test_texts_without_telling_words_have_neighbours():
+    rnd = random.Random(3)
+    # Each toxic example shares its own rare words with one query only, so no single word is telling.
+    rare = [[f"r{i}x{j}" for j in range(8)] for i in range(40)]
+    common = lambda: [f"w{rnd.randrange(200)}" for _ in range(12)]
+    clean = [(1000 + i, " ".join(common()).encode(), 0) for i in range(300)]
+    index = toxicity.ExampleIndex([(i, " ".join(own + common()).encode(), 1) for i, own in enumerate(rare)] + clean)
+    for i, own in enumerate(rare):
+        places, cosines = index.nearest(" ".join(own + common()).encode())
+        assert index.ids[places[0]] == i and cosines[0] > 0.5
+        assert index.score(places, cosines) > index.prior

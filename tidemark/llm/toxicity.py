@@ -1,18 +1,21 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
-Examples are a bounded sample of labelled documents. Terms are the words that occur mostly, and significantly more than by chance, in toxic examples. A term counts once per example and once per
-distinct word before it, so neither one long example nor a passage copied into many is
-evidence of its own. All other words together are one more term, weighted by the root of their
-number, so that a long text with a single term is far from a short one full of them.
-
-The examples form a block-max inverted index: for each block of examples and each term, the
-greatest weight in the block. The sum of a query's weights times these maxima bounds every
-cosine in the block, so blocks are searched from the highest bound down, and the search ends
-when no bound can reach the ``NEIGHBOURS``-th best cosine found. The result is exactly the
-same as comparing with every example.
+Examples are a bounded sample of labelled documents; every word in them is a term. Words that
+occur mostly, and significantly more than by chance, in toxic examples keep their full TF-IDF
+weight, and all others have ``PLAIN_WEIGHT`` of theirs: a few telling words so outweigh what a
+text is about, and a text without them is still compared by all its words. For this choice a
+word counts once per example and once per distinct word before it, so neither one long example
+nor a passage copied into many is evidence of its own.
+
+The examples form a block-max inverted index: for each term and each block of examples that
+holds it, the greatest weight in the block. The sum of a query's weights times these maxima
+bounds every cosine in the block. The blocks with the highest bounds are searched first, and
+then only those whose bound reaches the ``NEIGHBOURS``-th best cosine found. The result is
+exactly the same as comparing with every example. Similar examples share blocks, which keeps
+the bounds of the others low.
 
 A score is the vote of the nearest examples, each weighted by its cosine, together with a
-small vote of ``PRIOR_WEIGHT`` for the toxic share among examples that hold no term.
+small vote of ``PRIOR_WEIGHT`` for the toxic share of all examples.
 """
 
 from __future__ import annotations
@@ -31,9 +34,10 @@ from tidemark.llm.shingles import plain_words
 
 SAMPLE_DOCS = 4000
 BLOCK_EXAMPLES = 64
+FIRST_BLOCKS = 6
 NEIGHBOURS = 25
 PRIOR_WEIGHT = 0.5
-REST_WEIGHT = 0.15
+PLAIN_WEIGHT = 0.15
 # Log-likelihood ratio above which a term's association is no chance among some 100,000 words.
 SIGNIFICANCE = 25.0
 
@@ -46,81 +50,115 @@ def likelihood_ratio(hits: np.ndarray, uses: np.ndarray, share: float) -> np.nda
     return 2 * (part(hits, uses * share) + part(uses - hits, uses * (1 - share)))
 
 
+def telling_words(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
+    """Words that occur mostly, and significantly more than by chance, in toxic texts."""
+    uses, hits = Counter(), Counter()
+    for label in (0, 1):
+        own = [words for words, t in zip(texts, toxic, strict=True) if t == label]
+        contexts = Counter(w for _, w in {pair for words in own for pair in zip([b"", *words], words, strict=False)})
+        seen = Counter(w for words in own for w in set(words)) & contexts
+        uses.update(seen)
+        if label:
+            hits = seen
+    words = sorted(uses)
+    counts = np.array([[hits[w], uses[w]] for w in words], dtype=float).reshape(-1, 2)
+    share = counts[:, 0].sum() / max(counts[:, 1].sum(), 1)
+    telling = 2 * counts[:, 0] > counts[:, 1]
+    if 0 < share < 1:
+        telling &= likelihood_ratio(counts[:, 0], counts[:, 1], share) >= SIGNIFICANCE
+    return {w for w, keep in zip(words, telling, strict=True) if keep}
+
+
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers from each start to before its end, one range after another."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def similar_together(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_rows: int) -> np.ndarray:
+    """An order of the rows of a sparse matrix in which similar ones share blocks.
+
+    Rows are halved, again and again, along the direction in which they differ most.
+    """
+    order, parts = np.arange(n_rows), [(0, n_rows)]
+    starts = np.searchsorted(rows, np.arange(n_rows + 1))
+    while parts:
+        low, high = parts.pop()
+        if high - low <= BLOCK_EXAMPLES:
+            continue
+        own = order[low:high]
+        at = ranges(starts[own], starts[own + 1])
+        row = np.repeat(np.arange(len(own)), starts[own + 1] - starts[own])
+        _, term = np.unique(terms[at], return_inverse=True)
+        side = np.cos(np.arange(len(own)))
+        for _ in range(8):
+            side = side - side.mean()
+            side /= np.linalg.norm(side) or 1
+            side = np.bincount(row, np.bincount(term, side[row] * weights[at])[term] * weights[at], len(own))
+        order[low:high] = own[np.argsort(side, kind="stable")]
+        middle = low + -(-(high - low) // (2 * BLOCK_EXAMPLES)) * BLOCK_EXAMPLES
+        parts += [(low, middle), (middle, high)]
+    return order
+
+
 class ExampleIndex:
     """A block-max inverted index of labelled examples."""
 
     def __init__(self, examples: list[tuple[int, bytes, int]]) -> None:
         texts = [plain_words(text) for _, text, _ in examples]
-        toxic = np.array([label for _, _, label in examples])
-        uses, hits = Counter(), Counter()
-        for label in (0, 1):
-            own = [words for words, t in zip(texts, toxic, strict=True) if t == label]
-            contexts = Counter(w for _, w in {pair for words in own for pair in zip([b"", *words], words, strict=False)})
-            seen = Counter(w for words in own for w in set(words)) & contexts
-            uses.update(seen)
-            if label:
-                hits = seen
-        words = sorted(uses)
-        counts = np.array([[hits[w], uses[w]] for w in words], dtype=float).reshape(-1, 2)
-        share = counts[:, 0].sum() / max(counts[:, 1].sum(), 1)
-        telling = 2 * counts[:, 0] > counts[:, 1]
-        if 0 < share < 1:
-            telling &= likelihood_ratio(counts[:, 0], counts[:, 1], share) >= SIGNIFICANCE
-        self.terms = {w: n for n, w in enumerate(w for w, keep in zip(words, telling, strict=True) if keep)}
-        bags = [self.bag(words) for words in texts]
-        documents = Counter(w for bag in bags for w in bag)
-        self.idf = np.array([math.log(1 + len(bags) / documents[w]) for w in self.terms])
-        kept = [n for n, bag in enumerate(bags) if bag]
-        without = [label for label, bag in zip(toxic, bags, strict=True) if not bag]
-        self.prior = (sum(without) + 0.01) / (len(without) + 1)
-        self.ids = np.array([examples[n][0] for n in kept], dtype=np.int64)
-        self.toxic = toxic[kept] if kept else np.zeros(0, int)
-        self.postings: list[tuple[np.ndarray, np.ndarray]] = []
-        self.most = np.zeros((len(self.terms) + 1, -(-len(kept) // BLOCK_EXAMPLES)))
-        held: list[list[tuple[int, float]]] = [[] for _ in range(len(self.terms) + 1)]
-        for place, n in enumerate(kept):
-            for term, weight in zip(*self.weighted(bags[n], len(texts[n])), strict=True):
-                held[term].append((place, weight))
-        for term, rows in enumerate(held):
-            places = np.array([p for p, _ in rows], dtype=np.int64)
-            weights = np.array([w for _, w in rows])
-            np.maximum.at(self.most[term], places // BLOCK_EXAMPLES, weights)
-            self.postings.append((places, weights))
-
-    def bag(self, words: list[bytes]) -> Counter:
-        return Counter(w for w in words if w in self.terms)
-
-    def weighted(self, bag: Counter, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and TF-IDF weights of a text, of length 1 together; the last is for all other words."""
-        terms = np.array([self.terms[w] for w in bag] + [len(self.terms)], dtype=np.int64)
-        counts = np.array(list(bag.values()), dtype=float)
-        rest = REST_WEIGHT * math.sqrt(n_words - counts.sum())
-        weights = np.r_[(1 + np.log(counts)) * self.idf[terms[:-1]], rest]
-        return terms, weights / np.linalg.norm(weights)
+        toxic = np.array([label for _, _, label in examples], dtype=np.int64)
+        documents = Counter(w for words in texts for w in set(words))
+        telling = telling_words(texts, toxic)
+        self.terms = {w: n for n, w in enumerate(sorted(documents))}
+        self.idf = np.array([
+            math.log(1 + len(texts) / documents[w]) * (1 if w in telling else PLAIN_WEIGHT) for w in self.terms
+        ])
+        self.prior = (toxic.sum() + 0.01) / (len(toxic) + 1)
+        held = [self.weighted(words) for words in texts]
+        rows = np.repeat(np.arange(len(held)), [len(t) for t, _ in held])
+        terms = np.concatenate([np.zeros(0, np.int64), *(t for t, _ in held)])
+        weights = np.concatenate([np.zeros(0), *(w for _, w in held)])
+        order = similar_together(rows, terms, weights, len(held))
+        self.ids = np.array([i for i, _, _ in examples], dtype=np.int64)[order]
+        self.toxic = toxic[order]
+        # Postings by term and place; those of one term in one block are a group.
+        places = np.argsort(order)[rows]
+        by_term = np.lexsort((places, terms))
+        self.places, self.weights = places[by_term].astype(np.int32), weights[by_term]
+        block, term = self.places // BLOCK_EXAMPLES, terms[by_term]
+        first = np.flatnonzero(np.r_[True, (np.diff(term) != 0) | (np.diff(block) != 0)][: len(term)])
+        self.group_block, self.group_start = block[first], np.r_[first, len(term)].astype(np.int32)
+        self.group_most = np.maximum.reduceat(self.weights, first) if len(first) else np.zeros(0)
+        self.term_start = np.searchsorted(term[first], np.arange(len(self.terms) + 1)).astype(np.int32)
+
+    def weighted(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a text and their TF-IDF weights, of length 1 together."""
+        bag = Counter(map(self.terms.get, words))
+        bag.pop(None, None)
+        terms = np.fromiter(bag.keys(), np.int64, len(bag))
+        weights = (1 + np.log(np.fromiter(bag.values(), float, len(bag)))) * self.idf[terms]
+        return terms, weights / (np.linalg.norm(weights) or 1)
 
     def nearest(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, best first; none for a text without terms."""
-        words = plain_words(text)
-        bag = self.bag(words)
-        best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        if not bag:
-            return best, cosines
-        terms, weights = self.weighted(bag, len(words))
-        bounds = weights @ self.most[terms]
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(best) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
-                break
-            low = block * BLOCK_EXAMPLES
-            found = np.zeros(BLOCK_EXAMPLES)
-            for term, weight in zip(terms, weights, strict=True):
-                places, held = self.postings[term]
-                a, b = np.searchsorted(places, (low, low + BLOCK_EXAMPLES))
-                found[places[a:b] - low] += weight * held[a:b]
-            hit = np.flatnonzero(found)
-            best, cosines = np.r_[best, hit + low], np.r_[cosines, found[hit]]
-            order = np.lexsort((best, -cosines.round(12)))[:NEIGHBOURS]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        terms, weights = self.weighted(plain_words(text))
+        starts, ends = self.term_start[terms], self.term_start[terms + 1]
+        groups, weight = ranges(starts, ends), np.repeat(weights, ends - starts)
+        block = self.group_block[groups]
+        bounds = np.bincount(block, weight * self.group_most[groups], -(-len(self.ids) // BLOCK_EXAMPLES))
+        first = np.zeros(len(bounds), dtype=bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        found, least = np.zeros(len(self.ids)), 0.0
+        for chosen in (first, ~first):
+            own = np.flatnonzero((chosen & (bounds >= least - 1e-12))[block])
+            starts, ends = self.group_start[groups[own]], self.group_start[groups[own] + 1]
+            at = ranges(starts, ends)
+            found += np.bincount(self.places[at], np.repeat(weight[own], ends - starts) * self.weights[at], len(found))
+            if len(found) > NEIGHBOURS:
+                least = np.partition(found, -NEIGHBOURS)[-NEIGHBOURS]
+        best = np.flatnonzero((found > 0) & (found >= least - 1e-12))
+        best = best[np.lexsort((self.ids[best], -found[best].round(12)))][:NEIGHBOURS]
+        return best, found[best]
 
     def score(self, places: np.ndarray, cosines: np.ndarray) -> float:
         votes = PRIOR_WEIGHT * self.prior + float(cosines @ self.toxic[places])
@@ -143,13 +181,15 @@ def index_examples(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
 def score_toxicity(docs: DataFrame, index: ExampleIndex, evidence: int = 3) -> DataFrame:
     """All columns of ``docs``, then ``toxicity`` (0 to 1) and ``evidence``: the nearest examples.
 
-    A text without terms, a NULL or an empty one has no neighbours and gets the toxic share
-    among examples without terms. Input columns with the new names are replaced.
+    A text without any word of the examples, a NULL or an empty one has no neighbours and gets
+    the toxic share of all examples. Input columns with the new names are replaced.
     """
     plain = docs.drop("toxicity", "evidence")
+    shared = docs.sparkSession.sparkContext.broadcast(index)
     near_type = pa.list_(pa.struct([("doc_id", pa.int64()), ("cosine", pa.float64()), ("toxic", pa.int32())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shared.value
         for batch in batches:
             scores, near = [], []
             for text in batch.column("text").cast(pa.binary()):
