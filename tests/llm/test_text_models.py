@@ -156,3 +156,13 @@ def test_texts_without_telling_words_have_neighbours():
         places, cosines = index.nearest(" ".join(own + common()).encode())
         assert index.ids[places[0]] == i and cosines[0] > 0.5
         assert index.score(places, cosines) > index.prior
+
+
+def test_rarity_of_terms_is_counted_over_all_documents(spark):
+    rows = [(1, "often seldom"), (2, "often other"), *((10 + i, "Often, often!") for i in range(50)), (90, None), (91, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    index = toxicity.index_examples(docs, labels)
+    rarity = {w: index.idf[n] / toxicity.PLAIN_WEIGHT for w, n in index.terms.items()}
+    expected = {b"often": math.log(1 + 53 / 52), b"seldom": math.log(1 + 53), b"other": math.log(1 + 53)}
+    assert rarity.keys() == expected.keys() and all(abs(rarity[w] - expected[w]) < 1e-9 for w in expected)

@@ -1,6 +1,7 @@
 """Toxicity from the nearest labelled examples by exact TF-IDF cosine.
 
-Examples are a bounded sample of labelled documents; every word in them is a term. Words that
+Examples are a bounded sample of labelled documents; every word in them is a term. How rare a
+term is, is counted over all documents, labelled or not. Words that
 occur mostly, and significantly more than by chance, in toxic examples keep their full TF-IDF
 weight, and all others have ``PLAIN_WEIGHT`` of theirs: a few telling words so outweigh what a
 text is about, and a text without them is still compared by all its words. For this choice a
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,33 @@ def telling_words(texts: list[list[bytes]], toxic: np.ndarray) -> set[bytes]:
     return {w for w, keep in zip(words, telling, strict=True) if keep}
 
 
+def holders(texts: Iterable[list[bytes]], terms: dict[bytes, int]) -> np.ndarray:
+    """How many texts hold each term."""
+    counts = Counter(n for words in texts for n in map(terms.get, set(words)) if n is not None)
+    holding = np.zeros(len(terms), dtype=np.int64)
+    holding[np.fromiter(counts.keys(), np.int64, len(counts))] = np.fromiter(counts.values(), np.int64, len(counts))
+    return holding
+
+
+def count_holders(docs: DataFrame, terms: dict[bytes, int]) -> tuple[int, np.ndarray]:
+    """How many documents have a text, and how many of them hold each term."""
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, holding = 0, np.zeros(len(shared.value), dtype=np.int64)
+        for batch in batches:
+            total += batch.num_rows
+            holding += holders((plain_words(t.as_py()) for t in batch.column(0).cast(pa.binary())), shared.value)
+        held = np.flatnonzero(holding)
+        yield pa.RecordBatch.from_pydict({"term": np.r_[-1, held], "documents": np.r_[total, holding[held]]})
+
+    parts = docs.select("text").filter("text is not null").mapInArrow(count, "term long, documents long")
+    found = parts.groupBy("term").agg(F.sum("documents").alias("documents")).toArrow()
+    counts = np.zeros(len(terms) + 1, dtype=np.int64)
+    counts[found.column("term").to_numpy()] = found.column("documents").to_numpy()
+    return int(counts[-1]), counts[:-1]
+
+
 def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All whole numbers from each start to before its end, one range after another."""
     sizes = ends - starts
@@ -102,17 +130,22 @@ def similar_together(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n
 
 
 class ExampleIndex:
-    """A block-max inverted index of labelled examples."""
+    """A block-max inverted index of labelled examples.
 
-    def __init__(self, examples: list[tuple[int, bytes, int]]) -> None:
+    ``count`` gets the terms with their numbers, and returns how many documents there are and
+    how many hold each term. Without it the examples are counted.
+    """
+
+    def __init__(
+        self, examples: list[tuple[int, bytes, int]],
+        count: Callable[[dict[bytes, int]], tuple[int, np.ndarray]] | None = None,
+    ) -> None:
         texts = [plain_words(text) for _, text, _ in examples]
         toxic = np.array([label for _, _, label in examples], dtype=np.int64)
-        documents = Counter(w for words in texts for w in set(words))
+        self.terms = {w: n for n, w in enumerate(sorted({w for words in texts for w in words}))}
+        total, holding = count(self.terms) if count else (len(texts), holders(texts, self.terms))
         telling = telling_words(texts, toxic)
-        self.terms = {w: n for n, w in enumerate(sorted(documents))}
-        self.idf = np.array([
-            math.log(1 + len(texts) / documents[w]) * (1 if w in telling else PLAIN_WEIGHT) for w in self.terms
-        ])
+        self.idf = np.log1p(total / holding) * [1 if w in telling else PLAIN_WEIGHT for w in self.terms]
         self.prior = (toxic.sum() + 0.01) / (len(toxic) + 1)
         held = [self.weighted(words) for words in texts]
         rows = np.repeat(np.arange(len(held)), [len(t) for t, _ in held])
@@ -168,6 +201,8 @@ class ExampleIndex:
 def index_examples(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ExampleIndex:
     """Index up to ``sample_docs`` labelled documents, chosen by a hash of their id.
 
+    Only the examples are sampled; terms are counted over all of ``docs``.
+
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); NULL labels and texts are passed over.
     """
     chosen = (
@@ -175,7 +210,8 @@ def index_examples(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs)
     )
     rows = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(chosen), "doc_id").collect()
-    return ExampleIndex(sorted((r["doc_id"], r["text"].encode(), r["toxic"]) for r in rows))
+    examples = sorted((r["doc_id"], r["text"].encode(), r["toxic"]) for r in rows)
+    return ExampleIndex(examples, lambda terms: count_holders(docs, terms))
 
 
 def score_toxicity(docs: DataFrame, index: ExampleIndex, evidence: int = 3) -> DataFrame:
