@@ -68,6 +68,13 @@ def test_scores_equal_the_direct_tree(spark):
     assert context_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_the_sixth_byte_back_decides(spark):
+    rows = [(i, ["a12345b", "c12345d"][i % 2], True) for i in range(400)] + [(1000, "a12345b", False), (1001, "a12345d", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    got = {r["doc_id"]: r["score"] for r in context_tree.score_texts(docs, F.col("training")).collect()}
+    assert got[1000] - got[1001] > 1
+
+
 def test_chain_marginals_equal_enumeration():
     rnd = np.random.default_rng(1)
     sizes, moves = np.array([1, 4, 2]), rnd.standard_normal((2, 2))

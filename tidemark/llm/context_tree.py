@@ -30,7 +30,7 @@ from tidemark.llm.corpus import fold_of, read_corpus
 from tidemark.llm.shingles import text_slices, word_hashes
 from tidemark.session import materialize
 
-DEPTH = 5
+DEPTH = 6
 BLOCK_BYTES = 32 << 20
 # Bytes of text per group of words, and per group of context endings, that are worked out together.
 WORD_GROUP_BYTES = 1 << 20
