@@ -58,6 +58,15 @@ def test_texts_with_repeated_rows_null_ids_and_no_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_each_text_of_an_id_is_compared(spark):
+    words = [f"w{i}" for i in range(80)]
+    near = " ".join(["other", *words[1:]])
+    rows = [(1, "a copied text of some words"), (5, "a copied text of some words"), (5, " ".join(words)), (7, near), (8, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {(r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()}
+    assert got == {(1, 1), (5, 1), (7, 1), (8, 8)}
+
+
 def test_embeddings_match_brute_force_with_odd_rows(spark):
     rnd = np.random.default_rng(6)
     centre = rnd.standard_normal(16)

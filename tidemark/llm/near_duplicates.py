@@ -46,7 +46,7 @@ _rng = np.random.default_rng(77)
 FLIPS = _rng.integers(0, 2**32, (HASHES, 1), dtype=np.uint32)
 FACTORS = _rng.integers(0, 2**32, (HASHES, 1), dtype=np.uint32) | np.uint32(1)
 
-SIGNATURE = "doc_id long, n_shingles long, set_key binary, band_keys array<long>, low_bits array<long>"
+SIGNATURE = "doc_id long, text_key long, n_shingles long, set_key binary, band_keys array<long>, low_bits array<long>"
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
@@ -88,9 +88,9 @@ def _sign(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             keys.append([] if low is None else band_keys(low).view(np.int64))
             bits.append([] if low is None else packed_low_bits(low).view(np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(set_keys, pa.binary()),
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(set_keys, pa.binary()),
              pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_key", "band_keys", "low_bits"],
+            ["doc_id", "text_key", "n_shingles", "set_key", "band_keys", "low_bits"],
         )
 
 
@@ -164,12 +164,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     component; it is kept. An empty table gives an empty result.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    known = known.withColumn("text_key", F.xxhash64("text"))
     signed = materialize(known.mapInArrow(lambda it: _sign(it, width), SIGNATURE))
     linkable = signed.filter("n_shingles > 0 and doc_id is not null")
-    classes = linkable.groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
+    # One row stands for each set. An id whose rows have different texts can stand for several, or for some of them.
+    row = F.struct("doc_id", "text_key", "band_keys", "low_bits")
+    distinct_sets = materialize(linkable.groupBy("set_key").agg(F.min(row).alias("row")).select("set_key", "row.*"))
+    classes = distinct_sets.select("set_key", F.col("doc_id").alias("first_id"))
     copies = linkable.select("doc_id", "set_key").join(classes, "set_key").select("doc_id", "first_id")
     copies = materialize(copies.filter("doc_id != first_id").distinct())
-    distinct_sets = linkable.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
 
     spread = distinct_sets.select(F.explode("band_keys").alias("key"), "doc_id")
     shared = spread.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("_last"))
@@ -180,8 +183,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         members.select(F.explode(F.array("hub", "doc_id")).alias("node")), members.toDF("src", "dst")
     ).toDF("doc_id", "cluster")
     held = (
-        distinct_sets.select("doc_id", "low_bits").join(clusters, "doc_id")
-        .join(known.withColumn("bytes", F.octet_length("text")), "doc_id")
+        distinct_sets.select("doc_id", "text_key", "low_bits").join(clusters, "doc_id")
+        .join(known.withColumn("bytes", F.octet_length("text")), ["doc_id", "text_key"])
     )
     held = materialize(held)
     blocks = held.groupBy("cluster").agg(
