@@ -7,7 +7,7 @@ stages but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import read_corpus
@@ -30,9 +30,22 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs).filter("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, in one row.
+
+    Rows that share an id but not their text are compared as documents of their own, so no
+    text is lost to another one's copy. Rows without an id are all kept.
+    """
+    named = docs.filter("doc_id is not null").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(named.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "component_id"
+    )
+    first = (
+        groups.distinct().join(named.select("_row", "doc_id").distinct(), "_row")
+        .groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    )
+    repeats = Window.partitionBy("_row").orderBy(F.xxhash64(*docs.columns))
+    kept = named.join(first, "_row", "left_semi").withColumn("_nth", F.row_number().over(repeats)).filter("_nth = 1")
+    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from tidemark.llm.embedding_duplicates import embedding_duplicates
 from tidemark.llm.near_duplicates import near_duplicates
 
@@ -67,6 +68,17 @@ def test_each_text_of_an_id_is_compared(spark):
     assert got == {(1, 1), (5, 1), (7, 1), (8, 8)}
 
 
+def test_one_row_of_each_group_is_kept(spark, scratch):
+    words = [f"w{i}" for i in range(80)]
+    text, near = " ".join(words), " ".join(["other", *words[1:]])
+    rows = [(3, text, "a"), (3, text, "a"), (3, text, "b"), (4, near, "a"), (4, "a text of its own", "a"), (9, None, "a"), (None, text, "a"), (None, text, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert got.columns == docs.columns
+    expected = [(3, text), (4, "a text of its own"), (9, None), (None, text), (None, text)]
+    assert sorted(((r["doc_id"], r["text"]) for r in got.collect()), key=str) == sorted(expected, key=str)
+
+
 def test_embeddings_match_brute_force_with_odd_rows(spark):
     rnd = np.random.default_rng(6)
     centre = rnd.standard_normal(16)
