@@ -18,7 +18,7 @@ def events(spark):
     base = dt.datetime(2024, 1, 1)
     rows = []
     for seq in range(3000):
-        key = "hot" if rnd.random() < 0.4 else f"k{rnd.randrange(60)}"
+        key = None if rnd.random() < 0.4 else f"k{rnd.randrange(60)}"
         at = base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 5))
         value = rnd.choice([None, "a", "b", "c"])
         rows.append((key, at, seq, value, rnd.randrange(100)))
@@ -38,8 +38,9 @@ def compare(events, got_col, want_expr, got_df):
     assert got == want
 
 
-def test_previous_row(events):
-    got = sequence.previous_row(events, ["k"], ORDER, ["v"], sequence.hour_split("t"), "p").withColumn("p", F.col("p.v"))
+@pytest.mark.parametrize("split_rows", [sequence.SPLIT_ROWS, 70])
+def test_previous_row(events, split_rows):
+    got = sequence.previous_row(events, ["k"], ORDER, ["v"], "p", split_rows).withColumn("p", F.col("p.v"))
     want = {r["seq"]: r["want"] for r in plain(events, F.lag("v")).collect()}
     firsts = {r["seq"] for r in plain(events, F.row_number()).filter("want = 1").collect()}
     rows = got.select("seq", "p", F.col("p").isNull().alias("_n")).collect()
@@ -48,8 +49,9 @@ def test_previous_row(events):
     assert firsts  # every key has a first row
 
 
-def test_next_row(events):
-    got = sequence.next_row(events, ["k"], ORDER, ["v"], sequence.hour_split("t"), "nx").withColumn("nx", F.col("nx.v"))
+@pytest.mark.parametrize("split_rows", [sequence.SPLIT_ROWS, 70])
+def test_next_row(events, split_rows):
+    got = sequence.next_row(events, ["k"], ORDER, ["v"], "nx", split_rows).withColumn("nx", F.col("nx.v"))
     compare(events, "nx", F.lead("v"), got)
 
 
@@ -81,8 +83,28 @@ def test_running_max_and_sum(events):
     assert {r["seq"]: r["s"] for r in got_sum.collect()} == want_sum
 
 
-def test_changed_rows(events):
-    got = sequence.changed_rows(events, ["k"], ORDER, "v", sequence.hour_split("t"))
+@pytest.mark.parametrize("split_rows", [sequence.SPLIT_ROWS, 70])
+def test_changed_rows(events, split_rows):
+    got = sequence.changed_rows(events, ["k"], ORDER, "v", split_rows)
     marked = plain(events, F.lag("v")).withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*ORDER)))
     want = {r["seq"] for r in marked.filter("rn = 1 OR NOT (want <=> v)").collect()}
     assert {r["seq"] for r in got.collect()} == want
+
+
+def test_a_key_with_one_time_is_cut_and_read_once(spark, scratch):
+    """A snapshot gives all rows of a key one time; they still spread over several tasks."""
+    at = dt.datetime(2024, 1, 1)
+    spark.range(5000).select(
+        F.when(F.col("id") < 4000, "hot").otherwise(F.col("id").cast("string")).alias("k"), F.lit(at).alias("t"),
+        F.col("id").alias("seq"),
+    ).write.parquet(f"{scratch}/snapshot")
+    rows = spark.read.parquet(f"{scratch}/snapshot")
+    cuts = sequence.hot_key_cuts(rows, ["k"], ORDER, ["seq"], 500, "seq").collect()
+    assert {c["_key"]["k"] for c in cuts} == {"hot"} and 5 <= len(cuts) <= 12
+    edges = [0, *sorted(c["_at"]["seq"] for c in cuts), 4000]
+    assert max(b - a for a, b in zip(edges, edges[1:])) < 1000
+    got = sequence.previous_row(rows, ["k"], ORDER, ["seq"], "p", 500, "seq")
+    assert got._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert {r["seq"]: r["p"] and r["p"]["seq"] for r in got.filter("k = 'hot'").collect()} == {
+        i: i - 1 if i else None for i in range(4000)
+    }

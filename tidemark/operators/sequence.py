@@ -1,15 +1,21 @@
-"""Skew-safe scans along an ordered key: previous/next row, fill, running max.
+"""Skew-safe scans along an ordered key: previous/next row, changed rows, fill, running totals.
 
 A plain window partitioned by key sends every row of a key to one task. In a
 change feed one site, one operator or the NULL operator can hold a large share of
-all rows, so that task would carry it alone. These scans split each key's rows by
-a *split* column that never decreases along the order (by default the hour of the
-change time), run the window inside (key, split) groups, and carry the boundary
-value across splits from a per-(key, split) summary. The summary is a partial
-aggregate, one row per key and split, so the carry step stays small even for the
-hottest key; the per-row work is spread over as many tasks as the key has splits.
-
-Every function keeps all input rows and adds one output column.
+all rows, so that task would carry it alone.
+
+Scans for a neighbouring row (:func:`previous_row`, :func:`next_row`, :func:`changed_rows`)
+cut the rows of a hot key into ranges of its order, wherever its rows lie, and copy the one
+row at each cut into the range beside it. The window then finds every neighbour inside its
+own range, in a single read and a single shuffle of the input.
+
+Running scans split each key's rows by a *split* column that never decreases along the
+order (such as the hour of the change time), run the window inside (key, split) groups, and
+carry the boundary value across splits from a per-(key, split) summary. The summary is a
+partial aggregate, one row per key and split, so the carry step stays small even for the
+hottest key.
+
+Every function keeps all input rows and adds its output columns.
 """
 
 from __future__ import annotations
@@ -19,7 +25,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
+
 SPLIT = "_split"
+# Keys with more rows than this are cut; a window sorts a range of about as many rows in a task.
+SPLIT_ROWS = 1_000_000
+SAMPLED_PER_SPLIT = 64
+MOST_CUTS = 1000
+
+# Running aggregates: the window function, and how a carried value joins a local one.
+TOTALS = {
+    "sum": (F.sum, lambda a, b: a + b),
+    "max": (F.max, lambda a, b: F.greatest(a, b)),
+    "xor": (F.bit_xor, lambda a, b: a.bitwiseXOR(b)),
+}
 
 
 def hour_split(ts: str | Column) -> Column:
@@ -41,43 +60,78 @@ def _carry_join(df: DataFrame, summary: DataFrame, keys: Sequence[str], carry: s
     return joined.drop(*[f"_c_{k}" for k in keys], "_c_split")
 
 
+def hot_key_cuts(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], split_rows: int,
+    unique: str | None,
+) -> DataFrame | None:
+    """Rows at which keys with more than about ``split_rows`` rows are cut; None without such a key.
+
+    A sample chosen by a hash of the rows' content stands for the order: each key is cut at
+    every so many sampled rows, ``MOST_CUTS`` in all at most. With ``unique``, the hash covers
+    that column alone, and the filter reaches below an upstream step that groups by it.
+    Returns ``_key``, ``_nth`` (from 0 within the key), ``_at`` and ``_v``.
+    """
+    rate = max(1, split_rows // SAMPLED_PER_SPLIT)
+    basis = [unique] if unique else [*keys, *order]
+    sampled = df.filter(F.pmod(F.xxhash64(*basis), F.lit(rate)) == 0)
+    rows = sampled.count()
+    if rows < SAMPLED_PER_SPLIT:
+        return None
+    spacing = max(SAMPLED_PER_SPLIT, -(-rows // MOST_CUTS))
+    found = (
+        sampled.select(F.struct(*keys).alias("_key"), _order_struct(order).alias("_at"), F.struct(*cols).alias("_v"))
+        .withColumn("_n", F.row_number().over(Window.partitionBy("_key").orderBy("_at")))
+        .filter(F.col("_n") % spacing == 0)
+        .dropDuplicates(["_key", "_at"])
+        .withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("_at")) - 1)
+    )
+    cuts = materialize(found.select("_key", "_nth", "_at", "_v"))
+    return None if cuts.isEmpty() else cuts
+
+
+def _neighbour(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str, split_rows: int,
+    unique: str | None, ahead: bool,
+) -> DataFrame:
+    keys, order, cols = list(keys), list(order), list(cols)
+    shift = F.lead if ahead else F.lag
+    cuts = hot_key_cuts(df, keys, order, cols, split_rows, unique)
+    if cuts is None:
+        return df.withColumn(out, shift(F.struct(*cols)).over(Window.partitionBy(*keys).orderBy(*order)))
+    # At most MOST_CUTS rows. A range ends with its cut when looking back and starts with it when
+    # looking ahead; the cut's copy stands first, or last, in the range on its other side.
+    per_key = F.broadcast(cuts.groupBy("_key").agg(F.collect_list("_at").alias("_cuts")))
+    held = df.select(
+        F.struct(*keys).alias("_key"), _order_struct(order).alias("_at"), F.struct(*cols).alias("_v"),
+        F.struct(*df.columns).alias("_row"),
+    ).join(per_key, "_key", "left")
+    passed = F.filter("_cuts", lambda cut: cut <= F.col("_at") if ahead else cut < F.col("_at"))
+    rows = held.withColumn("_range", F.coalesce(F.size(passed), F.lit(0))).drop("_cuts")
+    copies = cuts.select("_key", "_at", "_v", (F.col("_nth") if ahead else F.col("_nth") + 1).alias("_range"))
+    within = Window.partitionBy("_key", "_range").orderBy("_at")
+    scanned = rows.unionByName(copies, allowMissingColumns=True).withColumn("_near", shift("_v").over(within))
+    return scanned.filter("_row is not null").select("_row.*", F.col("_near").alias(out))
+
+
 def previous_row(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], split: Column, out: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str,
+    split_rows: int = SPLIT_ROWS, unique: str | None = None,
 ) -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the previous row of the key, NULL for the first.
 
-    ``order`` must be a total order within the key (end it with a unique column).
+    ``order`` must be a total order within the key (end it with a unique column). Keys with
+    more than about ``split_rows`` rows are spread over several tasks. ``unique`` names a column
+    that no two rows share, if there is one; finding such keys then costs less.
     """
-    keys, order = list(keys), list(order)
-    vals = F.struct(*[F.col(c) for c in cols])
-    g = df.withColumn(SPLIT, split).withColumn("_v", vals)
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*order)
-    g = g.withColumn("_local", F.lag("_v").over(w))
-    summary = (
-        g.groupBy(*keys, SPLIT)
-        .agg(F.max_by("_v", _order_struct(order)).alias("_tail"))
-        .withColumn("_carry", F.lag("_tail").over(Window.partitionBy(*keys).orderBy(SPLIT)))
-    )
-    g = _carry_join(g, summary, keys, "_carry")
-    return g.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
+    return _neighbour(df, keys, order, cols, out, split_rows, unique, ahead=False)
 
 
 def next_row(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], split: Column, out: str
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str,
+    split_rows: int = SPLIT_ROWS, unique: str | None = None,
 ) -> DataFrame:
     """Add ``out``: a struct of ``cols`` from the next row of the key, NULL for the last."""
-    keys, order = list(keys), list(order)
-    vals = F.struct(*[F.col(c) for c in cols])
-    g = df.withColumn(SPLIT, split).withColumn("_v", vals)
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*order)
-    g = g.withColumn("_local", F.lead("_v").over(w))
-    summary = (
-        g.groupBy(*keys, SPLIT)
-        .agg(F.min_by("_v", _order_struct(order)).alias("_head"))
-        .withColumn("_carry", F.lead("_head").over(Window.partitionBy(*keys).orderBy(SPLIT)))
-    )
-    g = _carry_join(g, summary, keys, "_carry")
-    return g.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
+    return _neighbour(df, keys, order, cols, out, split_rows, unique, ahead=True)
 
 
 def last_value_so_far(
@@ -122,58 +176,57 @@ def next_value_after(
     return g.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
 
 
+def running_totals(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, Column]], split: Column
+) -> DataFrame:
+    """Add running aggregates over the key's rows at or before each row.
+
+    ``totals`` maps each new column to (``"sum"``, ``"max"`` or ``"xor"``, value). NULL keys are
+    keys of their own; ``split`` must not be NULL.
+    """
+    keys, order = list(keys), list(order)
+    g = df.withColumn(SPLIT, split).withColumns({f"_v_{name}": value for name, (_, value) in totals.items()})
+    here = Window.partitionBy(*keys, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    local = g.withColumns({name: TOTALS[how][0](f"_v_{name}").over(here) for name, (how, _) in totals.items()})
+    summary = g.groupBy(*keys, SPLIT).agg(*[TOTALS[how][0](f"_v_{name}").alias(f"_t_{name}") for name, (how, _) in totals.items()])
+    carried = summary.select(*keys, SPLIT, F.struct(
+        *[TOTALS[how][0](f"_t_{name}").over(before).alias(name) for name, (how, _) in totals.items()]
+    ).alias("_carry"))
+    joined = _carry_join(local, carried, keys, "_carry")
+    return joined.withColumns({
+        name: F.coalesce(TOTALS[how][1](F.col(name), F.col(f"_carry.{name}")), F.col(name), F.col(f"_carry.{name}"))
+        for name, (how, _) in totals.items()
+    }).drop(*[f"_v_{name}" for name in totals], "_carry", SPLIT)
+
+
 def running_max(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
 ) -> DataFrame:
     """Add ``out``: the greatest ``value`` at or before each row of the key."""
-    keys, order = list(keys), list(order)
-    g = df.withColumn(SPLIT, split).withColumn("_v", value)
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    g = g.withColumn("_local", F.max("_v").over(w))
-    ws = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        g.groupBy(*keys, SPLIT)
-        .agg(F.max("_v").alias("_top"))
-        .withColumn("_carry", F.max("_top").over(ws))
-    )
-    g = _carry_join(g, summary, keys, "_carry")
-    return g.withColumn(out, F.greatest("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
+    return running_totals(df, keys, order, {out: ("max", value)}, split)
+
+
+def running_sum(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows at or before each row."""
+    return running_totals(df, keys, order, {out: ("sum", value)}, split)
 
 
 def changed_rows(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    compare: str,
-    split: Column,
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], compare: str, split_rows: int = SPLIT_ROWS,
+    unique: str | None = None,
 ) -> DataFrame:
     """Keep the first row of each key and rows whose ``compare`` differs from the previous row.
 
     A, A, B, A gives A, B, A. NULL compares unequal only to non-NULL values.
     """
-    marked = previous_row(df, keys, order, [compare], split, "_prev")
+    marked = previous_row(df, keys, order, [compare], "_prev", split_rows, unique)
     keep = F.col("_prev").isNull() | ~F.col(f"_prev.{compare}").eqNullSafe(F.col(compare))
     return marked.filter(keep).drop("_prev")
 
 
-def running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows at or before each row."""
-    keys, order = list(keys), list(order)
-    g = df.withColumn(SPLIT, split).withColumn("_v", value)
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    g = g.withColumn("_local", F.sum("_v").over(w))
-    ws = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        g.groupBy(*keys, SPLIT)
-        .agg(F.sum("_v").alias("_total"))
-        .withColumn("_carry", F.sum("_total").over(ws))
-    )
-    g = _carry_join(g, summary, keys, "_carry")
-    return g.withColumn(out, F.col("_local") + F.coalesce("_carry", F.lit(0))).drop("_v", "_local", "_carry", SPLIT)
-
-
 def magnitude_split(value: str | Column, steps_per_doubling: int = 8) -> Column:
     """A split for ordering by a non-negative number: its magnitude class (monotone)."""
     v = F.col(value) if isinstance(value, str) else value

@@ -120,7 +120,7 @@ def site_attribute_change_counts(feed: DataFrame) -> DataFrame:
     """Per attribute: updates that changed it compared with the key's previous version."""
     attrs = schemas.SITE_ATTRIBUTES
     rows = feed.select(*schemas.SITE_KEY, "op", *ORDER, *attrs)
-    marked = sequence.previous_row(rows, schemas.SITE_KEY, ORDER, ["op", *attrs], _split(), "_prev")
+    marked = sequence.previous_row(rows, schemas.SITE_KEY, ORDER, ["op", *attrs], "_prev", unique="change_seq")
     compared = marked.filter(
         (F.col("op") == "u") & F.col("_prev").isNotNull() & (F.col("_prev.op") != "d")
     )
@@ -146,7 +146,7 @@ def live_sites_by_month(feed: DataFrame, months: tuple[dt.date, dt.date] = HISTO
     first_m = months[0].year * 12 + months[0].month - 1
     last_m = months[1].year * 12 + months[1].month - 1
     rows = feed.select(*schemas.SITE_KEY, "op", *ORDER)
-    nxt = sequence.next_row(rows, schemas.SITE_KEY, ORDER, ["_ab_cdc_updated_at"], _split(), "_next")
+    nxt = sequence.next_row(rows, schemas.SITE_KEY, ORDER, ["_ab_cdc_updated_at"], "_next", unique="change_seq")
     ts = F.col("_ab_cdc_updated_at")
     lo = F.greatest(_month_index(ts), F.lit(first_m))
     hi = F.least(
@@ -191,7 +191,7 @@ def replay_feed_by_sync_batches(changes: DataFrame) -> DataFrame:
     per_key_sync = firsts.groupBy(*key, "sync_at").agg(F.max(version).alias("_best"))
     split = sequence.hour_split("sync_at")
     state = materialize(sequence.running_max(per_key_sync, key, ["sync_at"], F.col("_best"), split, "_state"))
-    state = sequence.previous_row(state, key, ["sync_at"], ["_state"], split, "_prev")
+    state = sequence.previous_row(state, key, ["sync_at"], ["_state"], "_prev")
     live_now = F.col("_state.live").cast("int")
     live_before = F.coalesce(F.col("_prev._state.live").cast("int"), F.lit(0))
     deltas = state.groupBy("sync_at").agg(F.sum(live_now - live_before).alias("_delta"))

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.functions import SERVICE_EPOCH, composite_label, surrogate_key
 from tidemark.operators import sequence
 from tidemark.operators.joins import not_in
+from tidemark.operators.sweep import first_open_interval
 from tidemark.plans import staging
 from tidemark.plans.sql_views import view_sql, with_views
 from tidemark.session import materialize, stored
@@ -196,7 +197,7 @@ def operator_history(staged_history: DataFrame) -> DataFrame:
         return out
     changed = sequence.changed_rows(
         rows.join(renamed, "operator_key", "left_semi"), ["operator_key"], order, "operator",
-        sequence.hour_split("_ab_cdc_updated_at"),
+        unique="change_seq",
     )
     return out.unionByName(
         changed.select("operator_key", "operator", F.col("_ab_cdc_updated_at").alias("operator_modified_at"))
@@ -208,75 +209,55 @@ def site_operator_switches(staged_history: DataFrame) -> DataFrame:
     rows = live(staged_history).select("id", "operator_key", "operator", "_ab_cdc_updated_at", "change_seq")
     changed = sequence.changed_rows(
         rows, ["id"], ["_ab_cdc_updated_at", "change_seq"], "operator_key",
-        sequence.hour_split("_ab_cdc_updated_at"),
+        unique="change_seq",
     )
     return changed.select("id", "operator_key", "operator", F.col("_ab_cdc_updated_at").alias("operator_modified_at"))
 
 
-def county_states(history: DataFrame, columns: list[str]) -> DataFrame:
-    """Every county key of a site at each distinct change time of the site.
+def site_row_periods(history: DataFrame, columns: list[str], deleted: Column) -> DataFrame:
+    """Unbroken periods in which a site's county key is live with equal ``columns``.
 
-    Returns ``id, county_id, t, _at``; ``_at`` has ``live`` and ``columns`` of the key's latest
-    change up to t, and is NULL before its first. It comes from a forward fill over the key's
-    own versions (skew-safe, see ``operators.sequence``).
+    Returns ``id, county_id, row`` (a struct of ``columns``), ``valid_from`` and ``valid_to``,
+    NULL while current. Of several changes of a key at one time the last counts. A delete ends
+    a period, and a reinsert opens a new one.
     """
-    versions = (
-        history.groupBy("id", "county_id", "_ab_cdc_updated_at")
-        .agg(
-            F.max_by(
-                F.struct(F.col("_ab_cdc_deleted_at").isNull().alias("live"), *columns), F.col("change_seq")
-            ).alias("state")
-        )
-        .withColumnRenamed("_ab_cdc_updated_at", "t")
+    row = F.when(~deleted, F.struct(*columns))
+    versions = materialize(
+        history.groupBy(*schemas.SITE_KEY, F.col("_ab_cdc_updated_at").alias("t"))
+        .agg(F.max_by(F.struct(row.alias("row")), "change_seq").alias("_at"))
+        .select(*schemas.SITE_KEY, "t", "_at.row")
     )
-    times = versions.select("id", "t").distinct()
-    counties = versions.select("id", "county_id").distinct()
-    own = counties.select(F.col("id").alias("_id"), "county_id")
-    probes = times.join(own, F.col("id").eqNullSafe(F.col("_id"))).select("id", "county_id", "t", F.lit(None).cast(versions.schema["state"].dataType).alias("state"), F.lit(1).alias("kind"))
-    events = versions.select("id", "county_id", "t", "state", F.lit(0).alias("kind")).unionByName(probes)
-    return sequence.last_value_so_far(
-        events, ["id", "county_id"], ["t", "kind"], F.col("state"), sequence.hour_split("t"), "_at"
-    ).filter(F.col("kind") == 1).select("id", "county_id", "t", "_at")
+    points = sequence.changed_rows(versions, schemas.SITE_KEY, ["t"], "row")
+    bounded = sequence.next_row(points, schemas.SITE_KEY, ["t"], ["t"], "_next").filter("row is not null")
+    return bounded.select(*schemas.SITE_KEY, "row", F.col("t").alias("valid_from"), F.col("_next.t").alias("valid_to"))
 
 
-def site_operator_timeline(staged_history: DataFrame) -> DataFrame:
-    """Per site and each distinct change time of the site: present flag, operator and floor area.
+def site_tenures(staged_history: DataFrame, columns: list[str]) -> DataFrame:
+    """Unbroken periods in which a site is live with equal ``columns``: ``id``, ``row``, ``valid_from``, ``valid_to``.
 
-    The site is present when any county key is live; its operator and ``sqft`` are those of
-    the live key with the lowest county_id, a NULL one last.
+    A site is live while any of its county keys is, and its columns are those of the live key
+    with the lowest county_id, a NULL one last. A sweep over the keys' own periods finds it.
     """
-    filled = county_states(staged_history, ["operator", "sqft"])
-    live_key = F.when(F.coalesce(F.col("_at.live"), F.lit(False)), F.struct(F.col("county_id").isNull(), "county_id"))
-    return filled.groupBy("id", "t").agg(
-        F.min_by(F.col("_at.operator"), live_key).alias("operator"),
-        F.min_by(F.col("_at.sqft"), live_key).alias("sqft"),
-        F.max(F.coalesce(F.col("_at.live"), F.lit(False))).alias("present"),
-    )
+    periods = site_row_periods(staged_history, columns, F.col("_ab_cdc_deleted_at").isNotNull())
+    held = materialize(first_open_interval(periods, "id", "valid_from", "valid_to", "county_id", ["row"]))
+    points = sequence.changed_rows(held, ["id"], ["at"], "held")
+    bounded = sequence.next_row(points, ["id"], ["at"], ["at"], "_next").filter("held is not null")
+    return bounded.select("id", "held.row", F.col("at").alias("valid_from"), F.col("_next.at").alias("valid_to"))
 
 
 def dim_operator_scd(staged_history: DataFrame) -> DataFrame:
     """Type 2 history of each site's operator: one row per unbroken tenure.
 
-    A tenure is a maximal run of the site's change times with the site present and the
-    same operator text; it ends when the operator changes or the site's last live
-    county is deleted. Intervals are [valid_from, valid_to), valid_to NULL while current.
+    A tenure ends when the operator's text changes or the site's last live county is deleted.
+    Intervals are [valid_from, valid_to), valid_to NULL while current.
     """
-    # Each scan reads its input twice (rows and per-split summary); materializing the
-    # timeline keeps the two scans below from recomputing it.
-    timeline = materialize(site_operator_timeline(staged_history).withColumn(
-        "value", F.when(F.col("present"), F.col("operator"))
-    ))
-    split = sequence.hour_split("t")
-    points = sequence.changed_rows(timeline, ["id"], ["t"], "value", split)
-    bounded = sequence.next_row(points, ["id"], ["t"], ["t"], split, "_next")
-    tenures = bounded.filter(F.col("present"))
-    return tenures.select(
+    return site_tenures(staged_history, ["operator"]).select(
         "id",
-        surrogate_key("operator").alias("operator_key"),
-        "operator",
-        F.col("t").alias("valid_from"),
-        F.col("_next.t").alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"),
+        surrogate_key("row.operator").alias("operator_key"),
+        "row.operator",
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
 
 

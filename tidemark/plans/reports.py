@@ -190,10 +190,7 @@ def operator_tenure_lengths(scd: DataFrame, as_of: dt.datetime = TENURE_AS_OF) -
 def operator_succession_groups(switches: DataFrame) -> DataFrame:
     """Operators linked by sites passing between them, grouped as connected components."""
     known = switches.filter(F.col("operator") != UNKNOWN_OPERATOR).select(F.col("operator").alias("node")).distinct()
-    split = sequence.hour_split("operator_modified_at")
-    paired = sequence.previous_row(
-        switches, ["id"], ["operator_modified_at", "operator_key"], ["operator"], split, "_prev"
-    )
+    paired = sequence.previous_row(switches, ["id"], ["operator_modified_at", "operator_key"], ["operator"], "_prev")
     edges = paired.filter(
         F.col("_prev").isNotNull()
         & (F.col("_prev.operator") != UNKNOWN_OPERATOR)

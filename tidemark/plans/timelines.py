@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
@@ -24,22 +24,29 @@ def site_county_moves(feed: DataFrame) -> DataFrame:
 
     A site's first set, its deletion and its return with the same set are no moves. ``move`` is
     ``replaced`` when counties were both added and dropped. NULL counts as a county of its own.
+
+    Only the starts and ends of the counties' live periods are compared. While a site has no
+    live county, its changes wait for its return and are netted with those of that time.
     """
-    live = F.when(F.col("_at.live"), F.struct("county_id"))
-    sets = marts.county_states(feed, []).groupBy("id", "t").agg(F.array_sort(F.collect_set(live)).alias("now"))
-    present = materialize(sets.filter(F.size("now") > 0))
-    paired = sequence.previous_row(present, ["id"], ["t"], ["now"], sequence.hour_split("t"), "_prev")
-    diffs = paired.filter(F.col("_prev").isNotNull()).select(
-        "id", "t", F.array_except("now", "_prev.now").alias("added"), F.array_except("_prev.now", "now").alias("dropped")
+    periods = marts.site_row_periods(feed, ["id"], cdc.is_delete())
+    ends = F.array(F.struct(F.col("valid_from").alias("t"), F.lit(1).alias("step")), F.struct(F.col("valid_to").alias("t"), F.lit(-1).alias("step")))
+    steps = materialize(periods.select("id", "county_id", F.inline(ends)).filter("t is not null"))
+    times = materialize(sequence.running_sum(
+        steps.groupBy("id", "t").agg(F.sum("step").alias("step")), ["id"], ["t"], F.col("step"), sequence.hour_split("t"), "live"
+    ))
+    followed = sequence.next_row(times, ["id"], ["t"], ["t"], "_next")
+    firsts = times.groupBy(F.col("id").alias("_id")).agg(F.min("t").alias("_first"))
+    counted = followed.join(firsts, F.col("id").eqNullSafe(F.col("_id"))).filter("t > _first").select(
+        F.col("id").alias("_id"), F.col("t").alias("_t"), F.when(F.col("live") > 0, F.col("t")).otherwise(F.col("_next.t")).alias("changed_at")
     )
-    move = F.when(F.size("dropped") == 0, "added").when(F.size("added") == 0, "dropped").otherwise("replaced")
-
-    def marked(side: str) -> Column:
-        return F.transform(side, lambda c: F.struct(c["county_id"].alias("county_id"), F.lit(side).alias("action")))
-
-    return diffs.select("id", F.col("t").alias("changed_at"), move.alias("move"), F.explode(F.concat(marked("added"), marked("dropped"))).alias("c")).select(
-        "id", "changed_at", "c.county_id", "c.action", "move"
+    net = (
+        steps.join(counted, F.col("id").eqNullSafe(F.col("_id")) & (F.col("t") == F.col("_t")))
+        .filter("changed_at is not null").groupBy("id", "changed_at", "county_id").agg(F.sum("step").alias("step")).filter("step != 0")
     )
+    both = Window.partitionBy("id", "changed_at")
+    action = F.when(F.col("step") > 0, "added").otherwise("dropped")
+    move = F.when(F.min("step").over(both) > 0, "added").when(F.max("step").over(both) < 0, "dropped").otherwise("replaced")
+    return net.select("id", "changed_at", "county_id", action.alias("action"), move.alias("move"))
 
 
 def operator_portfolio_timeline(
@@ -52,10 +59,9 @@ def operator_portfolio_timeline(
     """
     index = lambda ts: F.year(ts) * 12 + F.month(ts) - 1
     first, last = (m.year * 12 + m.month - 1 for m in months)
-    timeline = materialize(marts.site_operator_timeline(staged_history))
-    spans = sequence.next_row(timeline, ["id"], ["t"], ["t"], sequence.hour_split("t"), "_next").filter("present").select(
-        "operator", "sqft", F.greatest(index("t"), F.lit(first)).alias("lo"),
-        F.least(F.coalesce(index("_next.t") - 1, F.lit(last)), F.lit(last)).alias("hi"),
+    spans = marts.site_tenures(staged_history, ["operator", "sqft"]).select(
+        "row.operator", "row.sqft", F.greatest(index("valid_from"), F.lit(first)).alias("lo"),
+        F.least(F.coalesce(index("valid_to") - 1, F.lit(last)), F.lit(last)).alias("hi"),
     )
     held = spans.filter("lo <= hi").select("operator", "sqft", F.explode(F.sequence("lo", "hi")).alias("m"))
     month = F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))
@@ -70,20 +76,9 @@ def dim_site_scd(feed: DataFrame) -> DataFrame:
     Of several changes of a key at one time the last counts. A delete ends a version, and a
     reinsert opens a new one. ``[valid_from, valid_to)`` is open-ended while current.
     """
-    row = F.when(~cdc.is_delete(), F.struct(*schemas.SITE_ATTRIBUTES))
-    versions = materialize(
-        feed.groupBy(*schemas.SITE_KEY, F.col("_ab_cdc_updated_at").alias("t"))
-        .agg(F.max_by(F.struct(row.alias("row")), "change_seq").alias("_at"))
-        .select(*schemas.SITE_KEY, "t", "_at.row")
-    )
-    split = sequence.hour_split("t")
-    points = sequence.changed_rows(versions, schemas.SITE_KEY, ["t"], "row", split)
-    bounded = sequence.next_row(points, schemas.SITE_KEY, ["t"], ["t"], split, "_next").filter("row is not null")
+    periods = marts.site_row_periods(feed, schemas.SITE_ATTRIBUTES, cdc.is_delete())
     values = [c if c in schemas.SITE_KEY else f"row.{c}" for c in schemas.SITE_COLUMNS]
-    return bounded.select(
-        *values, F.col("t").alias("valid_from"), F.col("_next.t").alias("valid_to"),
-        F.col("_next").isNull().alias("is_current"),
-    )
+    return periods.select(*values, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
 
 
 def site_cohort_survival(feed: DataFrame, last: dt.date = PORTFOLIO_MONTHS[1]) -> DataFrame:

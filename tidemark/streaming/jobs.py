@@ -258,7 +258,7 @@ def edit_sessions(feed: DataFrame, gap: dt.timedelta = SESSION_GAP_DELTA) -> Dat
     rows = feed.select("id", "_ab_cdc_updated_at", "change_seq")
     order = ["_ab_cdc_updated_at", "change_seq"]
     split = sequence.hour_split("_ab_cdc_updated_at")
-    marked = materialize(sequence.previous_row(rows, ["id"], order, ["_ab_cdc_updated_at"], split, "_prev"))
+    marked = materialize(sequence.previous_row(rows, ["id"], order, ["_ab_cdc_updated_at"], "_prev", unique="change_seq"))
     gap_micros = int(gap.total_seconds() * 1_000_000)
     starts = F.col("_prev").isNull() | (
         F.unix_micros("_ab_cdc_updated_at") - F.unix_micros("_prev._ab_cdc_updated_at") >= gap_micros
