@@ -55,32 +55,21 @@ def test_next_row(events, split_rows):
     compare(events, "nx", F.lead("v"), got)
 
 
-def test_last_value_so_far(events):
-    got = sequence.last_value_so_far(events, ["k"], ORDER, F.col("v"), sequence.hour_split("t"), "f")
-    want_expr = F.last("v", ignorenulls=True)
-    want = {r["seq"]: r["want"] for r in events.withColumn(
-        "want", want_expr.over(Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0))
-    ).collect()}
-    assert {r["seq"]: r["f"] for r in got.collect()} == want
-
-
-def test_next_value_after(events):
-    got = sequence.next_value_after(events, ["k"], ORDER, F.col("v"), sequence.hour_split("t"), "f")
-    want = {r["seq"]: r["want"] for r in events.withColumn(
-        "want", F.first("v", ignorenulls=True).over(
-            Window.partitionBy("k").orderBy(*ORDER).rowsBetween(1, Window.unboundedFollowing))
-    ).collect()}
-    assert {r["seq"]: r["f"] for r in got.collect()} == want
-
-
-def test_running_max_and_sum(events):
-    frame = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    want_max = {r["seq"]: r["w"] for r in events.withColumn("w", F.max("n").over(frame)).collect()}
-    want_sum = {r["seq"]: r["w"] for r in events.withColumn("w", F.sum("n").over(frame)).collect()}
-    got_max = sequence.running_max(events, ["k"], ORDER, F.col("n"), sequence.hour_split("t"), "m")
-    got_sum = sequence.running_sum(events, ["k"], ORDER, F.col("n"), sequence.hour_split("t"), "s")
-    assert {r["seq"]: r["m"] for r in got_max.collect()} == want_max
-    assert {r["seq"]: r["s"] for r in got_sum.collect()} == want_sum
+@pytest.mark.parametrize("split_rows", [sequence.SPLIT_ROWS, 70])
+def test_running(events, split_rows):
+    so_far = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("k").orderBy(*ORDER).rowsBetween(1, Window.unboundedFollowing)
+    wanted = events.select(
+        "seq", F.last("v", ignorenulls=True).over(so_far).alias("f"), F.max("n").over(so_far).alias("m"),
+        F.sum("n").over(so_far).alias("s"), F.bit_xor("n").over(so_far).alias("x"),
+    )
+    got = sequence.running(events, ["k"], ORDER, {
+        "f": ("last", F.col("v")), "m": ("max", F.col("n")), "s": ("sum", F.col("n")), "x": ("xor", F.col("n")),
+    }, split_rows)
+    assert sorted(got.select(*wanted.columns).collect()) == sorted(wanted.collect())
+    ahead = sequence.running(events, ["k"], ORDER, {"f": ("next", F.col("v"))}, split_rows, "seq", ahead=True)
+    want = {r["seq"]: r["f"] for r in events.withColumn("f", F.first("v", ignorenulls=True).over(after)).collect()}
+    assert {r["seq"]: r["f"] for r in ahead.collect()} == want
 
 
 @pytest.mark.parametrize("split_rows", [sequence.SPLIT_ROWS, 70])

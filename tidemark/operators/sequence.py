@@ -4,18 +4,16 @@ A plain window partitioned by key sends every row of a key to one task. In a
 change feed one site, one operator or the NULL operator can hold a large share of
 all rows, so that task would carry it alone.
 
-Scans for a neighbouring row (:func:`previous_row`, :func:`next_row`, :func:`changed_rows`)
-cut the rows of a hot key into ranges of its order, wherever its rows lie, and copy the one
-row at each cut into the range beside it. The window then finds every neighbour inside its
-own range, in a single read and a single shuffle of the input.
-
-Running scans split each key's rows by a *split* column that never decreases along the
-order (such as the hour of the change time), run the window inside (key, split) groups, and
-carry the boundary value across splits from a per-(key, split) summary. The summary is a
-partial aggregate, one row per key and split, so the carry step stays small even for the
-hottest key.
-
-Every function keeps all input rows and adds its output columns.
+These scans cut the rows of a hot key into ranges of its order, wherever its rows lie. Scans
+for a neighbouring row copy the one row at each cut into the range beside it, so every
+neighbour is found inside a range, in a single read and a single shuffle of the input.
+Running scans add to each range what the earlier ranges of its key come to, from a summary
+with one row per range. Without a hot key each scan is one ordinary window.
+
+Every function keeps all input rows and adds its output columns. ``order`` must be a total
+order within the key (end it with a unique column); NULL is a key of its own. Keys with more
+than about ``split_rows`` rows are spread over several tasks. ``unique`` names a column that no
+two rows share, if there is one; finding hot keys then costs less.
 """
 
 from __future__ import annotations
@@ -27,39 +25,31 @@ from pyspark.sql import functions as F
 
 from tidemark.session import materialize
 
-SPLIT = "_split"
 # Keys with more rows than this are cut; a window sorts a range of about as many rows in a task.
 SPLIT_ROWS = 1_000_000
 SAMPLED_PER_SPLIT = 64
 MOST_CUTS = 1000
 
-# Running aggregates: the window function, and how a carried value joins a local one.
-TOTALS = {
-    "sum": (F.sum, lambda a, b: a + b),
-    "max": (F.max, lambda a, b: F.greatest(a, b)),
-    "xor": (F.bit_xor, lambda a, b: a.bitwiseXOR(b)),
+# Running aggregates: over a window, over a range with its order, and joined with the earlier ranges.
+RUNNING = {
+    "sum": (F.sum, lambda v, at: F.sum(v), lambda own, carried: own + carried),
+    "max": (F.max, lambda v, at: F.max(v), F.greatest),
+    "xor": (F.bit_xor, lambda v, at: F.bit_xor(v), lambda own, carried: own.bitwiseXOR(carried)),
+    "last": (
+        lambda v: F.last(v, ignorenulls=True), lambda v, at: F.max_by(v, F.when(F.col(v).isNotNull(), F.col(at))),
+        lambda own, carried: own,
+    ),
+    "next": (
+        lambda v: F.last(v, ignorenulls=True), lambda v, at: F.min_by(v, F.when(F.col(v).isNotNull(), F.col(at))),
+        lambda own, carried: own,
+    ),
 }
 
 
-def hour_split(ts: str | Column) -> Column:
-    """Default split: the hour of a timestamp (monotone in time order)."""
-    return F.date_trunc("hour", F.col(ts) if isinstance(ts, str) else ts)
-
-
 def _order_struct(order: Sequence[str]) -> Column:
     return F.struct(*[F.col(c) for c in order])
 
 
-def _carry_join(df: DataFrame, summary: DataFrame, keys: Sequence[str], carry: str) -> DataFrame:
-    """Attach summary[carry] to df on (keys, split), NULL keys matching NULL keys."""
-    renamed = summary.select(
-        *[F.col(k).alias(f"_c_{k}") for k in keys], F.col(SPLIT).alias("_c_split"), F.col(carry)
-    )
-    cond = [df[k].eqNullSafe(renamed[f"_c_{k}"]) for k in keys] + [df[SPLIT] == renamed["_c_split"]]
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_c_{k}" for k in keys], "_c_split")
-
-
 def hot_key_cuts(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], split_rows: int,
     unique: str | None,
@@ -89,6 +79,22 @@ def hot_key_cuts(
     return None if cuts.isEmpty() else cuts
 
 
+def _ranged(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: dict[str, Column], cuts: DataFrame, ahead: bool
+) -> DataFrame:
+    """The rows as ``_key``, ``_at``, ``values`` and ``_row``, with the number of their ``_range``.
+
+    A range ends with its cut or, when looking ahead, starts with it. ``cuts`` has at most MOST_CUTS rows.
+    """
+    per_key = F.broadcast(cuts.groupBy("_key").agg(F.collect_list("_at").alias("_cuts")))
+    held = df.select(
+        F.struct(*keys).alias("_key"), _order_struct(order).alias("_at"), F.struct(*df.columns).alias("_row"),
+        *[value.alias(name) for name, value in values.items()],
+    ).join(per_key, "_key", "left")
+    passed = F.filter("_cuts", lambda cut: cut <= F.col("_at") if ahead else cut < F.col("_at"))
+    return held.withColumn("_range", F.coalesce(F.size(passed), F.lit(0))).withColumn("_hot", F.col("_cuts").isNotNull()).drop("_cuts")
+
+
 def _neighbour(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str, split_rows: int,
     unique: str | None, ahead: bool,
@@ -98,15 +104,8 @@ def _neighbour(
     cuts = hot_key_cuts(df, keys, order, cols, split_rows, unique)
     if cuts is None:
         return df.withColumn(out, shift(F.struct(*cols)).over(Window.partitionBy(*keys).orderBy(*order)))
-    # At most MOST_CUTS rows. A range ends with its cut when looking back and starts with it when
-    # looking ahead; the cut's copy stands first, or last, in the range on its other side.
-    per_key = F.broadcast(cuts.groupBy("_key").agg(F.collect_list("_at").alias("_cuts")))
-    held = df.select(
-        F.struct(*keys).alias("_key"), _order_struct(order).alias("_at"), F.struct(*cols).alias("_v"),
-        F.struct(*df.columns).alias("_row"),
-    ).join(per_key, "_key", "left")
-    passed = F.filter("_cuts", lambda cut: cut <= F.col("_at") if ahead else cut < F.col("_at"))
-    rows = held.withColumn("_range", F.coalesce(F.size(passed), F.lit(0))).drop("_cuts")
+    # The copy of a cut stands first, or last when looking ahead, in the range on its other side.
+    rows = _ranged(df, keys, order, {"_v": F.struct(*cols)}, cuts, ahead)
     copies = cuts.select("_key", "_at", "_v", (F.col("_nth") if ahead else F.col("_nth") + 1).alias("_range"))
     within = Window.partitionBy("_key", "_range").orderBy("_at")
     scanned = rows.unionByName(copies, allowMissingColumns=True).withColumn("_near", shift("_v").over(within))
@@ -117,12 +116,7 @@ def previous_row(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], out: str,
     split_rows: int = SPLIT_ROWS, unique: str | None = None,
 ) -> DataFrame:
-    """Add ``out``: a struct of ``cols`` from the previous row of the key, NULL for the first.
-
-    ``order`` must be a total order within the key (end it with a unique column). Keys with
-    more than about ``split_rows`` rows are spread over several tasks. ``unique`` names a column
-    that no two rows share, if there is one; finding such keys then costs less.
-    """
+    """Add ``out``: a struct of ``cols`` from the previous row of the key, NULL for the first."""
     return _neighbour(df, keys, order, cols, out, split_rows, unique, ahead=False)
 
 
@@ -134,84 +128,41 @@ def next_row(
     return _neighbour(df, keys, order, cols, out, split_rows, unique, ahead=True)
 
 
-def last_value_so_far(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
-) -> DataFrame:
-    """Add ``out``: the last non-NULL ``value`` at or before each row of the key."""
-    keys, order = list(keys), list(order)
-    g = df.withColumn(SPLIT, split).withColumn("_v", value)
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    g = g.withColumn("_local", F.last("_v", ignorenulls=True).over(w))
-    ws = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        g.groupBy(*keys, SPLIT)
-        .agg(F.max_by("_v", F.when(F.col("_v").isNotNull(), _order_struct(order))).alias("_tail"))
-        .withColumn("_carry", F.last("_tail", ignorenulls=True).over(ws))
-    )
-    g = _carry_join(g, summary, keys, "_carry")
-    return g.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
-
-
-def next_value_after(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
-) -> DataFrame:
-    """Add ``out``: the first non-NULL ``value`` strictly after each row of the key.
-
-    Evaluated as the last non-NULL value before the row in descending order: a frame
-    growing from the partition start, which Spark updates incrementally (a frame
-    reaching to the partition end would be re-evaluated for every row).
-    """
-    keys, order = list(keys), list(order)
-    g = df.withColumn(SPLIT, split).withColumn("_v", value)
-    desc = [F.col(c).desc() for c in order]
-    w = Window.partitionBy(*keys, SPLIT).orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
-    g = g.withColumn("_local", F.last("_v", ignorenulls=True).over(w))
-    ws = Window.partitionBy(*keys).orderBy(F.col(SPLIT).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    summary = (
-        g.groupBy(*keys, SPLIT)
-        .agg(F.min_by("_v", F.when(F.col("_v").isNotNull(), _order_struct(order))).alias("_head"))
-        .withColumn("_carry", F.last("_head", ignorenulls=True).over(ws))
-    )
-    g = _carry_join(g, summary, keys, "_carry")
-    return g.withColumn(out, F.coalesce("_local", "_carry")).drop("_v", "_local", "_carry", SPLIT)
-
-
-def running_totals(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, Column]], split: Column
+def running(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], totals: dict[str, tuple[str, Column]],
+    split_rows: int = SPLIT_ROWS, unique: str | None = None, ahead: bool = False,
 ) -> DataFrame:
     """Add running aggregates over the key's rows at or before each row.
 
-    ``totals`` maps each new column to (``"sum"``, ``"max"`` or ``"xor"``, value). NULL keys are
-    keys of their own; ``split`` must not be NULL.
+    ``totals`` maps each new column to a kind and a value: ``"sum"``, ``"max"``, ``"xor"`` or
+    ``"last"`` (the last value that is not NULL). With ``ahead``, and the kind ``"next"``, it is the
+    first value after each row that is not NULL.
     """
     keys, order = list(keys), list(order)
-    g = df.withColumn(SPLIT, split).withColumns({f"_v_{name}": value for name, (_, value) in totals.items()})
-    here = Window.partitionBy(*keys, SPLIT).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    before = Window.partitionBy(*keys).orderBy(SPLIT).rowsBetween(Window.unboundedPreceding, -1)
-    local = g.withColumns({name: TOTALS[how][0](f"_v_{name}").over(here) for name, (how, _) in totals.items()})
-    summary = g.groupBy(*keys, SPLIT).agg(*[TOTALS[how][0](f"_v_{name}").alias(f"_t_{name}") for name, (how, _) in totals.items()])
-    carried = summary.select(*keys, SPLIT, F.struct(
-        *[TOTALS[how][0](f"_t_{name}").over(before).alias(name) for name, (how, _) in totals.items()]
-    ).alias("_carry"))
-    joined = _carry_join(local, carried, keys, "_carry")
-    return joined.withColumns({
-        name: F.coalesce(TOTALS[how][1](F.col(name), F.col(f"_carry.{name}")), F.col(name), F.col(f"_carry.{name}"))
-        for name, (how, _) in totals.items()
-    }).drop(*[f"_v_{name}" for name in totals], "_carry", SPLIT)
-
-
-def running_max(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
-) -> DataFrame:
-    """Add ``out``: the greatest ``value`` at or before each row of the key."""
-    return running_totals(df, keys, order, {out: ("max", value)}, split)
+    kinds = {name: RUNNING[kind] for name, (kind, _) in totals.items()}
+    first, last = Window.unboundedPreceding, -1 if ahead else 0
 
+    def sort(*names: str) -> list[Column]:
+        # A frame that grows from the partition's start is updated row by row, so looking ahead
+        # is looking back in descending order.
+        return [F.col(name).desc() if ahead else F.col(name).asc() for name in names]
 
-def running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, split: Column, out: str
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the key's rows at or before each row."""
-    return running_totals(df, keys, order, {out: ("sum", value)}, split)
+    cuts = hot_key_cuts(df, keys, order, order[:1], split_rows, unique)
+    if cuts is None:
+        window = Window.partitionBy(*keys).orderBy(*sort(*order)).rowsBetween(first, last)
+        values = df.withColumns({f"_v_{name}": value for name, (_, value) in totals.items()})
+        return values.withColumns({name: kinds[name][0](f"_v_{name}").over(window) for name in totals}).drop(*[f"_v_{name}" for name in totals])
+    rows = _ranged(df, keys, order, {f"_v_{name}": value for name, (_, value) in totals.items()}, cuts, ahead)
+    window = Window.partitionBy("_key", "_range").orderBy(*sort("_at")).rowsBetween(first, last)
+    earlier = Window.partitionBy("_key").orderBy(*sort("_range")).rowsBetween(first, -1)
+    # One row for each range of a hot key.
+    ranges = rows.filter("_hot").groupBy("_key", "_range").agg(*[kinds[name][1](f"_v_{name}", "_at").alias(name) for name in totals])
+    carried = ranges.select("_key", "_range", *[kinds[name][0](name).over(earlier).alias(f"_c_{name}") for name in totals])
+    local = rows.withColumns({name: kinds[name][0](f"_v_{name}").over(window) for name in totals})
+    joined = local.join(F.broadcast(carried), ["_key", "_range"], "left")
+    return joined.select("_row.*", *[
+        F.coalesce(kinds[name][2](F.col(name), F.col(f"_c_{name}")), F.col(name), F.col(f"_c_{name}")).alias(name) for name in totals
+    ])
 
 
 def changed_rows(
@@ -225,9 +176,3 @@ def changed_rows(
     marked = previous_row(df, keys, order, [compare], "_prev", split_rows, unique)
     keep = F.col("_prev").isNull() | ~F.col(f"_prev.{compare}").eqNullSafe(F.col(compare))
     return marked.filter(keep).drop("_prev")
-
-
-def magnitude_split(value: str | Column, steps_per_doubling: int = 8) -> Column:
-    """A split for ordering by a non-negative number: its magnitude class (monotone)."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.floor(F.log2(F.greatest(v.cast("double"), F.lit(0.0)) + 1) * steps_per_doubling).cast("long")

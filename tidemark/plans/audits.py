@@ -24,10 +24,6 @@ AS_OF_DEFAULT = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 HISTORY_MONTHS = (dt.date(2023, 1, 1), dt.date(2024, 12, 1))
 
 
-def _split():
-    return sequence.hour_split("_ab_cdc_updated_at")
-
-
 def sites_as_of_time(feed: DataFrame, at: dt.datetime = AS_OF_DEFAULT) -> DataFrame:
     """The site table at time ``at``: latest change per key at or before it, deletes absent."""
     return cdc.state_as_of(feed, F.lit(at).cast("timestamp"))
@@ -89,7 +85,9 @@ def reinserted_sites(feed: DataFrame) -> DataFrame:
     """Deletes followed, later in the key's order, by an insert or snapshot read of the key."""
     rows = feed.select(*schemas.SITE_KEY, "op", *ORDER)
     insert_time = F.when(F.col("op").isin(*INSERTS), F.col("_ab_cdc_updated_at"))
-    marked = sequence.next_value_after(rows, schemas.SITE_KEY, ORDER, insert_time, _split(), "reinserted_at")
+    marked = sequence.running(
+        rows, schemas.SITE_KEY, ORDER, {"reinserted_at": ("next", insert_time)}, unique="change_seq", ahead=True
+    )
     return marked.filter((F.col("op") == "d") & F.col("reinserted_at").isNotNull()).select(
         *schemas.SITE_KEY, F.col("_ab_cdc_updated_at").alias("deleted_at"), "reinserted_at"
     )
@@ -189,8 +187,7 @@ def replay_feed_by_sync_batches(changes: DataFrame) -> DataFrame:
     key = schemas.SITE_KEY
     version = F.struct("_ab_cdc_updated_at", "change_seq", (~F.col("is_delete")).alias("live"))
     per_key_sync = firsts.groupBy(*key, "sync_at").agg(F.max(version).alias("_best"))
-    split = sequence.hour_split("sync_at")
-    state = materialize(sequence.running_max(per_key_sync, key, ["sync_at"], F.col("_best"), split, "_state"))
+    state = materialize(sequence.running(per_key_sync, key, ["sync_at"], {"_state": ("max", F.col("_best"))}))
     state = sequence.previous_row(state, key, ["sync_at"], ["_state"], "_prev")
     live_now = F.col("_state.live").cast("int")
     live_before = F.coalesce(F.col("_prev._state.live").cast("int"), F.lit(0))

@@ -59,14 +59,12 @@ def nearest_rank_quantiles(df: DataFrame, group: str, value: str, quantiles: dic
     """Exact nearest-rank quantiles per group: the smallest v with at least q of values <= v.
 
     Values are first counted per (group, value), a partial aggregate; cumulative
-    counts then run over distinct values with the skew-safe running sum (split by
-    the value's magnitude), so one large group is not sorted in a single task.
+    counts then run over distinct values with the skew-safe running sum, so one large
+    group is not sorted in a single task.
     """
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
     counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    cum = sequence.running_sum(
-        counts, [group], [value], F.col("_c"), sequence.magnitude_split(value), "_cum"
-    )
+    cum = sequence.running(counts, [group], [value], {"_cum": ("sum", F.col("_c"))})
     sizes = counts.groupBy(group).agg(F.sum("_c").alias("n"))
     ranked = cum.join(sizes, group)
     picks = [

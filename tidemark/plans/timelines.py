@@ -31,8 +31,8 @@ def site_county_moves(feed: DataFrame) -> DataFrame:
     periods = marts.site_row_periods(feed, ["id"], cdc.is_delete())
     ends = F.array(F.struct(F.col("valid_from").alias("t"), F.lit(1).alias("step")), F.struct(F.col("valid_to").alias("t"), F.lit(-1).alias("step")))
     steps = materialize(periods.select("id", "county_id", F.inline(ends)).filter("t is not null"))
-    times = materialize(sequence.running_sum(
-        steps.groupBy("id", "t").agg(F.sum("step").alias("step")), ["id"], ["t"], F.col("step"), sequence.hour_split("t"), "live"
+    times = materialize(sequence.running(
+        steps.groupBy("id", "t").agg(F.sum("step").alias("step")), ["id"], ["t"], {"live": ("sum", F.col("step"))}
     ))
     followed = sequence.next_row(times, ["id"], ["t"], ["t"], "_next")
     firsts = times.groupBy(F.col("id").alias("_id")).agg(F.min("t").alias("_first"))

@@ -253,18 +253,17 @@ def stream_late_change_alerts_job(spark: SparkSession, source_dir: str) -> DataF
 def edit_sessions(feed: DataFrame, gap: dt.timedelta = SESSION_GAP_DELTA) -> DataFrame:
     """Sessions of each site's changes: a gap of ``gap`` or more starts a new session.
 
-    The scans are skew-safe: a constantly edited site is split by hour.
+    The scans are skew-safe: the changes of a constantly edited site are cut into ranges.
     """
     rows = feed.select("id", "_ab_cdc_updated_at", "change_seq")
     order = ["_ab_cdc_updated_at", "change_seq"]
-    split = sequence.hour_split("_ab_cdc_updated_at")
     marked = materialize(sequence.previous_row(rows, ["id"], order, ["_ab_cdc_updated_at"], "_prev", unique="change_seq"))
     gap_micros = int(gap.total_seconds() * 1_000_000)
     starts = F.col("_prev").isNull() | (
         F.unix_micros("_ab_cdc_updated_at") - F.unix_micros("_prev._ab_cdc_updated_at") >= gap_micros
     )
-    opened = sequence.last_value_so_far(
-        marked, ["id"], order, F.when(starts, F.col("_ab_cdc_updated_at")), split, "session_start"
+    opened = sequence.running(
+        marked, ["id"], order, {"session_start": ("last", F.when(starts, F.col("_ab_cdc_updated_at")))}, unique="change_seq"
     )
     return opened.groupBy("id", "session_start").agg(
         F.max("_ab_cdc_updated_at").alias("session_end"), F.count(F.lit(1)).alias("changes")
