@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from tidemark.llm.prefix_trie import prefix_trie
+from tidemark.llm.prefix_trie import prefix_trie, rank_list
 
 COLUMNS = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
 
@@ -55,3 +55,14 @@ def test_missing_values_and_repeated_rows(spark):
     got = {tuple(r) for r in prefix_trie(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == trie_in_memory({1: [("", "first"), ("user", "")], 2: [("", "first"), ("", "first")]})
     assert prefix_trie(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_list_ranks(spark):
+    rnd = random.Random(2)
+    names = [(rnd.randrange(100_000), e) for e in range(-1, 900)]
+    rnd.shuffle(names)
+    sizes = [rnd.randrange(1, 5) for _ in names]
+    onward = [*names[1:], (names[-1][0], -2)]
+    rows = [(*name, size, *after) for name, size, after in zip(names, sizes, onward)]
+    got = rank_list(spark.createDataFrame(rows, "c long, e int, size long, next_c long, next_e int")).collect()
+    assert {(r["c"], r["e"]): r["rank"] for r in got} == {name: sum(sizes[n:]) for n, name in enumerate(names)}

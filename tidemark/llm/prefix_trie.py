@@ -15,6 +15,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,9 @@ ID_BLOCK_BITS = 12
 # Arcs of the tour that one task adds up.
 TOUR_RANGE = 50_000
 NODE = ["depth", "x", "y"]
-PATH_START = -1
+PATH_START, NOWHERE = -1, -2
+# List elements are shortened in blocks of this many bits of their names' two numbers.
+BLOCK_BITS = (12, 8)
 
 
 def turn_paths(turns: DataFrame) -> DataFrame:
@@ -81,24 +85,47 @@ def member_digests(ends: DataFrame) -> DataFrame:
     return streamed.mapInArrow(digest, "depth int, x long, y long, ends_sha256 string")
 
 
+def shorten(rows: pd.DataFrame) -> pd.DataFrame:
+    """Let each element of a block of the list point to where the list leaves the block.
+
+    ``size`` becomes the distance to there. ``entered`` marks the elements that the list comes to
+    from outside; only they can be the target of another block's element.
+    """
+    count = len(rows)
+    following = pd.MultiIndex.from_frame(rows[["c", "e"]]).get_indexer(pd.MultiIndex.from_frame(rows[["next_c", "next_e"]]))
+    size, inside = rows["size"].to_numpy(), following >= 0
+    last, distance = np.where(inside, following, np.arange(count)), np.where(inside, size, 0)
+    while inside[last].any():
+        distance, last = distance + distance[last], last[last]
+    entered = np.ones(count, bool)
+    entered[following[inside]] = False
+    leaving = rows[["next_c", "next_e"]].to_numpy()[last]
+    return rows.assign(size=distance + size[last], next_c=leaving[:, 0], next_e=leaving[:, 1], entered=entered)
+
+
 def rank_list(elements: DataFrame) -> DataFrame:
     """``c, e, rank``: the total ``size`` from each element to the end of the linked list.
 
-    ``elements`` has ``c, e, size`` and the next element's ``next_c, next_e``, NULL at the end. In
-    each round an element jumps over its next one and takes on its size and its next, so the
-    distance doubles. Rounds are checkpointed.
+    ``elements`` has ``c, e, size`` and the next element's ``next_c, next_e``; at the end of the list
+    no element has that name. The list is first shortened inside blocks of neighbouring names,
+    which often follow one another. Then the remaining elements jump: in each round an element
+    takes on the size and the next of its next one, so the distance doubles. Rounds are checkpointed.
     """
-    state = materialize(elements.withColumnRenamed("size", "rank"))
-    while not state.filter("next_c is not null").isEmpty():
+    block = [F.shiftright("c", BLOCK_BITS[0]).alias("c_block"), F.shiftright("e", BLOCK_BITS[1]).alias("e_block")]
+    short = materialize(elements.groupBy(*block).applyInPandas(
+        lambda rows: shorten(rows), "c long, e int, size long, next_c long, next_e int, entered boolean"
+    ))
+    state = materialize(short.filter("entered").select("c", "e", F.col("size").alias("rank"), "next_c", "next_e", F.lit(True).alias("moved")))
+    while not state.filter("moved").isEmpty():
         onward = state.select(
-            F.col("c").alias("next_c"), F.col("e").alias("next_e"), F.col("rank").alias("further"),
-            F.col("next_c").alias("then_c"), F.col("next_e").alias("then_e"),
-        )
-        jumped = state.filter("next_c is not null").join(onward, ["next_c", "next_e"]).select(
-            "c", "e", (F.col("rank") + F.col("further")).alias("rank"), F.col("then_c").alias("next_c"), F.col("then_e").alias("next_e")
+            F.col("c").alias("next_c"), F.col("e").alias("next_e"), F.col("rank").alias("further"), F.struct("next_c", "next_e").alias("then")
         )
-        state = materialize(state.filter("next_c is null").unionByName(jumped))
-    return state.select("c", "e", "rank")
+        state = materialize(state.drop("moved").join(onward, ["next_c", "next_e"], "left").select(
+            "c", "e", (F.col("rank") + F.coalesce("further", F.lit(0))).alias("rank"), F.coalesce("then.next_c", "next_c").alias("next_c"),
+            F.coalesce("then.next_e", "next_e").alias("next_e"), F.col("then").isNotNull().alias("moved"),
+        ))
+    onward = state.select(F.col("c").alias("next_c"), F.col("e").alias("next_e"), "rank")
+    return short.join(onward, ["next_c", "next_e"], "left").select("c", "e", (F.col("size") + F.coalesce("rank", F.lit(0))).alias("rank"))
 
 
 def trie_nodes(paths: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -148,15 +175,15 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     exits = materialize(held.withColumn("e", F.coalesce("resumes", "below", F.lit(PATH_START))))
     to_sibling = F.col("next_sibling").isNotNull()
     after_exit = exits.select(
-        "c", "e", "depth", F.lit(1).cast("long").alias("size"), F.coalesce("next_sibling", "parent").alias("next_c"),
-        F.when(to_sibling, F.lit(PATH_START)).when(F.col("parent").isNotNull(), F.col("depth") - 1).alias("next_e"),
+        "c", "e", "depth", F.lit(1).cast("long").alias("size"), F.coalesce("next_sibling", "parent", "c").alias("next_c"),
+        F.when(to_sibling, PATH_START).when(F.col("parent").isNotNull(), F.col("depth") - 1).otherwise(NOWHERE).alias("next_e"),
     )
     ways = exits.groupBy("c").agg(
         F.min("depth").alias("top"), F.max("depth").alias("bottom"), F.max_by("first_child", "depth").alias("next_c")
     )
     entries = ways.select(
         "c", F.lit(PATH_START).alias("e"), F.lit(2**31 - 1).alias("depth"), (F.col("bottom") - F.col("top") + 1).cast("long").alias("size"),
-        "next_c", F.when(F.col("next_c").isNotNull(), F.lit(PATH_START)).alias("next_e"),
+        "next_c", F.lit(PATH_START).alias("next_e"),
     )
     stretches = after_exit.unionByName(entries).groupBy("c", "e").agg(
         F.sum("size").alias("size"), F.min_by(F.struct("next_c", "next_e"), "depth").alias("next")
