@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from tidemark import schemas
 from tidemark.operators import cdc
+from tidemark.plans import build
 from tidemark.sources import tables
 from tidemark.streaming import jobs
+from tidemark.streaming.partitioned import PartitionedTable
+from tidemark.streaming.refresh import ModelRefresh
 
 
 def rows(df):
@@ -55,7 +58,6 @@ def test_replica_survives_restart(spark, parts, scratch):
     jobs.stream_sites_current(spark, stream_of(spark, folder), scratch)
     land(pieces, folder, 4)
     final = jobs.stream_sites_current(spark, stream_of(spark, folder), scratch)  # restart from checkpoint
-    assert len(jobs.committed_batches(spark, f"{scratch}/updates")) >= 4
     assert rows(final) == rows(cdc.current_state(tables.decode_change_feed(raw)))
 
 
@@ -106,3 +108,56 @@ def test_sessions_match_batch(spark, parts, scratch):
     got = jobs.stream_site_edit_sessions(spark, stream_of(spark, folder), scratch)
     assert rows(got) == rows(jobs.edit_sessions(feed).select("id", "session_start", "session_end", "changes"))
     assert got.agg(F.sum("changes")).first()[0] == feed.count()
+
+
+def test_refreshed_models_equal_full_builds(spark, data_root, scratch):
+    """After a batch, a replay included, each model equals its full build over all changes so far."""
+    landed = tables.read_profile_landed(spark, os.path.join(data_root, "sf0.001"))
+    first = [
+        change(1, "c", 1, "001", ts(1), operator="A"), change(2, "c", 1, "003", ts(1), operator="B"),
+        change(3, "c", 2, "001", ts(2), operator=None), change(4, "c", 3, "001", ts(2), operator="A"),
+    ]
+    batches = [
+        first, [change(5, "d", 1, "001", ts(3)), change(6, "u", 3, "001", ts(4), operator="C")],
+        [first[0], change(7, "d", 2, "001", ts(5)), change(8, "c", 4, "001", ts(1, 5), operator="D", state="Ohio", state_abb="OH", state_id="39")],
+        [], [change(9, "c", 2, "001", ts(9), operator="E")],
+    ]
+    refresh, seen = ModelRefresh(spark, f"{scratch}/stream", landed, partitions=16), []
+    for number, batch in enumerate(batches):
+        seen += batch
+        raw = changes_frame(spark, batch)
+        refresh.apply(raw, number)
+        if number == 2:
+            refresh.apply(raw, number)
+        if number in (0, 3):
+            continue
+        full = build.build_models(
+            spark, tables.decode_change_feed(changes_frame(spark, seen)), landed, build.Warehouse(spark, f"{scratch}/full{number}")
+        )
+        for name in build.MODEL_ORDER:
+            got = refresh.model(name).select(*full[name].columns)
+            assert sorted(map(str, got.collect())) == sorted(map(str, full[name].collect())), (number, name)
+        failing = {r["model"] for r in build.run_checks(full).filter("not passed").collect()}
+        if "fact_new_sites" not in failing:
+            assert sorted(map(str, refresh.model("fact_new_sites", True).collect())) == sorted(map(str, refresh.model("fact_new_sites").collect()))
+    assert len(refresh.changed["sites_wide"]) == 1  # the last batch touches one site
+
+
+def test_continuous_run_returns_its_query(spark, parts, scratch):
+    _, folder, pieces = parts
+    land(pieces, folder, 4)
+    query = jobs.stream_sites_current(spark, stream_of(spark, folder), scratch, processing_time="6 minutes")
+    assert query.isActive
+    query.stop()
+
+
+def test_half_replaced_partitions_are_redone(spark, scratch):
+    """A version that was set aside is applied from there, whatever its rows depend on now."""
+    table = PartitionedTable(spark, f"{scratch}/table")
+    rows = lambda *values: spark.createDataFrame([(v, v % 2) for v in values], "v int, part int")
+    table.replace(rows(1, 2, 4), [0, 1], 1)
+    table.replace(rows(3), [1], 2)
+    table.replace(rows(9), [1], 2)
+    assert sorted(r["v"] for r in table.read().collect()) == [2, 3, 4]
+    table.replace(rows(), [0])
+    assert [r["v"] for r in table.read().collect()] == [3]

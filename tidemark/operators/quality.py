@@ -86,13 +86,14 @@ def _row_violation(check: Check) -> Column | None:
     return None
 
 
-def check_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def check_report(df: DataFrame, checks: Sequence[Check], *by: str) -> DataFrame:
     """Failing-row counts of all ``checks`` of one table, computed in one pass.
 
     Row-level checks become ``count_if`` terms. ``single_value`` counts as one failing
     row when the column holds two or more distinct values. ``unique`` counts the
     repeated values; with a unique check the table is first combined per value
-    (one shuffle), and the other terms are summed over those groups.
+    (one shuffle), and the other terms are summed over those groups. ``by`` names columns to
+    report separately, such as partitions between which no checked value is shared.
     """
     unique = [c for c in checks if c.kind == "unique"]
     if len(unique) > 1:
@@ -106,14 +107,14 @@ def check_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
                 parts.append(F.count_if(cond).alias(f"_c{i}"))
             elif c.kind == "single_value":
                 raise ValueError("single_value and unique checks on one table are not combined")
-        grouped = df.groupBy(key).agg(*parts)
+        grouped = df.groupBy(*by, key).agg(*parts)
         terms = []
         for i, c in enumerate(checks):
             if c.kind == "unique":
                 terms.append(F.count_if(F.col(key).isNotNull() & (F.col("_n") > 1)).cast("long").alias(f"_r{i}"))
             else:
                 terms.append(F.coalesce(F.sum(f"_c{i}"), F.lit(0)).cast("long").alias(f"_r{i}"))
-        totals = grouped.agg(*terms)
+        totals = grouped.groupBy(*by).agg(*terms)
     else:
         terms = []
         for i, c in enumerate(checks):
@@ -124,7 +125,7 @@ def check_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
                 terms.append(F.when(F.count_distinct(c.column) > 1, 1).otherwise(0).cast("long").alias(f"_r{i}"))
             else:
                 raise ValueError(f"unknown check kind {c.kind}")
-        totals = df.agg(*terms)
+        totals = df.groupBy(*by).agg(*terms)
     rows = F.array(
         *[
             F.struct(
@@ -136,5 +137,5 @@ def check_report(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
             for i, c in enumerate(checks)
         ]
     )
-    report = totals.select(F.explode(rows).alias("r")).select("r.*")
+    report = totals.select(*by, F.explode(rows).alias("r")).select(*by, "r.*")
     return report.withColumn("passed", F.col("failing_rows") == 0)

@@ -111,6 +111,16 @@ def dim_state(staged_history: DataFrame, staged_metrics: DataFrame) -> DataFrame
     return members.select(key.alias("state_key"), "state_id", "state_abb", "state")
 
 
+def first_site_versions(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The earliest of the rows of every site, with its ``columns`` (default: all)."""
+    order = F.struct(
+        "service_start_date", "_ab_cdc_updated_at",
+        F.col("county_id").isNull(), "county_id", "change_seq",
+    )
+    values = F.struct(*[c for c in columns or rows.columns if c != "id"])
+    return rows.groupBy("id").agg(F.min_by(values, order).alias("_r")).select("id", "_r.*")
+
+
 def fact_new_sites(staged_history: DataFrame, states: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The earliest live version of every site ever seen, with its state key.
 
@@ -125,19 +135,15 @@ def fact_new_sites(staged_history: DataFrame, states: DataFrame, extra: tuple[st
     cols = [c for c in schemas.FACT_NEW_SITES_COLUMNS if c != "id"] + list(extra)
     looked_up = {"state_key": F.col("_d.state_key"), "state_id": F.col("_d.state_id")}
     carried = dict.fromkeys(["state_abb", *(c for c in cols if c not in looked_up)])
-    order = F.struct(
-        "service_start_date", "_ab_cdc_updated_at",
-        F.col("county_id").isNull(), "county_id", "change_seq",
-    )
-    first = live(staged_history).groupBy("id").agg(F.min_by(F.struct(*carried), order).alias("_r"))
-    found = first.join(dim, F.col("_r.state_abb") == F.col("_d_state_abb"), "left")
-    return found.select("id", *[looked_up.get(c, F.col(f"_r.{c}")).alias(c) for c in cols])
+    first = first_site_versions(live(staged_history), list(carried))
+    found = first.join(dim, F.col("state_abb") == F.col("_d_state_abb"), "left")
+    return found.select("id", *[looked_up.get(c, F.col(c)).alias(c) for c in cols])
 
 
-def fact_new_sites_yearly(fact: DataFrame) -> DataFrame:
-    """New sites and their total floor area per start year and state key (not cumulative)."""
+def fact_new_sites_yearly(fact: DataFrame, *by: str) -> DataFrame:
+    """New sites and their total floor area per start year and state key (not cumulative), and ``by``."""
     return fact.groupBy(
-        F.year("service_start_date").alias("year"), "state_key"
+        *by, F.year("service_start_date").alias("year"), "state_key"
     ).agg(F.count("id").alias("num_new_datacenters"), F.sum("sqft").alias("total_new_sqft"))
 
 

@@ -4,8 +4,8 @@ Every job has its own checkpoint folder, so each keeps its own feed position and
 restart resumes after the last committed micro-batch. ``foreachBatch`` outputs are
 written to a folder named by the batch id, so a replayed batch overwrites its own
 output and never applies twice. The jobs run with ``trigger(availableNow=True)``
-(process what is there and stop) by default; pass ``processing_time="6 minutes"``
-for the continuous schedule.
+(process what is there and stop) by default; with ``processing_time="6 minutes"``
+they keep to that schedule and return the running query instead of a table.
 
 Each ``*_job(spark, source_dir)`` runs its stream to the end of the landed feed in
 a fresh run folder and returns the final table read back from storage.
@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidemark import schemas
 from tidemark.operators import cdc, sequence
@@ -24,6 +25,8 @@ from tidemark.plans import build
 from tidemark.plans.sql_views import with_views
 from tidemark.session import materialize, new_run_folder
 from tidemark.sources import tables
+from tidemark.streaming.partitioned import PARTITIONS, DeliveredChanges, PartitionedTable, part_of, parts_in
+from tidemark.streaming.refresh import ModelRefresh
 
 LATENESS = "21 days"
 # Edits more than 30 minutes apart start a new session (exactly 30 minutes stays in one).
@@ -86,28 +89,36 @@ def _read_batches(spark: SparkSession, folder: str, schema_ddl: str | None = Non
 
 # --- current-state replica ------------------------------------------------------------
 
-def stream_sites_current(
-    spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
-    """Keep the replica current from the feed; returns the live replica after the run.
+def update_replica(spark: SparkSession, root: str, batch: DataFrame, batch_id: int, partitions: int) -> None:
+    """Fold a batch into the stored replica: the latest change per key, deletes kept as such.
 
-    Each micro-batch writes its changes (see :func:`earliest_deliveries`) to a folder per
-    batch id, so a replayed batch rewrites its own output. The replica is the latest change
-    per key over the earliest deliveries, deletes removed: however late a change arrives it
-    counts, a replay never overrides the first delivery, and an older change arriving after a
-    delete cannot revive the key.
+    Of several deliveries of a change the first counts. However late a change arrives it counts,
+    and an older change arriving after a delete cannot revive the key.
     """
-    updates_dir = f"{root}/updates"
+    replica, delivered = PartitionedTable(spark, f"{root}/replica"), DeliveredChanges(spark, f"{root}/delivered", partitions)
+    new = delivered.new_ones(tables.decode_change_feed(batch), batch_id)
+    changes = new.select(*schemas.REPLICA_COLUMNS, "op", part_of("id", partitions))
+    parts = parts_in(changes)
+    replica.replace(cdc.latest_per_key(replica.with_rows(changes, parts)), parts, batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        earliest_deliveries(batch).write.mode("overwrite").parquet(_batch_path(updates_dir, batch_id))
 
+def stream_sites_current(
+    spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None, partitions: int = PARTITIONS
+) -> DataFrame | StreamingQuery:
+    """Keep the replica current from the feed; returns the live replica after the run.
+
+    The replica is stored in hash partitions of the site id, and a micro-batch reads and
+    rewrites only those that it touches (see :func:`update_replica`).
+    """
     sites = stream.filter(F.col("stream") == tables.SITE_STREAM)
-    _run(sites.writeStream.foreachBatch(write), f"{root}/_checkpoints/replica", processing_time)
-    updates = _read_batches(spark, updates_dir)
-    if updates is None:
+    writer = sites.writeStream.foreachBatch(lambda batch, number: update_replica(spark, root, batch, number, partitions))
+    query = _run(writer, f"{root}/_checkpoints/replica", processing_time)
+    if processing_time:
+        return query
+    state = PartitionedTable(spark, f"{root}/replica").read()
+    if state is None:
         return spark.createDataFrame([], schemas.SITE_CHANGES).select(*schemas.REPLICA_COLUMNS)
-    return cdc.current_state(tables.decode_change_feed(updates.drop("batch")))
+    return cdc.live_rows(state)
 
 
 def stream_sites_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,11 +139,13 @@ def append_to_history(spark: SparkSession, history_dir: str, batch: DataFrame, b
 
 def stream_sites_history(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Append every change to the history from an independent feed position."""
     history_dir = f"{root}/history"
     writer = stream.writeStream.foreachBatch(lambda b, i: append_to_history(spark, history_dir, b, i))
-    _run(writer, f"{root}/_checkpoints/history", processing_time)
+    query = _run(writer, f"{root}/_checkpoints/history", processing_time)
+    if processing_time:
+        return query
     landed = _read_batches(spark, history_dir)
     if landed is None:
         return spark.createDataFrame([], schemas.SITE_CHANGES).select(*schemas.HISTORY_COLUMNS)
@@ -147,7 +160,7 @@ def stream_sites_history_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_changes_per_hour(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Changes per commit hour and operation, deduplicated within a 21-day watermark.
 
     The streaming state is the deduplication state only (bounded by the watermark);
@@ -167,7 +180,9 @@ def stream_changes_per_hour(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "op", "changes"
         ).write.mode("overwrite").parquet(_batch_path(counts_dir, batch_id))
 
-    _run(deduped.writeStream.foreachBatch(add_counts), f"{root}/_checkpoints/hourly", processing_time)
+    query = _run(deduped.writeStream.foreachBatch(add_counts), f"{root}/_checkpoints/hourly", processing_time)
+    if processing_time:
+        return query
     partials = _read_batches(spark, counts_dir)
     if partials is None:
         return spark.createDataFrame([], "window_start timestamp, window_end timestamp, op string, changes bigint")
@@ -194,7 +209,7 @@ def earliest_deliveries(changes: DataFrame) -> DataFrame:
 
 def stream_dedup_changes(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """One row per change_seq: its earliest delivery, all streams.
 
     Each micro-batch is reduced to its earliest deliveries and stored; reading reduces the
@@ -205,7 +220,9 @@ def stream_dedup_changes(
     def write(batch: DataFrame, batch_id: int) -> None:
         earliest_deliveries(batch).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
 
-    _run(stream.writeStream.foreachBatch(write), f"{root}/_checkpoints/dedup", processing_time)
+    query = _run(stream.writeStream.foreachBatch(write), f"{root}/_checkpoints/dedup", processing_time)
+    if processing_time:
+        return query
     stored = _read_batches(spark, out_dir)
     if stored is None:
         return spark.createDataFrame([], schemas.SITE_CHANGES).select(*DEDUP_COLUMNS)
@@ -224,7 +241,7 @@ def delay_seconds() -> Column:
 
 def stream_late_change_alerts(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Deliveries more than a day after their commit time, each once, in whatever order they arrive."""
     alerts_dir = f"{root}/alerts"
     late_micros = F.unix_micros("_airbyte_extracted_at") - F.unix_micros("_ab_cdc_updated_at")
@@ -237,7 +254,9 @@ def stream_late_change_alerts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(delivery).write.mode("overwrite").parquet(_batch_path(alerts_dir, batch_id))
 
-    _run(alerts.writeStream.foreachBatch(write), f"{root}/_checkpoints/alerts", processing_time)
+    query = _run(alerts.writeStream.foreachBatch(write), f"{root}/_checkpoints/alerts", processing_time)
+    if processing_time:
+        return query
     stored = _read_batches(spark, alerts_dir)
     if stored is None:
         return spark.createDataFrame([], alerts.schema)
@@ -293,7 +312,7 @@ def update_sessions(spark: SparkSession, root: str, batch: DataFrame, batch_id:
 
 def stream_site_edit_sessions(
     spark: SparkSession, stream: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
+) -> DataFrame | StreamingQuery:
     """Per-site editing sessions, kept exact as late changes arrive.
 
     Each micro-batch logs its new changes and rebuilds the sessions of the sites it touched.
@@ -301,7 +320,9 @@ def stream_site_edit_sessions(
     """
     sites = stream.filter(F.col("stream") == tables.SITE_STREAM)
     writer = sites.writeStream.foreachBatch(lambda b, i: update_sessions(spark, root, b, i))
-    _run(writer, f"{root}/_checkpoints/sessions", processing_time)
+    query = _run(writer, f"{root}/_checkpoints/sessions", processing_time)
+    if processing_time:
+        return query
     rebuilt = _read_batches(spark, f"{root}/sessions")
     if rebuilt is None:
         return spark.createDataFrame([], "id string, session_start timestamp, session_end timestamp, changes bigint")
@@ -318,31 +339,17 @@ def stream_site_edit_sessions_job(spark: SparkSession, source_dir: str) -> DataF
 
 # --- mart refresh ------------------------------------------------------------------------------------
 
-def refresh_after_batch(
-    spark: SparkSession, root: str, landed: DataFrame, batch: DataFrame, batch_id: int
-) -> None:
-    """Land the batch, rebuild the models from all landed changes, check and publish."""
-    raw_dir = f"{root}/raw"
-    batch.filter(F.col("stream") == tables.SITE_STREAM).write.mode("overwrite").parquet(_batch_path(raw_dir, batch_id))
-    ids = [i for i in committed_batches(spark, raw_dir) if i <= batch_id]
-    raw = spark.read.schema(schemas.SITE_CHANGES).parquet(*[_batch_path(raw_dir, i) for i in ids])
-    feed = tables.decode_change_feed(raw)
-    built = build.build_models(spark, feed, landed, build.Warehouse(spark, f"{root}/build/batch={batch_id}"))
-    report = build.run_checks(built)
-    build.publish(spark, built, report, build.Warehouse(spark, f"{root}/published"))
-
-
 def stream_refresh_marts(
-    spark: SparkSession, stream: DataFrame, landed: DataFrame, root: str, processing_time: str | None = None
-) -> DataFrame:
-    """Refresh staging and mart tables after each micro-batch; returns the last build's row counts."""
-    writer = stream.writeStream.foreachBatch(lambda b, i: refresh_after_batch(spark, root, landed, b, i))
-    _run(writer, f"{root}/_checkpoints/marts", processing_time)
-    ids = committed_batches(spark, f"{root}/raw")
-    if not ids:
-        return spark.createDataFrame([], "model string, row_count bigint")
-    wh = build.Warehouse(spark, f"{root}/build/batch={ids[-1]}")
-    return build.row_counts(spark, {name: wh.read(name) for name in build.MODEL_ORDER})
+    spark: SparkSession, stream: DataFrame, landed: DataFrame, root: str, processing_time: str | None = None,
+    partitions: int = PARTITIONS,
+) -> DataFrame | StreamingQuery:
+    """Refresh, check and publish the models after each micro-batch; returns their row counts.
+
+    Only what a batch touches is recomputed (see :class:`tidemark.streaming.refresh.ModelRefresh`).
+    """
+    refresh = ModelRefresh(spark, root, landed, partitions)
+    query = _run(stream.writeStream.foreachBatch(refresh.apply), f"{root}/_checkpoints/marts", processing_time)
+    return query if processing_time else refresh.row_counts()
 
 
 def stream_refresh_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
