@@ -23,9 +23,10 @@ def test_build_resumes_and_gates_publishing(spark, data_root, scratch):
     report = build.publish_marts_with_checks(spark, feed, landed, f"{scratch}/p").collect()
     assert len(report) == 8
     failing = {r["model"] for r in report if not r["passed"]}
-    published = build.Warehouse(spark, f"{scratch}/p/published")
+    assert sorted(report) == sorted(build.run_checks(build.build_models(spark, feed, landed, wh)).collect())  # observed and read alike
     for model in ["sites_wide", "state_metrics_wide", "fact_new_sites"]:
-        assert published.exists(model) == (model not in failing)
+        shown = spark.catalog.tableExists(build.table_name(model))
+        assert shown == (model not in failing) and (not shown or spark.table(build.table_name(model)).count() == counts[model])
     assert wh.exists("check_report", layer="marts", schema="checks")
 
 

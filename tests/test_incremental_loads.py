@@ -110,9 +110,11 @@ def test_a_build_folder_refuses_other_input(spark, scratch):
 
 
 def test_models_built_from_a_failing_one_are_held_back(spark, scratch):
-    built = {name: spark.range(1) for name in build.MODEL_ORDER}
+    wh = build.Warehouse(spark, scratch)
+    for name in build.MODEL_ORDER:
+        spark.range(1).write.parquet(wh.path(name))
     report = spark.createDataFrame([("fact_new_sites", False), ("fact_new_sites", True), ("sites_wide", True)], "model string, passed boolean")
-    published = build.publish(spark, built, report, build.Warehouse(spark, scratch))
+    published = build.publish(wh, report)
     assert published == [m for m in build.MODEL_ORDER if m not in ("fact_new_sites", "fact_new_sites_yearly")]
 
 

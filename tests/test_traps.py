@@ -104,10 +104,10 @@ def test_respelt_state_gives_two_dimension_rows_and_fact_stays_unique(spark):
     assert fact.count() == fact.select("id").distinct().count() == 2
 
 
-def test_unmapped_stream_fails_before_landing(spark, scratch):
+def test_unmapped_stream_fails_before_landing(spark):
     rows = [live_row(1, "c", 1, "001", ts(1)), change(2, "c", None, None, ts(1), stream="public.site_notes")]
     with pytest.raises(landing.UnmappedStream):
-        landing.land_streams(changes_frame(spark, rows), scratch)
+        landing.land_streams(changes_frame(spark, rows))
     report = {r["stream"]: (r["namespace"], r["table_name"]) for r in landing.route_report(changes_frame(spark, rows)).collect()}
     assert report == {"public.sites": ("raw_sites", "sites"), "public.site_notes": (None, None)}
 

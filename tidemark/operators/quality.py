@@ -86,6 +86,24 @@ def _row_violation(check: Check) -> Column | None:
     return None
 
 
+def observed_terms(checks: Sequence[Check]) -> list[Column]:
+    """Metrics to observe while a table is written, one per check; none of them needs a second read.
+
+    A column holds several values when its least and greatest differ. ``unique`` cannot be observed.
+    """
+    terms = []
+    for i, c in enumerate(checks):
+        cond = _row_violation(c)
+        if cond is not None:
+            failing = F.count_if(cond)
+        elif c.kind == "single_value":
+            failing = F.coalesce((F.min(c.column) != F.max(c.column)).cast("long"), F.lit(0))
+        else:
+            raise ValueError(f"{c.kind} checks cannot be observed")
+        terms.append(failing.alias(f"r{i}"))
+    return terms
+
+
 def check_report(df: DataFrame, checks: Sequence[Check], *by: str) -> DataFrame:
     """Failing-row counts of all ``checks`` of one table, computed in one pass.
 

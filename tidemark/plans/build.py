@@ -12,17 +12,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import SERVICE_EPOCH
 from tidemark.operators import cdc
-from tidemark.operators.quality import Check, check_report
+from tidemark.operators.quality import Check, check_report, observed_terms
 from tidemark.plans import marts, staging
 from tidemark.plans.sql_views import with_views
 from tidemark.session import new_run_folder, path_exists
 from tidemark.sources import tables
+from tidemark.sources.catalog import switch_table
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +43,8 @@ DECLARED_CHECKS = [
     Check("date_between", "fact_new_sites", "service_start_date", "date_between", (CHECK_START, CHECK_END)),
 ]
 
+CHECK_REPORT = "check_name string, model string, column_name string, failing_rows long, passed boolean"
+
 # Model name -> (layer, schema).
 LOCATIONS = {
     "stage_current_sites": ("staging", "datacenters"),
@@ -76,12 +80,23 @@ def schema_name(custom: str | None, default: str) -> str:
     return custom.strip() if custom and custom.strip() else default
 
 
+def table_name(model: str) -> str:
+    """A model's name in the catalog: its schema and its own name."""
+    return f"{LOCATIONS[model][1]}.{model}"
+
+
+def observable(checks: list[Check]) -> list[Check]:
+    """The checks that can be counted while a table is written."""
+    return [c for c in checks if c.kind != "unique"]
+
+
 class Warehouse:
     """Parquet tables under one root folder, addressed by layer, schema and name."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.observed: dict[str, list[int]] = {}
 
     def path(self, name: str, layer: str | None = None, schema: str | None = None) -> str:
         if layer is None:
@@ -95,12 +110,18 @@ class Warehouse:
     def write(
         self, df: DataFrame, name: str, sort_by: list[str] | None = None, within_files: bool = False, **where
     ) -> DataFrame:
-        """Write a table; ``sort_by`` orders it globally, or within each file when ``within_files``."""
+        """Write a table; ``sort_by`` orders it globally, or within each file when ``within_files``.
+
+        The violations of a model's declared checks are counted on the way, into ``observed``.
+        """
         if sort_by:
             out = df.sortWithinPartitions(*sort_by) if within_files else df.orderBy(*sort_by)
         else:
             out = df
-        out.write.mode("overwrite").parquet(self.path(name, **where))
+        terms = observed_terms(observable([c for c in DECLARED_CHECKS if c.model == name]))
+        seen = Observation() if terms else None
+        (out.observe(seen, *terms) if seen else out).write.mode("overwrite").parquet(self.path(name, **where))
+        self.observed[name] = [seen.get[f"r{i}"] for i in range(len(terms))] if seen else []
         return self.read(name, **where)
 
     def read(self, name: str, **where) -> DataFrame:
@@ -142,28 +163,37 @@ def row_counts(spark: SparkSession, built: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "model string, row_count bigint")
 
 
-def run_checks(built: dict[str, DataFrame], checks=DECLARED_CHECKS) -> DataFrame:
-    """The check report over the built tables, each table's checks in one pass."""
-    reports = []
-    for model in dict.fromkeys(c.model for c in checks):
-        reports.append(check_report(built[model], [c for c in checks if c.model == model]))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+def run_checks(built: dict[str, DataFrame], checks=DECLARED_CHECKS, observed: dict[str, list[int]] | None = None) -> DataFrame:
+    """The check report over the built tables.
 
-
-def publish(spark: SparkSession, built: dict[str, DataFrame], report: DataFrame, published: Warehouse) -> list[str]:
-    """Copy every sound model to the published warehouse.
-
-    A model with a failing check is held back, and so is every model built from one that is
-    held back; their previous published versions stay. Returns the names of the published models.
+    ``observed`` has the violations that were counted while a model was written (see
+    :meth:`Warehouse.write`); only its other checks, and other models, are read, in one pass each.
+    """
+    observed, reports = observed or {}, []
+    for model in dict.fromkeys(c.model for c in checks):
+        own = [c for c in checks if c.model == model]
+        if model in observed:
+            counted = observable(own)
+            rows = [(c.name, model, c.column, n, n == 0) for c, n in zip(counted, observed[model], strict=True)]
+            own = [c for c in own if c not in counted]
+            if rows:
+                reports.append(built[model].sparkSession.createDataFrame(rows, CHECK_REPORT))
+        if own:
+            reports.append(check_report(built[model], own))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def publish(wh: Warehouse, report: DataFrame) -> list[str]:
+    """Let the catalog tables of all sound models show the versions in ``wh``; returns their names.
+
+    Nothing is copied. A model with a failing check is held back, and so is every model built from
+    one that is held back; their names keep showing the previous version.
     """
     failing = {r["model"] for r in report.filter("not passed").select("model").distinct().collect()}
     done: list[str] = []
     for name in MODEL_ORDER:
         if name not in failing and all(source in done for source in UPSTREAM.get(name, [])):
-            published.write(built[name], name)
+            switch_table(wh.spark, table_name(name), wh.path(name))
             done.append(name)
     return done
 
@@ -177,7 +207,7 @@ def build_all_models(spark: SparkSession, feed: DataFrame, landed: DataFrame, ro
     wh = Warehouse(spark, root)
     tie_to_input(wh, feed, landed)
     built = build_models(spark, feed, landed, wh)
-    report = wh.write(run_checks(built), "check_report", layer="marts", schema="checks")
+    report = wh.write(run_checks(built, observed=wh.observed), "check_report", layer="marts", schema="checks")
     for row in report.filter("not passed").collect():
         log.warning("check %s on %s.%s: %d rows fail", *row[:4])
     return row_counts(spark, built)
@@ -206,10 +236,10 @@ def build_all_models_job(spark: SparkSession, source_dir: str, root: str | None
 
 def publish_marts_with_checks(spark: SparkSession, feed: DataFrame, landed: DataFrame, root: str) -> DataFrame:
     """Build every model, run the declared checks, publish the passing tables; returns the report."""
-    built = build_models(spark, feed, landed, Warehouse(spark, f"{root}/candidate"))
-    report = run_checks(built).cache()
-    publish(spark, built, report, Warehouse(spark, f"{root}/published"))
-    Warehouse(spark, root).write(report, "check_report", layer="marts", schema="checks")
+    wh = Warehouse(spark, root)
+    built = build_models(spark, feed, landed, wh)
+    report = wh.write(run_checks(built, observed=wh.observed), "check_report", layer="marts", schema="checks")
+    publish(wh, report)
     return report
 
 

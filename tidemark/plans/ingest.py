@@ -16,7 +16,7 @@ from tidemark.functions import is_digits
 from tidemark.operators import cdc
 from tidemark.plans.sql_views import view_sql, with_views
 from tidemark.session import new_run_folder
-from tidemark.sources import api, landing, snapshot, tables
+from tidemark.sources import api, catalog, landing, snapshot, tables
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +101,11 @@ def read_site_change_feed_job(spark: SparkSession, source_dir: str) -> DataFrame
 def route_change_streams_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The route report; the rows are landed only when every stream is mapped."""
     changes = tables.read_site_changes(spark, source_dir)
-    report = landing.route_report(changes)
-    if report.filter(F.col("namespace").isNull()).isEmpty():
-        landing.land_streams(changes, new_run_folder(spark, "routes"))
-    else:
-        log.warning("unmapped streams in the feed: nothing landed")
-    return report
+    try:
+        return landing.land_streams(changes)
+    except landing.UnmappedStream as error:
+        log.warning("nothing landed: %s", error)
+        return landing.route_report(changes)
 
 
 # --- replicas -----------------------------------------------------------------------
@@ -156,9 +155,9 @@ def land_state_profiles_dedup_job(spark: SparkSession, source_dir: str) -> DataF
 
 
 def land_state_profiles_overwrite_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = new_run_folder(spark, "overwrite")
+    """Replace the landed API table with the latest extract and return it."""
     latest = landing.latest_extract(tables.read_profile_landed(spark, source_dir))
-    return _write_read(spark, latest, f"{root}/raw/electricity/state_electricity_profiles")
+    return catalog.replace_table(latest, "raw_electricity.state_electricity_profiles")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------

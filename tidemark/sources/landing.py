@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.incremental import keep_newest
+from tidemark.sources.catalog import replace_table
 
 DEFAULT_ROUTES = {"public.sites": "raw_sites", "public.heartbeat": "raw_system"}
 FIRST_PERIOD = 2008
@@ -28,24 +29,19 @@ def route_report(changes: DataFrame, routes: Mapping[str, str] = DEFAULT_ROUTES,
     return counted.select("stream", namespace.alias("namespace"), table.alias("table_name"), "row_count")
 
 
-def land_streams(
-    changes: DataFrame, root: str, routes: Mapping[str, str] = DEFAULT_ROUTES, prefix: str = ""
-) -> DataFrame:
-    """Write each stream's rows to ``root/namespace/table_name``; returns the route report.
+def land_streams(changes: DataFrame, routes: Mapping[str, str] = DEFAULT_ROUTES, prefix: str = "") -> DataFrame:
+    """Land each stream's rows in the catalog table ``namespace.table_name``; returns the route report.
 
-    Fails before writing anything when any stream is unmapped.
+    A later call replaces the tables. Fails before writing anything when any stream is unmapped.
     """
-    report = route_report(changes, routes, prefix).cache()
-    unmapped = [r["stream"] for r in report.filter(F.col("namespace").isNull()).collect()]
+    report = route_report(changes, routes, prefix)
+    found = report.collect()  # one row per stream
+    unmapped = [r["stream"] for r in found if r["namespace"] is None]
     if unmapped:
-        report.unpersist()
         raise UnmappedStream(f"unmapped streams: {sorted(str(s) for s in unmapped)}")
-    mapping = F.create_map(*[x for k, v in routes.items() for x in (F.lit(k), F.lit(v))])
-    routed = changes.withColumn("_namespace", F.try_element_at(mapping, F.col("stream"))).withColumn(
-        "_table", F.concat(F.lit(prefix), F.substring_index(F.col("stream"), ".", -1))
-    )
-    routed.write.mode("overwrite").partitionBy("_namespace", "_table").parquet(f"{root}/routed")
-    return report
+    for row in found:
+        replace_table(changes.filter(F.col("stream") == row["stream"]), f"{row['namespace']}.{row['table_name']}")
+    return changes.sparkSession.createDataFrame(found, report.schema)
 
 
 def normalize_landing_names(df: DataFrame) -> DataFrame:
