@@ -15,7 +15,9 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,7 +161,19 @@ def _search(batches: Iterator[pa.RecordBatch], automaton: PassageAutomaton) -> I
         yield pa.RecordBatch.from_arrays([*batch.columns[:-3], *new], batch.schema.names)
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
+def _slices(batches: Iterator[pa.RecordBatch], most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows in batches of about ``most`` bytes of text, so that only these are held as objects."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        edges = np.flatnonzero(np.diff(np.cumsum(sizes) // most, prepend=0, append=-1))
+        start = 0
+        for edge in edges.tolist():
+            if edge > start:
+                yield batch.slice(start, edge - start)
+                start = edge
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window: int = 10, cut: bool = False) -> DataFrame:
     """Search every document for passages of benchmark items.
 
     ``docs`` has ``text``, ``items`` has ``item_id`` and ``text``. Returns all columns of
@@ -167,7 +181,7 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     found, as sorted strings). An item of fewer than ``window`` words counts when all of it
     occurs; an item without words never does. NULL texts have no words. Items with a NULL
     id are searched under the id ``NULL``; repeated items count once. Input columns named
-    as the new ones are replaced.
+    as the new ones are replaced. With ``cut``, the hit words are cut out of the texts.
     """
     named = items.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("NULL")).alias("item_id"),
@@ -184,7 +198,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
         automaton = PassageAutomaton([(r["item_id"], bytes(r["text"])) for r in held], window)
         if part:
             state = materialize(state)
-        state = state.mapInArrow(lambda it, automaton=automaton: _search(it, automaton), schema)
+        finish = _cut if cut and part == parts - 1 else iter
+        state = state.mapInArrow(lambda it, a=automaton, finish=finish: finish(_search(_slices(it), a)), schema)
     return state
 
 
@@ -216,8 +231,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_cov
     ``max_coverage`` of its words are hit; all others stay, clean ones unchanged. A column
     ``n_chars`` is kept true to the text.
     """
-    found = find_passages(docs, items, window).filter(hit_words() <= max_coverage * F.col("n_words"))
-    cut = found.mapInArrow(_cut, found.schema)
+    cut = find_passages(docs, items, window, cut=True).filter(hit_words() <= max_coverage * F.col("n_words"))
     if "n_chars" in docs.columns:
         changed = F.when(F.size("hits") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", changed.cast(docs.schema["n_chars"].dataType))
