@@ -67,7 +67,7 @@ class KeyTable:
 
     def __init__(self, keys: np.ndarray) -> None:
         self.keys = keys
-        bits = max(10, int(len(keys)).bit_length() + 3)
+        bits = max(10, int(len(keys)).bit_length() + 2)
         self.shift = np.uint64(64 - bits)
         self.slots = np.zeros(1 << bits, dtype=np.int32)
         at = (keys * SPREAD) >> self.shift
@@ -92,20 +92,29 @@ class KeyTable:
 
 
 class Tally:
-    """Counts keys that arrive in runs."""
+    """Counts keys that arrive in runs, as sorted lists that are merged when they are of like size."""
 
     def __init__(self) -> None:
-        self.table, self.counts = KeyTable(np.zeros(0, np.uint64)), np.zeros(0, np.int64)
+        self.lists: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, weight: int) -> None:
-        at = self.table.find(keys)
-        new = np.unique(keys[at < 0])
-        if len(new):
-            self.table = KeyTable(np.r_[self.table.keys, new])
-            self.counts = np.r_[self.counts, np.zeros(len(new), np.int64)]
-            at = self.table.find(keys)
-        if weight:
-            self.counts += np.bincount(at, minlength=len(self.counts))
+        known, counts = np.unique(keys, return_counts=True)
+        self.lists.append((known, (counts * weight).astype(np.int32)))
+        while len(self.lists) > 1 and len(self.lists[-2][0]) < 2 * len(self.lists[-1][0]):
+            self._merge()
+
+    def _merge(self) -> None:
+        keys, counts = map(np.concatenate, zip(self.lists.pop(), self.lists.pop(), strict=True))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+        self.lists.append((keys[first], np.add.reduceat(counts, first) if len(first) else counts))
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys in ascending order, with their counts."""
+        while len(self.lists) > 1:
+            self._merge()
+        return self.lists.pop() if self.lists else (np.zeros(0, np.uint64), np.zeros(0, np.int32))
 
 
 def packed(values: np.ndarray) -> bytes:
@@ -130,15 +139,16 @@ def _use(docs: pa.Table, word_parts: int, tree_parts: int) -> pa.Table:
             clean = [normalised(t) for t in run]
             grams.add(sequences(clean)[0], weight)
             words.add(word_hashes(b"".join(clean))[0], weight)
+    del texts
     rows = []
     for tally in (grams, words):
-        keys = tally.table.keys
+        keys, counts = tally.total()
         part = tree_part(keys >> np.uint64(8) & np.uint64(0xFFFF), tree_parts) if tally is grams else (
             (keys >> np.uint64(32)) % np.uint64(word_parts)).astype(np.int64)
-        order = np.lexsort((keys, part))
+        order = np.argsort(part, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             if len(own):
-                rows.append((block[0], int(part[own[0]]), packed(keys[own]), packed(tally.counts[own])))
+                rows.append((block[0], int(part[own[0]]), packed(keys[own]), packed(counts[own].astype(np.int64))))
     return pa.table(dict(zip(("block", "part", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
 
