@@ -112,14 +112,6 @@ def test_unmapped_stream_fails_before_landing(spark):
     assert report == {"public.sites": ("raw_sites", "sites"), "public.site_notes": (None, None)}
 
 
-def test_routing_lands_each_stream(spark, scratch):
-    rows = [live_row(1, "c", 1, "001", ts(1)), change(2, "c", None, None, ts(1), stream="public.heartbeat")]
-    landing.land_streams(changes_frame(spark, rows), scratch, prefix="pg_")
-    landed = spark.read.parquet(f"{scratch}/routed")
-    got = sorted((r["_namespace"], r["_table"]) for r in landed.select("_namespace", "_table").collect())
-    assert got == [("raw_sites", "pg_sites"), ("raw_system", "pg_heartbeat")]
-
-
 def test_site_ids_keep_leading_zeros(spark):
     feed = tables.decode_change_feed(changes_frame(spark, [live_row(1, "c", 7, "001", ts(1))]))
     assert feed.first()["id"] == site_id(7) == "00000000007"

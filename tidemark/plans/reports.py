@@ -18,6 +18,7 @@ from tidemark import schemas
 from tidemark.functions import UNKNOWN_OPERATOR, fold_spaces
 from tidemark.operators import sequence
 from tidemark.operators.graph import connected_components
+from tidemark.operators.nearest import nearest_other
 from tidemark.plans import marts, staging
 from tidemark.plans.sql_views import with_views
 from tidemark.session import shared_root
@@ -515,6 +516,11 @@ def metric_outliers_job(spark, source_dir):
     return metric_outliers(_metrics(spark, source_dir))
 
 
+def nearest_site_job(spark, source_dir):
+    """The nearest other site of every current site, and its great-circle distance."""
+    return nearest_other(_wide(spark, source_dir))
+
+
 def site_location_clusters_job(spark, source_dir):
     shared_root(spark)
     return site_location_clusters(_wide(spark, source_dir))
