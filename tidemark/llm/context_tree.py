@@ -118,11 +118,13 @@ class Tally:
 
 
 def packed(values: np.ndarray) -> bytes:
-    return zstandard.compress(values.tobytes(), 1)
+    """The values compressed, all their first bytes before all their second ones and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), dtype=kind)
+    width, planes = np.dtype(kind).itemsize, np.frombuffer(zstandard.decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, len(planes) // width).T).view(kind).ravel()
 
 
 def tree_part(ending: np.ndarray, parts: int) -> np.ndarray:
