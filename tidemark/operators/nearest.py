@@ -19,7 +19,7 @@ from tidemark.session import materialize
 EARTH_KM = 6371.0088
 # Sides of the first cubes to choose from, in earth radii, and the most places one may hold.
 SIDES = [4.0**-n for n in range(1, 13)]
-MOST_IN_CUBE = 64
+MOST_IN_CUBE = 12
 
 
 def _cube(side: Column) -> list[Column]:
