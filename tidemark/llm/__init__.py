@@ -13,4 +13,7 @@ sharding              longest-processing-time assignment of text groups to shard
 line_quality          linear-chain CRF over lines, aggregated to document quality
 toxicity              nearest labelled examples by TF-IDF cosine
 tool_calls            linking, ordering and validating tool calls and results
+repeated_lines        lines that many documents share, as keep bitmaps per document
+prefix_trie           shared beginnings of conversations, with subtree figures from an Euler tour
+filter_audit          what text filters remove in every order, from weighted decision diagrams
 """
