@@ -30,9 +30,10 @@ def test_bulk_load_validates_and_types(spark):
         row("00000000004", "001", sqft="approx 3000"),
         row("00000000005", "001", sqft="-1"),
         row("00000000006", "001", sqft="1.2e5"),
+        row("00000000011", "001", sqft="12345678901234567"),  # more digits than the column holds
         row("00000000007", "001", state_id="6"),        # lost its leading zero
         row("00000000008", None),
-        row("00000000009", "001", lat=" 33.25", sqft=" 12.5 "),
+        row("00000000009", "001", lat=" 33.25", sqft="\t12.5 "),
         row("00000000010", "001", sqft=None, name="Zoë's"),
     ]
     accepted, rejected = snapshot.bulk_load(export(spark, rows))
@@ -43,7 +44,7 @@ def test_bulk_load_validates_and_types(spark):
     assert got["00000000001"]["operator"] == "Acme" and got["00000000001"]["ref"] == "DC-1"
     reasons = {(r["id"], r["reason"]) for r in rejected.collect()}
     assert ("00000000002", "duplicate_key") in reasons
-    assert {("00000000003", "sqft_format"), ("00000000005", "sqft_format"), ("00000000007", "state_id_format"),
+    assert {("00000000003", "sqft_format"), ("00000000005", "sqft_format"), ("00000000011", "sqft_format"), ("00000000007", "state_id_format"),
             ("00000000008", "county_format")} <= reasons
 
 

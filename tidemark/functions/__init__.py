@@ -16,6 +16,7 @@ from tidemark.functions.text import (
     is_digits,
     parse_decimal,
     parse_int,
+    trimmed,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "parse_int",
     "service_start_date",
     "surrogate_key",
+    "trimmed",
 ]

@@ -46,3 +46,8 @@ def parse_decimal(c: Column | str, precision: int = 18, scale: int = 2) -> Colum
 def parse_int(c: Column | str) -> Column:
     """Text to int; text that does not parse becomes NULL."""
     return _col(c).try_cast("int")
+
+
+def trimmed(c: str | Column) -> Column:
+    """Text without white space of any kind (blanks, tabs, line ends) at both ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\x0c\r"))

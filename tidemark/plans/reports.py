@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions import UNKNOWN_OPERATOR, fold_spaces
+from tidemark.functions import UNKNOWN_OPERATOR, fold_spaces, trimmed
 from tidemark.operators import sequence
 from tidemark.operators.graph import connected_components
 from tidemark.operators.nearest import nearest_other
@@ -83,7 +83,7 @@ def site_area_quantiles_by_type(wide_sites: DataFrame) -> DataFrame:
 
 def multi_state_sites(current_sites: DataFrame) -> DataFrame:
     """Sites whose live county rows lie in two or more states (codes trimmed, upper-cased)."""
-    code = F.upper(F.trim("state_abb"))
+    code = F.upper(trimmed("state_abb"))
     per_site = current_sites.groupBy("id").agg(
         F.count(F.lit(1)).alias("counties"), F.count_distinct(code).alias("states")
     )

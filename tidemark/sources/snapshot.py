@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import schemas
-from tidemark.functions import is_digits
+from tidemark.functions import is_digits, trimmed
 
 # Default time stamped on snapshot records: the initial read of the feed.
 SNAPSHOT_TIME = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
@@ -51,12 +51,13 @@ def enforce_primary_key(df: DataFrame, keys: Sequence[str] = schemas.SITE_KEY) -
 
 def snapshot_rules(df: DataFrame) -> Column:
     """Array of the validation rules a snapshot row breaks (empty when valid)."""
-    sqft, lon, lat = F.trim("sqft"), F.trim("lon"), F.trim("lat")
+    sqft, lon, lat = trimmed("sqft"), trimmed("lon"), trimmed("lat")
     checks = [
         ("id_format", F.col("id").isNull() | ~is_digits("id", 11)),
         ("county_format", F.col("county_id").isNull() | ~is_digits("county_id", 3)),
         ("state_id_format", F.col("state_id").isNotNull() & ~is_digits("state_id", 2)),
-        ("sqft_format", sqft.isNotNull() & ~sqft.rlike(_AREA)),
+        # An area of more digits than the table's column holds is as unusable as one that is no number.
+        ("sqft_format", sqft.isNotNull() & (~sqft.rlike(_AREA) | sqft.try_cast("decimal(18,2)").isNull())),
         ("lon_format", lon.isNull() | ~lon.rlike(_NUMBER)),
         ("lat_format", lat.isNull() | ~lat.rlike(_NUMBER)),
     ]
@@ -69,9 +70,9 @@ def typed_sites(df: DataFrame) -> DataFrame:
     """Cast validated export rows to the site table's types (text kept as written)."""
     return df.select(
         "id", "state", "state_abb", "state_id", "county", "county_id", "ref", "operator", "name",
-        F.trim("sqft").cast("decimal(18,2)").alias("sqft"),
-        F.trim("lon").cast("double").alias("lon"),
-        F.trim("lat").cast("double").alias("lat"),
+        trimmed("sqft").cast("decimal(18,2)").alias("sqft"),
+        trimmed("lon").cast("double").alias("lon"),
+        trimmed("lat").cast("double").alias("lat"),
         "type",
     )
 
