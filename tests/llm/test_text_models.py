@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm import context_tree, line_quality, toxicity
+from tidemark.llm import context_tree, line_quality, shingles, toxicity
 
 
 def direct_tree(texts, query):
@@ -68,6 +68,30 @@ def test_scores_equal_the_direct_tree(spark):
     assert context_tree.score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_small_blocks_give_the_same_scores(spark):
+    rnd = random.Random(6)
+    rows = [(i, " ".join(rnd.choice(["cat", "dog", "é", "sat", "on", "a mat"]) for _ in range(40)), i % 3 > 0) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")
+    whole, parts = (
+        {r["doc_id"]: r for r in context_tree.score_texts(docs, F.col("training"), size).collect()} for size in (1 << 25, 4000)
+    )
+    for i, row in whole.items():
+        assert abs(row["score"] - parts[i]["score"]) < 1e-3
+        assert row["base_score"] == parts[i]["base_score"] and row["n_known"] == parts[i]["n_known"]
+
+
+def test_long_texts_in_pieces_equal_whole_ones():
+    rnd = np.random.default_rng(3)
+    text = b"  ".join(b"W%d" % n for n in rnd.integers(0, 90000, 400_000)) + b" " + b"x" * 1_500_000 + b"\n end "
+    pieces = list(context_tree.normalised_pieces(text))
+    assert len(pieces) > 3
+    assert (context_tree.sequences(pieces)[0] == context_tree.sequences([context_tree.normalised(text)])[0]).all()
+    words = shingles.word_hashes(text.lower())[0]
+    assert (shingles.long_text_set(text, 5) == np.unique(shingles.rolled_hashes(words, 5))).all()
+    few = b"a" * 2_000_000 + b" B c"
+    assert shingles.long_text_set(few, 5) == next(shingles.shingle_sets([few])) == shingles.short_hash(shingles.word_hashes(few.lower())[0])
+
+
 def test_the_sixth_byte_back_decides(spark):
     rows = [(i, ["a12345b", "c12345d"][i % 2], True) for i in range(400)] + [(1000, "a12345b", False), (1001, "a12345d", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, training boolean")

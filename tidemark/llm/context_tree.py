@@ -9,10 +9,10 @@ log-probability, and so its code length per byte.
 
 The counts of the training texts determine all weights. Neither the tree nor the vocabulary is
 ever held in one place: documents are dealt into blocks of about ``BLOCK_BYTES`` of text, and a
-block asks only for the byte sequences and words that it uses. Contexts that end in the same two
-bytes are worked out together, from the longest to the shortest for the weights and back for
-the mix. What lies above them is small: for each path through a byte's decisions, at most one
-estimate per pair of bytes.
+block asks only for the byte sequences and words that it uses. Contexts that end in the same
+``ENDING`` bytes are worked out together, from the longest to the shortest for the weights and back
+for the mix. What lies above them does not grow with the corpus: for each path through a byte's
+decisions, at most one estimate per ending.
 """
 
 from __future__ import annotations
@@ -22,19 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import fold_of, read_corpus
-from tidemark.llm.shingles import text_slices, word_hashes
+from tidemark.llm.shingles import PIECE_BYTES, whole_word_pieces, word_hashes
 from tidemark.session import materialize
 
-DEPTH = 6
+DEPTH, ENDING = 6, 3
 BLOCK_BYTES = 32 << 20
-# Bytes of text per group of words, and per group of context endings, that are worked out together.
-WORD_GROUP_BYTES = 1 << 20
-TREE_GROUP_BYTES = 4 << 20
+# Groups of words, and of context endings, that are worked out together for each block of text.
+WORD_GROUPS, TREE_GROUPS = 32, 8
 
 START, END = b"\n" * DEPTH, b"\n"
 PACKED = "block long, part long, keys binary, counts binary"
@@ -47,6 +47,35 @@ def normalised(text: bytes) -> bytes:
     return START + b" ".join(text.lower().split()) + END
 
 
+def normalised_pieces(text: bytes) -> Iterator[bytes]:
+    """The normalised text in pieces of whole words, each behind the ``DEPTH`` bytes before it."""
+    if len(text) <= PIECE_BYTES:
+        yield normalised(text)
+        return
+    before, blank = START, b""
+    for piece in whole_word_pieces(text):
+        words = b" ".join(piece.lower().split())
+        if words:
+            yield before + blank + words
+            before, blank = (before + blank + words)[-DEPTH:], b" "
+    yield before + END
+
+
+def piece_runs(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Runs of pieces of about ``PIECE_BYTES`` together, with the number of the text that each belongs to."""
+    owners, run, size = [], [], 0
+    for n, text in enumerate(texts):
+        for piece in normalised_pieces(text):
+            owners.append(n)
+            run.append(piece)
+            size += len(piece)
+            if size >= PIECE_BYTES:
+                yield np.array(owners), run
+                owners, run, size = [], [], 0
+    if run:
+        yield np.array(owners), run
+
+
 def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """For each byte to be coded in normalised texts: the ``DEPTH`` bytes before it and itself, as one number.
 
@@ -127,30 +156,35 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, len(planes) // width).T).view(kind).ravel()
 
 
-def tree_part(ending: np.ndarray, parts: int) -> np.ndarray:
-    """The group, from -1 down, in which contexts with this two-byte ending are worked out."""
-    return -1 - ((ending.astype(np.uint64) * SPREAD >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
+def compressed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the ``text`` of every row, so that shuffles carry about half."""
+    for batch in batches:
+        texts = pa.array((zstandard.compress(t.as_py(), 1) for t in batch.column("text")), pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", texts)
+
+
+def tree_part(contexts: np.ndarray, parts: int) -> np.ndarray:
+    """The group, from -1 down, in which contexts with this ending are worked out."""
+    ending = contexts & np.uint64((1 << 8 * ENDING) - 1)
+    return -1 - ((ending * SPREAD >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
 def _use(docs: pa.Table, word_parts: int, tree_parts: int) -> pa.Table:
     """What one block uses, with its counts in training texts: byte sequences (part < 0) and words."""
-    block, texts, training = (docs.column(c).to_pylist() for c in ("block", "text", "training"))
-    grams, words = Tally(), Tally()
+    block, grams, words, rows = docs.column("block")[0].as_py(), Tally(), Tally(), []
     for weight in (1, 0):
-        for run in text_slices([t for t, own in zip(texts, training, strict=True) if own == bool(weight)]):
-            clean = [normalised(t) for t in run]
-            grams.add(sequences(clean)[0], weight)
-            words.add(word_hashes(b"".join(clean))[0], weight)
-    del texts
-    rows = []
+        own = docs.filter(pc.equal(docs.column("training"), bool(weight))).column("text")
+        for _, run in piece_runs(zstandard.decompress(t.as_py()) for t in own):
+            grams.add(sequences(run)[0], weight)
+            words.add(word_hashes(b"\n".join(piece[DEPTH:] for piece in run))[0], weight)
     for tally in (grams, words):
         keys, counts = tally.total()
-        part = tree_part(keys >> np.uint64(8) & np.uint64(0xFFFF), tree_parts) if tally is grams else (
+        part = tree_part(keys >> np.uint64(8), tree_parts) if tally is grams else (
             (keys >> np.uint64(32)) % np.uint64(word_parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
             if len(own):
-                rows.append((block[0], int(part[own[0]]), packed(keys[own]), packed(counts[own].astype(np.int64))))
+                rows.append((block, int(part[own[0]]), packed(keys[own]), packed(counts[own].astype(np.int64))))
     return pa.table(dict(zip(("block", "part", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
 
@@ -226,13 +260,13 @@ def longest_contexts(grams: np.ndarray, counts: np.ndarray) -> tuple[Level, np.n
 
 
 def _subtree(part: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, list[Level], list[np.ndarray]]:
-    """All levels of one group of endings, from the longest contexts to the two-byte endings."""
+    """All levels of one group of endings, from the longest contexts to the endings."""
     asked = [unpacked(k, np.uint64) for k in part.column("keys").to_pylist()]
     counts = np.concatenate([unpacked(c, np.int64) for c in part.column("counts").to_pylist()])
     grams, at = np.unique(np.concatenate(asked), return_inverse=True)
     level, places, bit = longest_contexts(grams, np.bincount(at, counts, len(grams)))
     levels, parents = [level], []
-    for depth in range(DEPTH - 1, 1, -1):
+    for depth in range(DEPTH - 1, ENDING - 1, -1):
         level, up = levels[-1].shorter(depth)
         levels.append(level)
         parents.append(up)
@@ -244,23 +278,27 @@ TOPS = "part long, key long, mixed double, left double, stop double"
 
 
 def _endings(part: pa.Table) -> pa.Table:
-    """The two-byte endings of one group, with what their subtrees coded."""
+    """The endings of one group, with what their subtrees coded."""
     level = _subtree(part)[3][-1]
     return pa.table({"path": (level.keys & np.uint64(255)).astype(np.int64), "key": level.keys.astype(np.int64),
                      "zeros": level.zeros, "ones": level.ones, "everything": level.all})
 
 
 def _top(path: pa.Table, tree_parts: int) -> pa.Table:
-    """For each two-byte ending on one path: what the contexts of one byte and of none mix."""
+    """For each ending on one path: what its shorter contexts mix."""
     keys = path.column("key").to_numpy().astype(np.uint64)
     endings = Level(keys, path.column("zeros").to_numpy(), path.column("ones").to_numpy(), None)
     endings.all = path.column("everything").to_numpy()
-    one, to_one = endings.shorter(1)
-    none, to_none = one.shorter(0)
-    state = none.mix(np.zeros(len(none.keys)), np.ones(len(none.keys)), np.full(len(none.keys), 0.5))
-    state = one.mix(*(x[to_none] for x in state))
+    levels, parents = [endings], []
+    for depth in range(ENDING - 1, -1, -1):
+        level, up = levels[-1].shorter(depth)
+        levels.append(level)
+        parents.append(up)
+    state = tuple(np.full(len(levels[-1].keys), x) for x in (0.0, 1.0, 0.5))
+    for level, up in zip(levels[:0:-1], parents[::-1], strict=True):
+        state = tuple(x[up] for x in level.mix(*state))
     return pa.table({"part": tree_part(keys >> np.uint64(8), tree_parts), "key": keys.astype(np.int64),
-                     **{name: x[to_one] for name, x in zip(("mixed", "left", "stop"), state, strict=True)}})
+                     **dict(zip(("mixed", "left", "stop"), state, strict=True))})
 
 
 def _answer(part: pa.Table, tops: pa.Table) -> pa.Table:
@@ -294,32 +332,31 @@ def _score(docs: pa.Table, answers: pa.Table, tokens: int, distinct: int, ends:
 
     (grams, ln_p), (words, count) = table(True, np.float32), table(False, np.int64)
     floor = math.log10(tokens + 0.1 * (distinct + 1))
-    columns: list[list[np.ndarray]] = [[], [], [], [], []]
-    for run in text_slices(docs.column("text").to_pylist()):
-        clean = [normalised(t) for t in run]
-        keys, sizes = sequences(clean)
-        score = np.add.reduceat(ln_p[grams.find(keys)].astype(float), np.cumsum(sizes) - sizes) / math.log(10)
-        hashes, at = word_hashes(b"".join(clean))
-        owner = np.searchsorted(np.cumsum([len(t) for t in clean]), at, side="right")
-        uses = np.r_[count[words.find(hashes)] if len(hashes) else [], np.full(len(run), ends)]
-        owner = np.r_[owner, np.arange(len(run))]
-        n_tokens = np.bincount(owner, minlength=len(run))
-        base = np.bincount(owner, np.log10(uses + 0.1), len(run)) - n_tokens * floor
-        known = np.bincount(owner, uses > 0, len(run))
-        for column, values in zip(columns, (sizes, n_tokens, known, base, score), strict=True):
-            column.append(values)
-    new = [np.concatenate(c) for c in columns]
+    n = len(docs)
+    n_bytes, n_known, n_tokens, base, score = np.zeros(n), np.full(n, float(ends > 0)), np.ones(n), np.zeros(n), np.zeros(n)
+    base += math.log10(ends + 0.1)
+    for owners, run in piece_runs(zstandard.decompress(t.as_py()) for t in docs.column("text")):
+        keys, sizes = sequences(run)
+        n_bytes += np.bincount(owners, sizes, n)
+        score += np.bincount(owners, np.add.reduceat(ln_p[grams.find(keys)].astype(float), np.cumsum(sizes) - sizes), n)
+        hashes, at = word_hashes(b"\n".join(piece[DEPTH:] for piece in run))
+        if len(hashes):
+            owner = owners[np.searchsorted(np.cumsum(sizes + 1), at, side="right")]
+            uses = count[words.find(hashes)]
+            n_tokens += np.bincount(owner, minlength=n)
+            n_known += np.bincount(owner, uses > 0, n)
+            base += np.bincount(owner, np.log10(uses + 0.1), n)
     return pa.table({
         "doc_id": docs.column("doc_id"), "training": docs.column("training"),
-        **{name: values.astype(np.int64) for name, values in zip(("n_bytes", "n_tokens", "n_known"), new, strict=False)},
-        "base_score": new[3], "score": new[4],
+        "n_bytes": n_bytes.astype(np.int64), "n_tokens": n_tokens.astype(np.int64), "n_known": n_known.astype(np.int64),
+        "base_score": base - n_tokens * floor, "score": score / math.log(10),
     })
 
 
-def score_texts(docs: DataFrame, training: Column) -> DataFrame:
+def score_texts(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Score every text by a context tree learned from the rows where ``training`` is true.
 
-    ``docs`` has ``doc_id`` (long) and ``text``. Returns, per input row, ``doc_id, training,
+    ``docs`` has ``doc_id`` (long) and ``text``; a task holds about ``block_bytes`` of text. Returns, per input row, ``doc_id, training,
     n_bytes`` (coded bytes), ``n_tokens`` (words and one end), ``n_known`` (tokens that occur
     in training texts), ``base_score`` (log10 probability under smoothed word frequencies),
     ``score`` (log10 probability under the context tree), ``train_tokens`` and
@@ -335,8 +372,9 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
     size, ends = rows.agg(F.sum(F.length("text") + 1), F.sum(F.col("training").cast("long"))).first()
     size, ends = size or 0, ends or 0
-    word_parts, tree_parts = 1 + size // WORD_GROUP_BYTES, 1 + size // TREE_GROUP_BYTES
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // BLOCK_BYTES)))
+    word_parts, tree_parts = 1 + size * WORD_GROUPS // block_bytes, 1 + size * TREE_GROUPS // block_bytes
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(1 + size // block_bytes)))
+    dealt = dealt.mapInArrow(compressed_texts, dealt.schema)
     used = materialize(dealt.groupBy("block").applyInArrow(lambda t: _use(t, word_parts, tree_parts), PACKED))
 
     words = materialize(used.filter("part >= 0").groupBy("part").applyInArrow(_total, TOTALS))
