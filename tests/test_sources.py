@@ -61,9 +61,17 @@ def test_snapshot_records_keep_text(spark):
     assert len(out) == 2 and out[0]["state_id"] == "06" and out[0]["op"] == "r"
 
 
-def test_id_range_predicates_cover_every_prefix():
-    clauses = snapshot.id_range_predicates(2)
-    assert len(clauses) == 101 and clauses[0] == "substr(id, 1, 2) = '00'"
+def test_sampled_ranges_cover_every_row_once_and_evenly(spark):
+    # All ids share a long prefix, as in tables numbered from one.
+    ids = spark.range(40_000).select(F.concat(F.lit("00000"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("id"))
+    odd = spark.createDataFrame([(None,), (None,), ("",), ("it's",), ("é",)], "id string")
+    table = ids.union(odd)
+    clauses = snapshot.range_predicates("id", snapshot.split_points(table, 8))
+    sizes = [table.filter(c).count() for c in clauses]
+    assert len(sizes) == 8 and sum(sizes) == 40_005 and max(sizes) < 2 * min(sizes)
+    few = snapshot.range_predicates("id", snapshot.split_points(odd, 3))
+    assert sum(odd.filter(c).count() for c in few) == 5
+    assert snapshot.range_predicates("id", snapshot.split_points(odd.limit(0), 3)) == ["1 = 1"]
 
 
 # Made-up API pages; the request URLs carry no real key.

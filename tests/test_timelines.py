@@ -72,3 +72,17 @@ def test_cohort_survival(spark):
     assert sorted((r[0].month, r[1].month, *tuple(r)[2:]) for r in got) == [
         (1, 1, 2, 2, 1.0), (1, 2, 2, 1, 0.5), (1, 3, 2, 2, 1.0), (2, 2, 1, 0, 0.0), (2, 3, 1, 0, 0.0),
     ]
+
+
+def test_month_end_restatements(spark):
+    february = ts(1) + dt.timedelta(days=31)
+    late = february + dt.timedelta(days=9)
+    changes = changes_frame(spark, [
+        change(1, "c", 1, "001", ts(5), state_abb="GA", sqft=10), change(1, "c", 1, "001", ts(5), state_abb="VA", extracted=late),
+        change(2, "u", 1, "001", ts(20), state_abb="VA", sqft=30, extracted=late), change(3, "c", 2, None, ts(6), state_abb="GA"),
+        change(4, "c", 2, "002", ts(7), sqft=4, extracted=late), change(5, "d", 1, "001", february),
+    ])
+    got = timelines.month_end_restatements(changes, (dt.date(2024, 1, 1), dt.date(2024, 2, 1))).collect()
+    assert {(r["month"].month, r["state_abb"]): tuple(map(int, r[2:])) for r in got} == {
+        (1, "GA"): (2, 0, 10, 0), (1, "VA"): (0, 1, 0, 30), (1, None): (0, 1, 0, 4), (2, None): (1, 1, 4, 4),
+    }

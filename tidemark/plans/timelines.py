@@ -70,6 +70,48 @@ def operator_portfolio_timeline(
     ).select(month.alias("month"), "operator", "live_sites", "total_sqft")
 
 
+def month_end_restatements(changes: DataFrame, months: tuple[dt.date, dt.date] = PORTFOLIO_MONTHS) -> DataFrame:
+    """Sites and floor area per state at each month end, as first reported and as known now.
+
+    The reported figures use only changes that had been delivered by the month's end (UTC); the
+    final ones use all changes committed by then. A site counts in the state, and with the floor
+    area, of its lowest live county; unknown areas count as 0.
+
+    A key's changes are first reduced to the latest of each month, so the running latest per key
+    never sees more rows than there are months, however often the key changes.
+    """
+    index = lambda ts: F.year(ts) * 12 + F.month(ts) - 1
+    first, last = (m.year * 12 + m.month - 1 for m in months)
+    feed = tables.decode_change_feed(
+        changes, columns=[*schemas.SITE_KEY, "op", "state_abb", "sqft", *cdc.VERSION_ORDER, "_airbyte_extracted_at"]
+    )
+    committed, delivered = index("_ab_cdc_updated_at"), index("_airbyte_extracted_at")
+    known = F.array(
+        F.struct(F.lit(True).alias("final"), committed.alias("since")),
+        F.struct(F.lit(False).alias("final"), F.greatest(committed, delivered).alias("since")),
+    )
+    version = F.struct(*cdc.VERSION_ORDER, "op", "state_abb", "sqft").alias("version")
+    key = ["final", *schemas.SITE_KEY]
+    monthly = (
+        feed.select(*schemas.SITE_KEY, version, F.inline(known)).filter(F.col("since") <= last)
+        .groupBy(*key, F.greatest("since", F.lit(first)).alias("since")).agg(F.max("version").alias("version"))
+    )
+    by_month = Window.partitionBy(*key).orderBy("since")
+    spans = monthly.select(
+        *key, "since", F.max("version").over(by_month).alias("version"),
+        (F.coalesce(F.lead("since").over(by_month), F.lit(last + 1)) - 1).alias("until"),
+    ).filter("version.op != 'd'")
+    live = spans.select("final", "id", "county_id", "version", F.explode(F.sequence("since", "until")).alias("m"))
+    lowest = F.min_by(F.struct("version.state_abb", "version.sqft"), F.struct(F.col("county_id").isNull(), "county_id"))
+    sites = live.groupBy("final", "m", "id").agg(lowest.alias("site")).select("final", "m", "site.*")
+    final, month = F.col("final"), F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))
+    area = lambda view: F.coalesce(F.sum(F.when(view, F.col("sqft"))), F.lit(0)).cast("decimal(28,2)")
+    return sites.groupBy("m", "state_abb").agg(
+        F.count_if(~final).alias("reported_sites"), F.count_if(final).alias("final_sites"),
+        area(~final).alias("reported_sqft"), area(final).alias("final_sqft"),
+    ).select(month.alias("month"), "state_abb", "reported_sites", "final_sites", "reported_sqft", "final_sqft")
+
+
 def dim_site_scd(feed: DataFrame) -> DataFrame:
     """Type 2 history of every site row: one version per unbroken period with equal attributes.
 
@@ -153,6 +195,10 @@ def site_cohort_survival_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return site_cohort_survival(tables.read_site_feed(spark, source_dir))
 
 
+def month_end_restatements_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return month_end_restatements(tables.read_site_changes(spark, source_dir))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------
 
 SITE_VERSIONS_SQL = with_views("feed", """
@@ -187,3 +233,27 @@ SELECT cohort_month, month, count(*) AS cohort_sites, count(alive.id) AS live_si
        count(alive.id) / count(*) AS live_share
 FROM cohorts JOIN ends ON month >= cohort_month LEFT JOIN alive USING (month, id) GROUP BY ALL
 """)
+
+RESTATED_MONTH_ENDS_SQL = """
+WITH ends AS (
+  SELECT CAST(m AS DATE) AS month, timezone('UTC', m + INTERVAL 1 MONTH) AS t
+  FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2025-01-01', INTERVAL 1 MONTH) AS r(m)
+), firsts AS (
+  SELECT * FROM site_changes WHERE stream = 'public.sites'
+  QUALIFY row_number() OVER (PARTITION BY change_seq ORDER BY _airbyte_extracted_at) = 1
+), known AS (
+  SELECT month, view, id, county_id, op, state_abb, sqft
+  FROM ends JOIN firsts ON _ab_cdc_updated_at < t
+  JOIN (VALUES ('final'), ('reported')) AS v(view) ON view = 'final' OR _airbyte_extracted_at < t
+  QUALIFY row_number() OVER (
+    PARTITION BY month, view, id, county_id ORDER BY _ab_cdc_updated_at DESC, change_seq DESC) = 1
+), sites AS (
+  SELECT * FROM known WHERE op <> 'd'
+  QUALIFY row_number() OVER (PARTITION BY month, view, id ORDER BY county_id NULLS LAST) = 1
+)
+SELECT month, state_abb,
+       count(*) FILTER (view = 'reported') AS reported_sites, count(*) FILTER (view = 'final') AS final_sites,
+       CAST(coalesce(sum(sqft) FILTER (view = 'reported'), 0) AS DECIMAL(28,2)) AS reported_sqft,
+       CAST(coalesce(sum(sqft) FILTER (view = 'final'), 0) AS DECIMAL(28,2)) AS final_sqft
+FROM sites GROUP BY ALL
+"""

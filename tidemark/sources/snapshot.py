@@ -8,6 +8,7 @@ relative to the table's DDL, so a positional load would silently mix them up).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -115,25 +116,40 @@ def snapshot_records(export: DataFrame, at: dt.datetime = SNAPSHOT_TIME) -> Data
     )
 
 
-def id_range_predicates(digits: int = 2) -> list[str]:
-    """WHERE clauses that split a text-keyed table into parallel ranges by id prefix.
+def split_points(keys: DataFrame, parts: int, per_part: int = 200) -> list[str]:
+    """Texts that cut a table's key into ``parts`` ranges of nearly equal size, from a sample.
 
-    Ids are zero-padded digits, so a prefix range is a key range. A last clause
-    catches NULL or non-digit ids, so the ranges cover every row exactly once.
+    ``keys`` has one text column. About ``per_part`` keys per range are sampled, so the driver
+    holds a number of short keys that depends on ``parts`` alone. A key that fills several ranges
+    gives one point, and so fewer ranges.
     """
-    width = 10**digits
-    clauses = []
-    for i in range(width):
-        lo = str(i).zfill(digits)
-        clauses.append(f"substr(id, 1, {digits}) = '{lo}'")
-    pattern = "'" + "[0-9]" * digits + "%'"
-    clauses.append(f"(id IS NULL OR NOT (id SIMILAR TO {pattern}))")
-    return clauses
+    present = keys.toDF("key").filter("key is not null")
+    fraction = min(1.0, parts * per_part / max(1, present.count()))
+    sampled = sorted((r["key"] for r in present.sample(fraction, seed=7).toLocalIterator()), key=str.encode)
+    return list(dict.fromkeys(sampled[len(sampled) * n // parts] for n in range(1, parts) if sampled))
+
+
+def range_predicates(column: str, points: Sequence[str]) -> list[str]:
+    """WHERE clauses for the ranges between ascending ``points``; the first also takes NULL keys.
+
+    Every row meets exactly one of them.
+    """
+    texts = ["'" + p.replace("'", "''") + "'" for p in points]
+    if not texts:
+        return ["1 = 1"]
+    between = [f"{column} >= {a} AND {column} < {b}" for a, b in itertools.pairwise(texts)]
+    return [f"{column} < {texts[0]} OR {column} IS NULL", *between, f"{column} >= {texts[-1]}"]
 
 
 def jdbc_snapshot(
-    spark: SparkSession, url: str, table: str, properties: dict[str, str], digits: int = 2
+    spark: SparkSession, url: str, table: str, properties: dict[str, str], parts: int = 200, sampled_percent: float = 1.0
 ) -> DataFrame:
-    """Read the source table over JDBC, one task per id range, every column as text."""
-    raw = spark.read.jdbc(url, table, predicates=id_range_predicates(digits), properties=properties)
+    """Read the source table over JDBC, one task per range of ids, every column as text.
+
+    The ranges come from ``sampled_percent`` of the table's ids. Ids are compared byte by byte
+    (collation ``C``), as the points are sorted.
+    """
+    sample = f"(SELECT id FROM {table} TABLESAMPLE BERNOULLI ({sampled_percent})) AS sampled"
+    points = split_points(spark.read.jdbc(url, sample, properties=properties).select(F.col("id").cast("string")), parts)
+    raw = spark.read.jdbc(url, table, predicates=range_predicates('id COLLATE "C"', points), properties=properties)
     return raw.select(*[F.col(c).cast("string").alias(c) for c in schemas.SITE_COLUMNS])

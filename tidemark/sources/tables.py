@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +37,9 @@ def read_profile_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "profile_pages")
 
 
-def decode_change_feed(changes: DataFrame, stream: str = SITE_STREAM) -> DataFrame:
+def decode_change_feed(
+    changes: DataFrame, stream: str = SITE_STREAM, columns: Sequence[str] = schemas.FEED_COLUMNS
+) -> DataFrame:
     """Changes of one published table, one row per change_seq: its first delivery.
 
     Exact repeats and later replays of a change carry the same ``change_seq``; the
@@ -43,9 +47,11 @@ def decode_change_feed(changes: DataFrame, stream: str = SITE_STREAM) -> DataFra
     deliveries, so this is a window over (change_seq) groups of a few rows: one
     shuffle and one sort, with no group large enough to need map-side combining.
     """
-    rows = changes.filter(F.col("stream") == stream).select(*schemas.FEED_COLUMNS, "_airbyte_extracted_at")
+    rows = changes.filter(F.col("stream") == stream).select(
+        *dict.fromkeys([*columns, "change_seq", "_airbyte_extracted_at"])
+    )
     first = Window.partitionBy("change_seq").orderBy("_airbyte_extracted_at")
-    return rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).select(*schemas.FEED_COLUMNS)
+    return rows.withColumn("_n", F.row_number().over(first)).filter(F.col("_n") == 1).select(*columns)
 
 
 def read_site_feed(spark: SparkSession, source_dir: str) -> DataFrame:
