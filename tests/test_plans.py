@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
-from tidemark.plans import marts, reports, staging
+from tidemark.plans import audits, marts, reports, staging, timelines
 
 
 def plan_text(df) -> str:
@@ -35,3 +36,8 @@ def test_stream_filter_is_pushed_to_the_scan(spark, data_root):
     df = staging.stage_current_sites_job(spark, os.path.join(data_root, "sf0.001"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(stream), EqualTo(stream,public.sites)]" in text
+
+
+def test_live_sites_are_not_shuffled_month_by_month(spark, data_root):
+    text = plan_text(audits.live_sites_by_month_job(spark, os.path.join(data_root, "sf0.001")))
+    assert not re.search(r"hashpartitioning\(m#\d+, id#", text)

@@ -137,25 +137,23 @@ def _month_index(c):
 def live_sites_by_month(feed: DataFrame, months: tuple[dt.date, dt.date] = HISTORY_MONTHS) -> DataFrame:
     """Live keys and distinct live sites at the end of each month.
 
-    Each change is the key's state from its time until the key's next change; it
-    counts for every month end inside that span. Months are indexed as
-    ``year * 12 + month`` and each live change explodes over its (few) month ends.
+    A key's changes are first reduced to its state at the end of each month in which it changed.
+    A state lasts until the month of the next one. The months are counted site by site, from the
+    spans of its few keys, so no table of sites and months is built.
     """
     first_m = months[0].year * 12 + months[0].month - 1
     last_m = months[1].year * 12 + months[1].month - 1
-    rows = feed.select(*schemas.SITE_KEY, "op", *ORDER)
-    nxt = sequence.next_row(rows, schemas.SITE_KEY, ORDER, ["_ab_cdc_updated_at"], "_next", unique="change_seq")
-    ts = F.col("_ab_cdc_updated_at")
-    lo = F.greatest(_month_index(ts), F.lit(first_m))
-    hi = F.least(
-        F.coalesce(_month_index(F.col("_next._ab_cdc_updated_at")) - 1, F.lit(last_m)), F.lit(last_m)
-    )
-    spans = nxt.filter(F.col("op") != "d").select("id", "county_id", lo.alias("lo"), hi.alias("hi"))
-    covered = spans.filter(F.col("lo") <= F.col("hi")).select(
-        "id", "county_id", F.explode(F.sequence("lo", "hi")).alias("m")
-    )
-    per_site = covered.groupBy("m", "id").agg(F.count(F.lit(1)).alias("keys"))
-    per_month = per_site.groupBy("m").agg(
+    key = schemas.SITE_KEY
+    since = F.greatest(_month_index(F.col("_ab_cdc_updated_at")), F.lit(first_m)).alias("lo")
+    monthly = feed.select(*key, since, F.struct(*ORDER, (~cdc.is_delete()).alias("live")).alias("version")).filter(
+        F.col("lo") <= last_m
+    ).groupBy(*key, "lo").agg(F.max("version").alias("version"))
+    following = F.lead("lo").over(Window.partitionBy(*key).orderBy("lo"))
+    spans = monthly.select("id", "lo", "version.live", (F.coalesce(following, F.lit(last_m + 1)) - 1).alias("hi")).filter("live")
+    per_site = spans.groupBy("id").agg(F.flatten(F.collect_list(F.sequence("lo", "hi"))).alias("held"))
+    counted = per_site.select("id", "held", F.explode(F.array_distinct("held")).alias("m"))
+    keys = F.size(F.filter("held", lambda held: held == F.col("m")))
+    per_month = counted.select("id", "m", keys.alias("keys")).groupBy("m").agg(
         F.sum("keys").alias("live_keys"), F.count("id").alias("live_sites")
     )
     spark = feed.sparkSession
