@@ -41,3 +41,8 @@ def test_stream_filter_is_pushed_to_the_scan(spark, data_root):
 def test_live_sites_are_not_shuffled_month_by_month(spark, data_root):
     text = plan_text(audits.live_sites_by_month_job(spark, os.path.join(data_root, "sf0.001")))
     assert not re.search(r"hashpartitioning\(m#\d+, id#", text)
+
+
+def test_month_ends_shuffle_spans_and_not_months(spark, data_root):
+    text = plan_text(timelines.month_end_restatements_job(spark, os.path.join(data_root, "sf0.001")))
+    assert not re.search(r"hashpartitioning\(final#\d+, m#", text)

@@ -78,7 +78,8 @@ def month_end_restatements(changes: DataFrame, months: tuple[dt.date, dt.date] =
     area, of its lowest live county; unknown areas count as 0.
 
     A key's changes are first reduced to the latest of each month, so the running latest per key
-    never sees more rows than there are months, however often the key changes.
+    never sees more rows than there are months, however often the key changes. A site's few spans
+    are gathered before they are laid out over the months.
     """
     index = lambda ts: F.year(ts) * 12 + F.month(ts) - 1
     first, last = (m.year * 12 + m.month - 1 for m in months)
@@ -101,9 +102,12 @@ def month_end_restatements(changes: DataFrame, months: tuple[dt.date, dt.date] =
         *key, "since", F.max("version").over(by_month).alias("version"),
         (F.coalesce(F.lead("since").over(by_month), F.lit(last + 1)) - 1).alias("until"),
     ).filter("version.op != 'd'")
-    live = spans.select("final", "id", "county_id", "version", F.explode(F.sequence("since", "until")).alias("m"))
-    lowest = F.min_by(F.struct("version.state_abb", "version.sqft"), F.struct(F.col("county_id").isNull(), "county_id"))
-    sites = live.groupBy("final", "m", "id").agg(lowest.alias("site")).select("final", "m", "site.*")
+    span = F.struct(F.col("county_id").isNull().alias("last"), "county_id", "since", "until", "version.state_abb", "version.sqft")
+    held = spans.groupBy("final", "id").agg(F.collect_list(span).alias("spans"))
+    in_month = F.filter("spans", lambda s: F.col("m").between(s["since"], s["until"]))
+    sites = held.withColumn("m", F.explode(F.sequence(F.lit(first), F.lit(last)))).select(
+        "final", "m", F.array_min(in_month).alias("site")
+    ).filter("site is not null").select("final", "m", "site.state_abb", "site.sqft")
     final, month = F.col("final"), F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))
     area = lambda view: F.coalesce(F.sum(F.when(view, F.col("sqft"))), F.lit(0)).cast("decimal(28,2)")
     return sites.groupBy("m", "state_abb").agg(
