@@ -46,3 +46,9 @@ def test_live_sites_are_not_shuffled_month_by_month(spark, data_root):
 def test_month_ends_shuffle_spans_and_not_months(spark, data_root):
     text = plan_text(timelines.month_end_restatements_job(spark, os.path.join(data_root, "sf0.001")))
     assert not re.search(r"hashpartitioning\(final#\d+, m#", text)
+
+
+def test_wide_sites_read_only_what_their_columns_need(spark, data_root):
+    spark.catalog.clearCache()
+    text = plan_text(marts.sites_wide_job(spark, os.path.join(data_root, "sf0.001"), ["id", "sqft", "second_county"]))
+    assert "sqft:" in text and "county:" in text and "operator:" not in text and "lon:" not in text

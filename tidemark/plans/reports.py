@@ -21,7 +21,7 @@ from tidemark.operators.graph import connected_components
 from tidemark.operators.nearest import nearest_other
 from tidemark.plans import marts, staging
 from tidemark.plans.sql_views import with_views
-from tidemark.session import shared_root
+from tidemark.session import materialize, shared_root
 from tidemark.sources import tables
 
 FIRST_METRIC_YEAR = 2008
@@ -64,7 +64,7 @@ def nearest_rank_quantiles(df: DataFrame, group: str, value: str, quantiles: dic
     group is not sorted in a single task.
     """
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
-    counts = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
     cum = sequence.running(counts, [group], [value], {"_cum": ("sum", F.col("_c"))})
     sizes = counts.groupBy(group).agg(F.sum("_c").alias("n"))
     ranked = cum.join(sizes, group)
@@ -465,7 +465,7 @@ def top_operators_by_area_job(spark, source_dir):
 
 
 def site_area_quantiles_by_type_job(spark, source_dir):
-    return site_area_quantiles_by_type(_wide(spark, source_dir))
+    return site_area_quantiles_by_type(marts.sites_wide_job(spark, source_dir, ["id", "type", "sqft"]))
 
 
 def operator_tenure_lengths_job(spark, source_dir):
