@@ -97,3 +97,24 @@ def test_a_key_with_one_time_is_cut_and_read_once(spark, scratch):
     assert {r["seq"]: r["p"] and r["p"]["seq"] for r in got.filter("k = 'hot'").collect()} == {
         i: i - 1 if i else None for i in range(4000)
     }
+
+
+@pytest.mark.parametrize("split_rows", [sequence.SPLIT_ROWS, 70])
+def test_runs(events, split_rows):
+    """Each run starts once and ends where the next one starts, also when it goes on over cuts."""
+    # One long run, then short ones.
+    slow = events.withColumn("v", F.when(F.col("t") < "2024-01-04", F.lit("long")).otherwise(F.col("v")))
+    want, by_key = {}, {}
+    for r in slow.collect():
+        by_key.setdefault(r["k"], []).append((r["t"], r["seq"], r["v"]))
+    for rows in by_key.values():
+        rows.sort(key=lambda r: r[:2])
+        firsts = [r for i, r in enumerate(rows) if i == 0 or rows[i - 1][2] != r[2]]
+        want.update({r[1]: after and after[1] for r, after in zip(firsts, [*firsts[1:], None])})
+    got = sequence.runs(slow, ["k"], ORDER, "v", "next", split_rows)
+    assert {r["seq"]: r["next"] and r["next"]["seq"] for r in got.collect()} == want
+
+
+def test_runs_are_found_in_one_shuffle(events):
+    plan = sequence.runs(events, ["k"], ORDER, "v", "next")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
