@@ -3,7 +3,7 @@
 import math
 import random
 
-from tidemark.operators.nearest import EARTH_KM, nearest_other
+from tidemark.operators.nearest import EARTH_KM, near_cubes, nearest_other
 
 
 def km(a, b):
@@ -31,3 +31,8 @@ def test_a_single_point_has_no_neighbour(spark):
     one = spark.createDataFrame([("a", 1.0, 2.0)], "id string, lon double, lat double")
     assert [tuple(r) for r in nearest_other(one).collect()] == [("a", None, None)]
     assert nearest_other(one.limit(0)).count() == 0
+
+
+def test_a_point_looks_into_eight_cubes(spark):
+    one = spark.createDataFrame([("a", 10.0, 20.0)], "id string, lon double, lat double")
+    assert near_cubes(one, 0.25).select("x", "y", "z").distinct().count() == near_cubes(one, 0.25).count() == 8

@@ -1,9 +1,9 @@
 """The nearest other point on the globe, by a grid search in growing steps.
 
 Points are placed in cubes of a grid around the globe, where neither the 180th meridian nor the
-poles are edges. A point is compared with its own and the adjoining cubes, which hold every
-point up to a cube's side away. If the nearest one found lies within that distance it is the
-answer; else the point goes on to cubes four times as large. Points that go on are far from each
+poles are edges. A point is compared with its own cube and those on its nearer sides, eight in
+all, which hold every point up to half a cube's side away. If the nearest one found lies within
+that distance it is the answer; else the point goes on to cubes four times as large. Points that go on are far from each
 other, so only a few of them look into the same cube, however many points it holds.
 """
 
@@ -22,10 +22,31 @@ SIDES = [4.0**-n for n in range(1, 13)]
 MOST_IN_CUBE = 12
 
 
-def _cube(side: Column) -> list[Column]:
+def _place(side: float) -> dict[str, Column]:
+    """Where a point lies in the grid, in cube sides from the globe's centre."""
     lat, lon = F.radians("lat"), F.radians("lon")
     place = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    return [F.floor(value / side).cast("long").alias(name) for name, value in place.items()]
+    return {name: value / side for name, value in place.items()}
+
+
+def _cube(side: float) -> list[Column]:
+    return [F.floor(value).cast("long").alias(name) for name, value in _place(side).items()]
+
+
+def near_cubes(points: DataFrame, side: float) -> DataFrame:
+    """The points, each repeated for its own cube and the next ones on its nearer sides."""
+    for axis, value in _place(side).items():
+        points = points.withColumn(axis, F.explode(F.array(F.floor(value - 0.5).cast("long"), F.floor(value + 0.5).cast("long"))))
+    return points
+
+
+def _first_side(spots: DataFrame) -> float:
+    """The largest side with which no cube holds more than ``MOST_IN_CUBE`` places."""
+    for side in SIDES:
+        most = spots.groupBy(*_cube(side)).count().agg(F.max("count")).first()[0]
+        if most is None or most <= MOST_IN_CUBE:
+            return side
+    return SIDES[-1]
 
 
 def distance_km(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
@@ -52,21 +73,16 @@ def nearest_other(points: DataFrame) -> DataFrame:
     found = shared.join(seconds, "first").select(
         "id", F.when(F.col("id") == F.col("first"), F.col("second")).otherwise(F.col("first")).alias("nearest_id"), F.lit(0.0).alias("distance_km")
     )
-    sides = F.explode(F.array(*map(F.lit, SIDES))).alias("side")
-    crowds = spots.select("lon", "lat", sides).select("side", *_cube(F.col("side"))).groupBy("side", "x", "y", "z").count()
-    fitting = crowds.groupBy("side").agg(F.max("count").alias("most")).filter(F.col("most") <= MOST_IN_CUBE)
-    side = fitting.agg(F.max("side")).first()[0] or SIDES[-1]
+    side = _first_side(spots)
     left = spots.filter("sites = 1").select(F.col("first").alias("id"), "lon", "lat")
-    steps = F.array(*[F.lit(n) for n in (-1, 0, 1)])
     while not left.isEmpty() and side <= 4:
-        around = left.select("id", "lon", "lat", *_cube(F.lit(side)))
-        for axis in ("x", "y", "z"):
-            around = around.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-        there = spots.select(F.col("first").alias("other"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"), *_cube(F.lit(side)))
+        there = spots.select(F.col("first").alias("other"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"), *_cube(side))
         km = distance_km(F.col("lat"), F.col("lon"), F.col("o_lat"), F.col("o_lon"))
-        pairs = around.join(there, ["x", "y", "z"]).filter("id != other").select("id", "other", km.alias("km"))
-        best = pairs.groupBy("id").agg(F.min(F.struct(F.round("km", 9).alias("near"), "other", "km")).alias("best"))
-        reach = 2 * EARTH_KM * math.asin(min(side / 2, 1.0)) * (1 - 1e-9) if side < 2 else math.inf
+        # The repeated points are far larger than Spark's estimate of them, so they must not be broadcast.
+        pairs = near_cubes(left, side).hint("merge").join(there, ["x", "y", "z"]).filter("id != other").select("id", "other", km.alias("km"))
+        reach = 2 * EARTH_KM * math.asin(side / 4) * (1 - 1e-9) if side < 2 else math.inf
+        # Farther ones can't be the answer yet; the margin keeps ties whole.
+        best = pairs.filter(F.col("km") <= reach + 1e-8).groupBy("id").agg(F.min(F.struct(F.round("km", 9).alias("near"), "other", "km")).alias("best"))
         done = materialize(best.filter(F.col("best.km") <= reach).select("id", F.col("best.other").alias("nearest_id"), F.col("best.km").alias("distance_km")))
         found = found.unionByName(done)
         left = materialize(left.join(done, "id", "left_anti"))

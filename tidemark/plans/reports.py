@@ -518,7 +518,7 @@ def metric_outliers_job(spark, source_dir):
 
 def nearest_site_job(spark, source_dir):
     """The nearest other site of every current site, and its great-circle distance."""
-    return nearest_other(_wide(spark, source_dir))
+    return nearest_other(marts.sites_wide_job(spark, source_dir, ["id", "lon", "lat"]))
 
 
 def site_location_clusters_job(spark, source_dir):
