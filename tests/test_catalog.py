@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tidemark.sources import landing
-from tidemark.sources.catalog import replace_table
+from tidemark.sources.catalog import bucketed_table, replace_table, write_buckets
 
 
 def test_replacing_a_table(spark):
@@ -29,3 +29,17 @@ def test_each_stream_has_its_own_table(spark):
         assert spark.table("raw_sites.p_sites").count() == upto - 1
     with pytest.raises(landing.UnmappedStream):
         landing.land_streams(changes_frame(spark, [change(9, "c", 9, "001", ts(9), stream="public.notes")]))
+
+
+def test_bucketed_tables_are_not_shuffled(spark, scratch):
+    path, rows = f"{scratch}/it's stored", spark.range(100).withColumn("text", F.col("id").cast("string"))
+    before = {t.name for t in spark.catalog.listTables()}
+    write_buckets(rows.filter("id < 60"), f"{path}/day=2024-01-01", "id", 4)
+    with bucketed_table(spark, path, rows.schema, "day", "id", 4) as name:
+        write_buckets(rows.filter("id >= 40"), f"{path}/day=2024-01-02", "id", 4)
+        spark.catalog.recoverPartitions(name)
+        counts = spark.table(name).groupBy("id").count()
+        assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+        assert {(r["count"], r["n"]) for r in counts.groupBy("count").agg(F.count("id").alias("n")).collect()} == {(1, 80), (2, 20)}
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert spark.read.parquet(f"{path}/day=2024-01-01").count() == 60

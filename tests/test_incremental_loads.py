@@ -52,6 +52,21 @@ def test_monthly_loads(spark, scratch):
     assert sorted(incremental_loads.load_site_syncs(spark, changes, scratch).collect()) == sorted(done)
 
 
+def test_a_run_stores_only_the_versions_it_brings(spark, scratch):
+    late = changes_frame(spark, [
+        # An update of a held key and one of a deleted key, both made before what is held.
+        change(9, "u", 2, "001", ts(10), operator="L", extracted=feb), change(10, "u", 1, None, ts(1), extracted=mar),
+    ])
+    changes = made_changes(spark).unionByName(late)
+    incremental_loads.load_site_syncs(spark, changes, scratch).collect()
+    stored = spark.read.parquet(f"{scratch}/replicate_sites_current").groupBy("run_month").count().collect()
+    assert {r["run_month"]: r["count"] for r in stored} == {JAN: 3, FEB: 3, MAR: 1}
+    for run, end in ((JAN, feb), (FEB, mar), (MAR, mar + dt.timedelta(days=31))):
+        expected = cdc.current_state(tables.decode_change_feed(changes.filter(F.col("_airbyte_extracted_at") < F.lit(end))))
+        replica = incremental_loads.site_replica(spark, scratch, run)
+        assert replica.exceptAll(expected).isEmpty() and expected.exceptAll(replica).isEmpty()
+
+
 def test_a_cut_off_run_starts_over(spark, scratch):
     changes = made_changes(spark)
     expected = sorted(incremental_loads.load_site_syncs(spark, changes, f"{scratch}/whole").collect())
